@@ -1,0 +1,152 @@
+"""Consumers that maintain a fact table with one row for each hour key.
+
+The table is their only state. Each batch is decoded once, tallied, and added to the stored rows
+of the dates that it touches, exactly once. So messages count however late they are, without a
+state store that grows for ever, and a lost checkpoint does not reset any total.
+"""
+
+from collections.abc import Callable
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickledger.operators.dashboard import DAILY_PANEL, PANEL, combined_panels, daily_panels
+from clickledger.operators.events import arrival_class, decode, keep_payload_if, validate
+from clickledger.operators.hourly import (
+    STREAM_SOURCE,
+    add_tallies,
+    fact_rows,
+    hourly_tallies,
+    with_bid_measures,
+)
+from clickledger.operators.keyed import join_lookup
+from clickledger.schema import FACT, HOUR_KEY, MEASURES, MESSAGE, REJECT, TALLIES, TYPED_EVENT
+from clickledger.session import cached
+from clickledger.sinks.batch_log import BatchLog
+from clickledger.sinks.dated_table import DatedTable
+from clickledger.sinks.snapshots import Snapshots
+from clickledger.streaming.job import Consumer
+
+
+class FactTableConsumer(Consumer):
+    """Adds events to the table `hourly_fact` in the output folder."""
+
+    fact_fields = HOUR_KEY | TALLIES | MEASURES
+
+    @cached_property
+    def facts(self) -> DatedTable:
+        return DatedTable(self.spark, self.table_path("hourly_fact"), self.fact_fields)
+
+    def complete(self, tallies: DataFrame) -> DataFrame:
+        """Derive the other columns of the rows that a batch has touched."""
+        return with_bid_measures(tallies)
+
+    def add_events(self, events: DataFrame, batch_id: int) -> dict[date | None, int]:
+        """Add a batch's events to the table. Returns how many keys they touched on each date."""
+        with cached(hourly_tallies(events)) as added:
+            touched = dict(added.groupBy("dates").count().collect())
+
+            def change(stored: DataFrame) -> DataFrame:
+                def stored_rows(how: str) -> DataFrame:
+                    keys = added.select(*HOUR_KEY)
+                    return join_lookup(stored, keys, HOUR_KEY, how, nulls_match=True)
+
+                totals = add_tallies(added.union(stored_rows("left_semi").select(*added.columns)))
+                return stored_rows("left_anti").union(self.complete(totals).select(*stored.columns))
+
+            self.facts.merge(list(touched), change, self.change_id(batch_id))
+        return touched
+
+
+class ValidatedFactConsumer(FactTableConsumer):
+    """Quarantines bad messages, and upserts the totals of the good ones with their company."""
+
+    name = "validated_fact"
+    fact_fields = FACT | TALLIES
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read_jobs: Callable[[], DataFrame],
+        output: str | None = None,
+        checkpoint: str | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.read_jobs = read_jobs
+        self.quarantine = self.batch_log("quarantine", REJECT)
+
+    def complete(self, tallies: DataFrame) -> DataFrame:
+        return fact_rows(tallies, self.read_jobs(), STREAM_SOURCE)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return validate(stream).drop("create_time", "ts")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        is_good = F.col("reason").isNull()
+        with cached(batch):
+            self.quarantine.append(batch.where(~is_good), self.run_id, batch_id)
+            return sum(self.add_events(batch.where(is_good), batch_id).values())
+
+    def result(self) -> DataFrame:
+        return self.facts.read().select(*FACT)
+
+
+class LateSplitConsumer(FactTableConsumer):
+    """Counts timely messages, and puts all others into a side table with their arrival class.
+
+    Lateness is judged by each message's own arrival time, so batch boundaries play no part.
+    """
+
+    name = "late_split"
+
+    @cached_property
+    def side_table(self) -> BatchLog:
+        return self.batch_log("untimely_messages", {"arrival": "string"} | MESSAGE | TYPED_EVENT)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        classed = decode(stream).withColumn("arrival", arrival_class())
+        return keep_payload_if(classed, F.col("arrival") != "timely")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        is_timely = F.col("arrival") == "timely"
+        with cached(batch):
+            self.side_table.append(batch.where(~is_timely), self.run_id, batch_id)
+            return sum(self.add_events(batch.where(is_timely), batch_id).values())
+
+    def result(self) -> DataFrame:
+        """The fact table, and the side table summed up in the same way for each class."""
+        timely = self.facts.read().withColumn("arrival", F.lit("timely"))
+        others = with_bid_measures(hourly_tallies(self.side_table.read(), "arrival"))
+        return timely.unionByName(others).select("arrival", *HOUR_KEY, "messages", *MEASURES)
+
+
+class DashboardConsumer(FactTableConsumer):
+    """Counts every message and, after each batch, publishes all four panels as one snapshot.
+
+    Only the facts of the dates that a batch touched are summed up again.
+    """
+
+    name = "dashboard"
+
+    @cached_property
+    def daily(self) -> DatedTable:
+        return DatedTable(self.spark, self.table_path("daily_panels"), DAILY_PANEL)
+
+    @cached_property
+    def panels(self) -> Snapshots:
+        return Snapshots(self.spark, self.table_path("panels"), PANEL)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        touched = self.add_events(decode(batch), batch_id)
+        if touched:
+            self.daily.replace_dates(daily_panels(self.facts.read(list(touched))))
+            self.panels.publish(combined_panels(self.daily.read()))
+        return sum(touched.values())
+
+    def result(self) -> DataFrame:
+        """The stored panels. Before the first message, the key figures are all 0."""
+        if self.panels.location.names():
+            return self.panels.read()
+        return combined_panels(self.daily.read())
