@@ -4,7 +4,7 @@ Hashing needs no dictionary of ids, so null and unseen ones are scored like any
 takes no shuffle.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import is_track, total
 from clickledger.functions.times import utc_moment
 from clickledger.operators.events import with_event_time
-from clickledger.session import materialize
+from clickledger.session import materialize, new_folder
 
 # Each input is a category. Its text form goes into the column on the right.
 LEVELS = {name: f"{name}_level" for name in ("publisher_id", "campaign_id", "job_id", "bid")}
@@ -72,6 +72,10 @@ def qualification_chances(events: DataFrame, scored_from: str) -> DataFrame:
         maxIter=50,
         tol=1e-4,
     ).fit(hasher.transform(history))
+    # A freshly fitted model holds on to its session, which cannot always be sent to executors.
+    stored = new_folder(events.sparkSession, "qualification_model")
+    model.save(stored)
+    model = LogisticRegressionModel.load(stored)
     chance = vector_to_array(F.col("chances"))[1]
     bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(chance, F.lit(1 - LEAST_PROBABILITY)))
     return model.transform(hasher.transform(to_score)).select(*SHOWN, bounded.alias("probability"))
