@@ -1 +1,5 @@
-"""Column expressions shared by the batch and streaming jobs. All of them run in the JVM."""
+"""Column expressions shared by the batch and streaming jobs. All of them run in the JVM.
+
+Building an expression takes a call into the JVM for each of its nodes. Large ones that every
+micro-batch needs are therefore built once, with `functools.cache`; columns are immutable.
+"""

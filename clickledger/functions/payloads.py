@@ -11,8 +11,13 @@ INTEGER_FIELDS: Fields = {name: kind for name, kind in EVENT.items() if kind !=
 FAULT = "clickledger:fault"
 ENVELOPE = "clickledger:envelope"
 
-STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-STRING_TAG = "s"
+# The tokens of JSON that is known to be valid.
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+NUMBER = r"-?\d[-+.\deE]*+"
+INTEGER = r"-?\d+"
+
+MARK = "#"
+BLANK = "0"
 
 
 def encode_key() -> Column:
@@ -47,63 +52,83 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_typed(text: Column) -> Column:
-    """The event fields in their declared types. Cheap, and exact wherever `is_plain` holds."""
+    """The event fields in their declared types, at the cost of one parse.
+
+    The texts are exact for any JSON object, and the integers wherever `is_plain` holds.
+    """
     return _parse(text, EVENT)
 
 
 def is_plain(text: Column, typed: Column) -> Column:
     """Whether the text is a flat object, ending where the text ends, in which every type fitted."""
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    before_first_brace = F.substring_index(text, "}", 1)
+    ends_at_first_brace = F.octet_length(before_first_brace) == F.octet_length(text) - 1
     return typed[FAULT].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
 
 
+def _marked(text: Column) -> Column:
+    """Valid JSON rewritten so that reading its values as text keeps how they were written.
+
+    Spark would read "4" and 4 alike, and 4.0 and 4e0 too. So each string, names included, gets the
+    mark at its end, and each number becomes a string with the mark at its start.
+    """
+    return F.regexp_replace(text, f'"({STRING_BODY})"|({NUMBER})', f'"$1{MARK}$2"')
+
+
 def parse_as_sent(text: Column) -> Column:
-    """The event fields, with those meant to be integers as variants of whatever type was sent."""
-    fields = EVENT | dict.fromkeys(INTEGER_FIELDS, "variant")
-    return F.when(is_json_object(text), _parse(text, fields))
+    """The marked text of each field that should be an integer; null unless `is_json_object`."""
+    fields = {name + MARK: "string" for name in INTEGER_FIELDS}
+    return F.when(is_json_object(text), _parse(_marked(text), fields))
 
 
-def strict_integer(sent: Column, kind: str) -> Column:
-    """The value if it was sent as a JSON integer and fits the type."""
-    return F.when(F.schema_of_variant(sent) == "BIGINT", F.try_variant_get(sent, "$", kind))
+def _sent_integer(sent: Column, name: str, pattern: str) -> Column:
+    digits = F.regexp_extract(sent[name + MARK], rf"\A{pattern}\z", 1)
+    return F.nullif(digits, F.lit("")).try_cast(INTEGER_FIELDS[name])
 
 
-def lenient_integer(sent: Column, kind: str) -> Column:
-    """Like `strict_integer`, but also takes 4.0 and "4".
+def is_json_integer(sent: Column, name: str) -> Column:
+    """Whether a field of `parse_as_sent` was sent as a JSON integer, of whatever size."""
+    return _json_kind(sent[name + MARK]) == "integer"
 
-    A variant prints 4.0 as 4, while numbers with an exponent keep a point and are refused.
-    """
-    digits = F.try_variant_get(sent, "$", "string")
-    return F.when(digits.rlike(r"\A-?\d+\z"), digits.try_cast(kind))
+
+def strict_integer(sent: Column, name: str) -> Column:
+    """A field of `parse_as_sent`, if it was sent as a JSON integer and fits its type."""
+    return _sent_integer(sent, name, f"{MARK}({INTEGER})")
+
+
+def lenient_integer(sent: Column, name: str) -> Column:
+    """Like `strict_integer`, but also takes 4.0 and "4"."""
+    number = _sent_integer(sent, name, rf"{MARK}({INTEGER})(?:\.0+)?")
+    return F.coalesce(number, _sent_integer(sent, name, f"({INTEGER}){MARK}"))
 
 
-def tagged_members(text: Column) -> Column:
-    """The members of a JSON object in order, as `key` and `value` texts for `member_kinds`.
+def outline(text: Column) -> Column:
+    """Valid JSON with its strings and digits blanked, so that objects of one shape are equal.
 
-    Read as text, "5" and 5 look alike, so every string is tagged with a leading letter first.
+    Names stay, with the blank added at their end.
     """
-    tagged = F.regexp_replace(text, STRING_LITERAL, f'"{STRING_TAG}$1"')
-    return F.map_entries(F.from_json(tagged, "map<string, string>"))
+    name, string = rf'("{STRING_BODY})(?="\s*+:)', f'("){STRING_BODY}'
+    return F.regexp_replace(text, rf'(?:{name}|{string})(")|\d++', rf"$1$2\{BLANK}$3")
 
 
-def _json_kind(value: Column) -> Column:
+def _json_kind(marked: Column) -> Column:
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(STRING_TAG), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?\d+\z"), "integer")
+        F.when(marked.isNull(), "null")
+        .when(marked.endswith(MARK), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike(rf"\A{MARK}{INTEGER}\z"), "integer")
         .otherwise("decimal")
     )
 
 
-def member_kinds(members: Column) -> Column:
-    """The `field_name` and `json_kind` of each tagged member."""
-    return F.transform(
-        members,
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(len(STRING_TAG) + 1)).alias("field_name"),
-            _json_kind(member["value"]).alias("json_kind"),
-        ),
-    )
+def member_kinds(outlined: Column) -> Column:
+    """The `field_name` and `json_kind` of each member in an object's `outline`, in order."""
+
+    def describe(member: Column) -> Column:
+        name = F.left(member["key"], F.length(member["key"]) - len(BLANK + MARK))
+        return F.struct(name.alias("field_name"), _json_kind(member["value"]).alias("json_kind"))
+
+    members = F.from_json(_marked(outlined), "map<string, string>")
+    return F.transform(F.map_entries(members), describe)

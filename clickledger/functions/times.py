@@ -13,18 +13,37 @@ DAY = 24 * HOUR
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"\d\d:\d\d:\d\d"
 
+# The length of 'yyyy-MM-dd HH:mm:ss', and its separators by position, counted from 1.
+WALL_CLOCK_BYTES = 19
+WALL_CLOCK_SEPARATORS = {5: b"-", 8: b"-", 11: b" ", 14: b":", 17: b":"}
+
+
+def _read_as_utc(text: Column) -> Column:
+    return F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
+
 
 def parse_wall_clock(text: Column) -> Column:
-    """Text of exactly the form 'yyyy-MM-dd HH:mm:ss' as a UTC time; anything else gives null."""
-    well_formed = text.rlike(rf"\A{DATE_PATTERN} {CLOCK_PATTERN}\z")
-    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
-    return F.when(well_formed, F.timestamp_seconds(seconds))
+    """Text of exactly the form 'yyyy-MM-dd HH:mm:ss' as a UTC time; anything else gives null.
+
+    Spark's cast checks the digits and the calendar, but also takes padding, signs, short fields
+    and zones. Pinning the separators and both ends rules those out, at a fraction of the cost of
+    a regular expression.
+    """
+    raw = text.cast("binary")
+    separators = F.concat(*[raw.substr(position, 1) for position in WALL_CLOCK_SEPARATORS])
+    well_formed = (
+        (F.length(raw) == WALL_CLOCK_BYTES)
+        & (separators == F.lit(b"".join(WALL_CLOCK_SEPARATORS.values())))
+        & (text >= "0001")
+        & raw.substr(WALL_CLOCK_BYTES, 1).between(F.lit(b"0"), F.lit(b"9"))
+    )
+    return F.when(well_formed, _read_as_utc(text))
 
 
 def parse_iso_clock(text: Column) -> Column:
     """Like `parse_wall_clock`, but allows a 'T', a fraction (which is cut off) and a final 'Z'."""
-    pattern = rf"\A({DATE_PATTERN})[T ]({CLOCK_PATTERN})(?:\.\d+)?Z?\z"
-    return parse_wall_clock(F.regexp_replace(text, pattern, "$1 $2"))
+    well_formed = text.rlike(rf"\A{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:\.\d+)?Z?\z")
+    return F.when(well_formed, _read_as_utc(text.substr(1, WALL_CLOCK_BYTES)))
 
 
 def format_wall_clock(time: Column | str) -> Column:

@@ -13,14 +13,11 @@ from clickledger.functions.columns import all_present
 from clickledger.functions.measures import count_track, is_track, total
 from clickledger.functions.times import utc_date
 from clickledger.operators.events import with_event_time
-from clickledger.operators.keyed import join_lookup
+from clickledger.operators.keyed import broadcast_if_few, join_lookup
 from clickledger.session import cached, materialize
 
 PAIR = ("job_id", "publisher_id")
 
-# Up to this many publisher factors (16 bytes each) are broadcast; more are joined by shuffle.
-BROADCAST_PUBLISHERS = 1_000_000
-
 # For predictions, a job or publisher needs a few conversions before its own record counts much.
 PREDICTION_PRIOR = 5.0
 PREDICTION_ITERATIONS = 3
@@ -40,7 +37,8 @@ class ConversionFactors:
         rate = max(self.conversions, 0.5) / max(self.clicks, 1)
         scored = join_lookup(cells, self.jobs, ["job_id"])
         factors = self.publishers.select("publisher_id", "factor")
-        scored = join_lookup(scored, factors, ["publisher_id"]).fillna(1.0, ["job_factor", "factor"])
+        scored = join_lookup(scored, factors, ["publisher_id"])
+        scored = scored.fillna(1.0, subset=["job_factor", "factor"])
         expected = F.col("clicks") * rate * F.col("job_factor") * F.col("factor")
         return scored.select(*cells.columns, expected.alias("expected_conversions"))
 
@@ -55,9 +53,7 @@ def clicks_and_conversions(events: DataFrame, *more_keys: Column) -> DataFrame:
     )
 
 
-def fit_factors(
-    pairs: DataFrame, iterations: int, prior: float, broadcast_limit: int = BROADCAST_PUBLISHERS
-) -> ConversionFactors:
+def fit_factors(pairs: DataFrame, iterations: int, prior: float) -> ConversionFactors:
     """Fit the model to one row of `clicks` and `conversions` for each job and publisher.
 
     The pairs are partitioned by job once. While the publisher factors can be broadcast, an
@@ -83,8 +79,7 @@ def fit_factors(
             prior + F.sum(at_overall_rate * F.col("job_factor"))
         )
         for _ in range(iterations):
-            factors = publishers.select("publisher_id", "factor")
-            factors = F.broadcast(factors) if count <= broadcast_limit else factors
+            factors = broadcast_if_few(publishers.select("publisher_id", "factor"), count)
             weighted = by_job.join(factors, "publisher_id").withColumn("job_factor", job_factor)
             publishers = materialize(
                 weighted.groupBy("publisher_id").agg(

@@ -44,13 +44,15 @@ def weekday_pattern(clicks_by_day: dict[int, int]) -> tuple[int, list[float]]:
 def forecast_week(events: DataFrame, week_start: str) -> DataFrame:
     """A forecast for seven days from earlier clicks alone, beside the actual and naive figures."""
     start, day = F.lit(week_start).cast("date"), F.col("day")
+    # A campaign keeps five weeks of daily counts at most.
     kept = F.when(day.between(-LEARNING_DAYS, WEEK - 1), F.struct("day", "clicks"))
+    by_day = F.map_from_entries(F.collect_list(kept))
     campaigns = materialize(
         timed_clicks(events, "campaign_id")
         .groupBy("campaign_id", F.date_diff(utc_date("event_time"), start).alias("day"))
         .agg(F.count("*").alias("clicks"))
         .groupBy("campaign_id")
-        .agg(F.min(day).alias("first_day"), F.map_from_entries(F.collect_list(kept)).alias("by_day"))
+        .agg(F.min(day).alias("first_day"), by_day.alias("by_day"))
         .where(F.col("first_day") < 0)
     )
     # At most one row for each of the learning days.

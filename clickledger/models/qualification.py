@@ -48,7 +48,9 @@ def qualification_chances(events: DataFrame, scored_from: str) -> DataFrame:
     labelled = applications(events)
     to_score = labelled.where(~is_history)
     history = materialize(
-        labelled.where(is_history).groupBy(*LEVELS.values(), "label").agg(F.count("*").alias("rows"))
+        labelled.where(is_history)
+        .groupBy(*LEVELS.values(), "label")
+        .agg(F.count("*").alias("rows"))
     )
     rows, qualified, level_count = history.agg(
         total("rows"),

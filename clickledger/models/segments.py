@@ -42,4 +42,5 @@ def segment_jobs(events: DataFrame, segments: int, minimum_clicks: int, seed: in
     means = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) * (share - usual))
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return assigned.join(means, "segment").withColumn("squared_distance", distance).select(*SEGMENTED)
+    measured = assigned.join(means, "segment").withColumn("squared_distance", distance)
+    return measured.select(*SEGMENTED)

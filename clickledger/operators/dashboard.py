@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import conversion_rate_pct, total
+from clickledger.functions.times import HOUR, format_wall_clock
 from clickledger.operators.ordering import ranked_top
 from clickledger.schema import Fields
 
 TOP_PUBLISHERS = 10
 
 PANEL_FIGURES: Fields = {"clicks": "bigint", "conversions": "bigint", "spend": "double"}
-DAILY_PANEL: Fields = {"dates": "date", "panel": "string", "item_id": "bigint"} | PANEL_FIGURES
+ITEM_TOTALS: Fields = {"panel": "string", "item_id": "bigint"} | PANEL_FIGURES
 PANEL: Fields = (
     {"panel": "string", "item": "string"} | PANEL_FIGURES | {"conversion_rate_pct": "double"}
 )
@@ -44,47 +45,38 @@ def hourly_clicks(facts: DataFrame) -> DataFrame:
     return facts.groupBy("dates", "hours").agg(total("clicks").alias("clicks"))
 
 
-def daily_panels(facts: DataFrame) -> DataFrame:
-    """Each date's share of all four panels, so that a change to one date rereads only that date."""
-    items = {
+def add_to_items(totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add fact rows to the totals of the panels' items: the whole, campaigns, publishers, hours."""
+    item_ids = {
         "kpis": F.lit(None),
         "campaigns": F.col("campaign_id"),
         "top_publishers": F.col("publisher_id"),
-        "hours": F.col("hours"),
+        "hours": F.unix_date("dates") * 24 + F.col("hours"),
     }
+    renamed = facts.withColumnsRenamed({"conversion": "conversions", "spend_hour": "spend"})
+    items = [item_id.cast("bigint").alias(panel) for panel, item_id in item_ids.items()]
     return (
-        facts.unpivot(
-            ["dates", "clicks", "conversion", "spend_hour"],
-            [item.cast("bigint").alias(panel) for panel, item in items.items()],
-            "panel",
-            "item_id",
-        )
-        .groupBy("dates", "panel", "item_id")
-        .agg(
-            F.sum("clicks").alias("clicks"),
-            F.sum("conversion").alias("conversions"),
-            F.sum("spend_hour").alias("spend"),
-        )
+        totals.unionByName(renamed.unpivot(list(PANEL_FIGURES), items, "panel", "item_id"))
+        .groupBy("panel", "item_id")
+        .agg(*[F.sum(name).alias(name) for name in PANEL_FIGURES])
     )
 
 
-def combined_panels(daily: DataFrame, publishers: int = TOP_PUBLISHERS) -> DataFrame:
-    """All four panels in one table, with a row for each panel and item, from `daily_panels`."""
-    panel, item_id = F.col("panel"), F.col("item_id").cast("string")
-    hour = F.concat(F.col("dates").cast("string"), F.lit(" "), F.lpad(item_id, 2, "0"))
-    items = daily.groupBy(
-        "panel", "item_id", F.when(panel == "hours", hour).otherwise(item_id).alias("item")
-    ).agg(*[F.sum(name).alias(name) for name in PANEL_FIGURES])
+def panels(totals: DataFrame, publishers: int = TOP_PUBLISHERS) -> DataFrame:
+    """All four panels in one table, with a row for each panel and shown item."""
+    panel, item_id = F.col("panel"), F.col("item_id")
     top = (
-        items.where(panel == "top_publishers")
+        totals.where(panel == "top_publishers")
         .orderBy(F.desc_nulls_last("spend"), F.asc_nulls_last("item_id"))
         .limit(publishers)
     )
-    kpis = daily.where(panel == "kpis").agg(*[total(name).alias(name) for name in PANEL_FIGURES])
+    kpis = totals.where(panel == "kpis").agg(*[total(name).alias(name) for name in PANEL_FIGURES])
+    hour = F.substring_index(format_wall_clock(F.timestamp_seconds(item_id * HOUR)), ":", 1)
     return (
-        items.where(panel.isin("campaigns", "hours"))
+        totals.where(panel.isin("campaigns", "hours"))
         .unionByName(top)
         .unionByName(kpis.withColumn("panel", F.lit("kpis")), allowMissingColumns=True)
+        .withColumn("item", F.when(panel == "hours", hour).otherwise(item_id.cast("string")))
         .withColumn("conversion_rate_pct", conversion_rate_pct("conversions", "clicks"))
         .select(*PANEL)
     )

@@ -1,5 +1,7 @@
 """From stored events and topic messages to typed events, and back to messages."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from clickledger.schema import EVENT, TRACK_COUNTS
 LATENESS_LIMIT = 10 * MINUTE
 
 
+@cache
+def _event_time() -> Column:
+    return evaluated_once(parse_wall_clock(F.col("ts")))
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_time`, which is null where `ts` is not a real time in the expected form."""
-    return events.withColumn("event_time", evaluated_once(parse_wall_clock(F.col("ts"))))
+    return events.withColumn("event_time", _event_time())
 
 
 def timed_clicks(events: DataFrame, *required: str) -> DataFrame:
@@ -30,6 +37,25 @@ def encode(events: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _decoding_steps() -> dict[str, Column]:
+    """The columns that lead from a payload to its `event`, each using those before it."""
+    text = F.col("msg_value").cast("string")
+    typed, plain, sent = F.col("typed"), F.col("plain"), F.col("sent")
+
+    def field(name: str) -> Column:
+        if name in payloads.INTEGER_FIELDS:
+            return F.when(plain, typed[name]).otherwise(payloads.strict_integer(sent, name))
+        return F.when(plain | sent.isNotNull(), typed[name])
+
+    return {
+        "typed": payloads.parse_typed(text),
+        "plain": payloads.is_plain(text, typed),
+        "sent": F.when(~plain, payloads.parse_as_sent(text)),
+        "event": evaluated_once(F.struct(*[field(name).alias(name) for name in EVENT])),
+    }
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the eight event fields and `event_time` to each message. Bad input never fails the job.
 
@@ -37,20 +63,10 @@ def decode(messages: DataFrame) -> DataFrame:
     while the others are kept, and of a repeated name the last counts. Well-formed flat messages
     are parsed once; only the others go through the stricter, slower reading.
     """
-    text = F.col("msg_value").cast("string")
-
-    def field(name: str, kind: str) -> Column:
-        sent = F.col("sent")[name]
-        careful = payloads.strict_integer(sent, kind) if name in payloads.INTEGER_FIELDS else sent
-        return F.when(F.col("plain"), F.col("typed")[name]).otherwise(careful).alias(name)
-
-    return with_event_time(
-        messages.withColumn("typed", payloads.parse_typed(text))
-        .withColumn("plain", payloads.is_plain(text, F.col("typed")))
-        .withColumn("sent", F.when(~F.col("plain"), payloads.parse_as_sent(text)))
-        .withColumn("event", evaluated_once(F.struct(*[field(*item) for item in EVENT.items()])))
-        .select(*messages.columns, "event.*")
-    )
+    decoded = messages
+    for name, step in _decoding_steps().items():
+        decoded = decoded.withColumn(name, step)
+    return with_event_time(decoded.select(*messages.columns, "event.*"))
 
 
 def reject_reason() -> Column:

@@ -28,17 +28,18 @@ def _key_histories(log: DataFrame) -> DataFrame:
 
 def run_totals(log: DataFrame) -> DataFrame:
     """Row counts and true totals for each run and, under a null `run_id`, for the whole log."""
+    totals = {f"total_{name}": total(f"current.{column}") for name, column in FIGURES.items()}
     runs = (
         _key_histories(log)
         .groupBy("run_id")
         .agg(
             F.sum("logged_rows").alias("logged_rows"),
             F.count("*").alias("current_rows"),
-            *[total(f"current.{column}").alias(f"total_{name}") for name, column in FIGURES.items()],
+            *[value.alias(name) for name, value in totals.items()],
             F.max("updated_at").alias("last_updated_at"),
         )
     )
-    additive = ["logged_rows", "current_rows", *[f"total_{name}" for name in FIGURES]]
+    additive = ["logged_rows", "current_rows", *totals]
     whole = runs.agg(
         *[total(name).alias(name) for name in additive],
         F.max("last_updated_at").alias("last_updated_at"),

@@ -4,7 +4,7 @@ Events are first reduced to tallies (`schema.TALLIES`), which can be added up in
 The mean bid and the spend are derived from them last.
 """
 
-from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import click_bid, rounded_ratio, total, track_counts
 from clickledger.functions.times import utc_date, utc_hour, wall_clock_now
 from clickledger.operators.dimensions import with_company
-from clickledger.schema import HOUR_KEY, PLACEMENT, TALLIES
+from clickledger.schema import HOUR_KEY, TALLIES
 
 # The `sources` labels that tell who wrote a fact row.
 STREAM_SOURCE = "Kafka-Streaming"
 BACKFILL_SOURCE = "Batch-Backfill"
 
 
+@cache
 def _tallies() -> list[Column]:
     return [
         F.count("*").alias("messages"),
@@ -28,11 +29,26 @@ def _tallies() -> list[Column]:
     ]
 
 
-def with_hour(events: DataFrame, time: str = "event_time") -> DataFrame:
-    """Add the `dates` and `hours` of a time column."""
-    return events.withColumns({"dates": utc_date(time), "hours": utc_hour(time)})
+@cache
+def _hour() -> dict[str, Column]:
+    return {"dates": utc_date("event_time"), "hours": utc_hour("event_time")}
 
 
+@cache
+def _bid_measures() -> dict[str, Column]:
+    bids, count = F.col("bid_sum"), F.col("bid_count")
+    return {
+        "spend_hour": F.when(count != 0, bids.cast("double")),
+        "bid_set": rounded_ratio(bids, count),
+    }
+
+
+def with_hour(events: DataFrame) -> DataFrame:
+    """Add the `dates` and `hours` of the event time."""
+    return events.withColumns(_hour())
+
+
+@cache
 def hour_key_text() -> Column:
     """The hour key as one text that is never null, and differs wherever two keys differ."""
     return F.concat_ws("/", *[F.ifnull(F.col(name).cast("string"), F.lit("")) for name in HOUR_KEY])
@@ -46,31 +62,29 @@ def hourly_tallies(events: DataFrame, *more_keys: Column | str) -> DataFrame:
 def expiring_hourly_tallies(events: DataFrame, delay_seconds: int) -> DataFrame:
     """Tallies of a stream whose hours close, and leave the state, as the watermark passes them.
 
-    The grouping has to be a time window. Grouped by date and hour expressions, the rows would
+    The grouping has to include a time window. Grouped by date and hour alone, the rows would
     lose their watermark: nothing would be dropped and the state would grow without end.
     """
-    windows = (
-        events.withWatermark("event_time", f"{delay_seconds} seconds")
-        .groupBy(F.window("event_time", "1 hour"), *PLACEMENT)
+    # A stream starts with its watermark at 1970, which must not make anything late.
+    clock = F.when(F.unix_seconds("event_time") < 0, F.timestamp_seconds(F.lit(0)))
+    return (
+        with_hour(events)
+        .withColumn("clock", F.coalesce(clock, "event_time"))
+        .withWatermark("clock", f"{delay_seconds} seconds")
+        .groupBy(F.window("clock", "1 hour"), *HOUR_KEY)
         .agg(*_tallies())
+        .drop("window")
     )
-    return with_hour(windows, "window.start").select(*HOUR_KEY, *TALLIES)
 
 
-def add_tallies(tallies: DataFrame, key: Iterable[str] = tuple(HOUR_KEY)) -> DataFrame:
-    """Add up the rows of each key."""
-    return tallies.groupBy(*key).agg(*[F.sum(name).alias(name) for name in TALLIES])
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the rows of each hour key."""
+    return tallies.groupBy(*HOUR_KEY).agg(*[F.sum(name).alias(name) for name in TALLIES])
 
 
 def with_bid_measures(tallies: DataFrame) -> DataFrame:
     """Add `spend_hour` and `bid_set`, the sum and mean of click bids; null without any bid."""
-    bids, count = F.col("bid_sum"), F.col("bid_count")
-    return tallies.withColumns(
-        {
-            "spend_hour": F.when(count != 0, bids.cast("double")),
-            "bid_set": rounded_ratio(bids, count),
-        }
-    )
+    return tallies.withColumns(_bid_measures())
 
 
 def fact_rows(tallies: DataFrame, jobs: DataFrame, source: str) -> DataFrame:

@@ -6,6 +6,9 @@ from operator import eq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows of a few numbers each that are broadcast on request: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 
 def top_per_key(
     rows: DataFrame, key: Iterable[str], order: Sequence[Column | str], count: int, rank: str
@@ -44,6 +47,11 @@ def join_lookup(
     return rows.join(spread, condition, how).drop(*renamed.values())
 
 
+def broadcast_if_few(lookup: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast of a narrow lookup with that many rows, unless they are too many."""
+    return F.broadcast(lookup) if count <= BROADCAST_ROWS else lookup
+
+
 def replace_matching(stored: DataFrame, changes: DataFrame, key: Iterable[str]) -> DataFrame:
     """The stored rows with the changes put in place of those with the same key, nulls included."""
     kept = join_lookup(stored, changes.select(*key), key, "left_anti", nulls_match=True)

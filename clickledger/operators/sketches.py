@@ -70,7 +70,7 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
 
 
 def heavy_jobs(events: DataFrame, share: float) -> DataFrame:
-    """The jobs that take at least about that share of a day's clicks, by a frequent-items sketch."""
+    """The jobs with about that share of a day's clicks or more, by a frequent-items sketch."""
     most_heavy = math.ceil(1 / share)
     counters = COUNTERS_PER_HEAVY_JOB * most_heavy
     top = F.call_function("approx_top_k", F.col("job_id"), F.lit(2 * most_heavy), F.lit(counters))

@@ -1,4 +1,4 @@
-"""The state of the topic: lost messages, uneven partitions, delays and malformed payloads."""
+"""The state of the topic: lost messages, uneven partitions and delays."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions import payloads
-from clickledger.functions.columns import evaluated_once
 from clickledger.functions.measures import click_bid, is_track, money, total
-from clickledger.functions.times import (
-    MINUTE,
-    format_wall_clock,
-    parse_iso_clock,
-    parse_wall_clock,
-    plus_seconds,
-    utc_date,
-)
+from clickledger.functions.times import MINUTE, plus_seconds, utc_date
 from clickledger.operators.keyed import first_per_key
-from clickledger.schema import EVENT, MESSAGE_ID
 from clickledger.session import materialize
 
 # Offsets are compared within blocks of 2^20, so that no task sorts a whole topic partition.
@@ -67,12 +58,13 @@ def partition_loads(events: DataFrame) -> DataFrame:
     def messages_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("messages")))
 
+    right_key = payloads.encode_key().cast("binary")
     loads = cells.groupBy("msg_partition").agg(
         F.sum("messages").alias("messages"),
         F.sum("value_bytes").alias("value_bytes"),
         messages_where(F.col("msg_key").isNull()).alias("null_keys"),
         F.count_distinct("msg_key").alias("distinct_keys"),
-        messages_where(F.col("msg_key") != payloads.encode_key().cast("binary")).alias("wrong_keys"),
+        messages_where(F.col("msg_key") != right_key).alias("wrong_keys"),
     )
     jobs = (
         cells.where(F.col("job_id").isNotNull())
@@ -102,66 +94,3 @@ def lateness_losses(events: DataFrame, limits_minutes: Sequence[int]) -> DataFra
         .agg(F.array(*map(losses, limits_minutes)).alias("limits"))
         .select("dates", F.inline("limits"))
     )
-
-
-def field_kinds(messages: DataFrame) -> DataFrame:
-    """How often, and from when to when, each field was sent as each kind of JSON value.
-
-    Most messages have the same shape, so shapes are counted first and taken apart afterwards.
-    """
-    text = F.col("msg_value").cast("string")
-    shapes = (
-        messages.where(payloads.is_json_object(text))
-        .groupBy(payloads.member_kinds(payloads.tagged_members(text)).alias("shape"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
-        .withColumn("names_from_end", F.reverse(F.col("shape.field_name")))
-    )
-
-    def is_last_of_name(member: Column, index: Column) -> Column:
-        return F.array_position("names_from_end", member["field_name"]) == F.size("shape") - index
-
-    def as_missing(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), F.lit("missing").alias("json_kind"))
-
-    sent = F.filter("shape", is_last_of_name)
-    missing = F.transform(F.array_except(F.lit(list(EVENT)), "names_from_end"), as_missing)
-    return (
-        shapes.select("messages", "first_seen", "last_seen", F.inline(F.concat(sent, missing)))
-        .groupBy("field_name", "json_kind", F.col("field_name").isin(*EVENT).alias("declared"))
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-
-
-def repaired_events(messages: DataFrame) -> DataFrame:
-    """The events in which a quoted number, a 4.0 or an ISO time could be recovered.
-
-    Each comes with its message's id, its `event_time` and the number of `repaired_fields`.
-    """
-    text, sent = F.col("msg_value").cast("string"), F.col("sent")
-    integers = payloads.INTEGER_FIELDS.items()
-    strict = {name: payloads.strict_integer(sent[name], kind) for name, kind in integers}
-    lenient = {name: payloads.lenient_integer(sent[name], kind) for name, kind in integers}
-    strict["event_time"] = parse_wall_clock(sent["ts"])
-    lenient["event_time"] = parse_iso_clock(sent["ts"])
-    repairs = sum((strict[name].isNull() & F.col(name).isNotNull()).cast("int") for name in strict)
-
-    typed = F.col("typed")
-    sound = payloads.is_plain(text, typed) & parse_wall_clock(typed["ts"]).isNotNull()
-    return (
-        messages.withColumn("typed", evaluated_once(payloads.parse_typed(text)))
-        .where(~sound)
-        .withColumn("sent", evaluated_once(payloads.parse_as_sent(text)))
-        .withColumns({name: sent[name] for name in EVENT} | lenient)
-        .withColumn("repaired_fields", repairs)
-        .where(F.col("repaired_fields") > 0)
-        .withColumn("ts", F.coalesce(format_wall_clock("event_time"), "ts"))
-        .select(*MESSAGE_ID, "msg_time", *EVENT, "event_time", "repaired_fields")
-    )

@@ -42,7 +42,7 @@ def batch_hourly_fact(
 def legacy_fact_import(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_files: str | None = None
 ) -> DataFrame:
-    """Import the older system's exports into `legacy_facts`, and bad lines into `legacy_quarantine`.
+    """Import the older system's exports into `legacy_facts`, bad lines into `legacy_quarantine`.
 
     The lines come from the table `legacy_fact_lines` or, if given, straight from CSV files.
     """
@@ -61,7 +61,9 @@ def fact_latest_version(spark: SparkSession, data_dir: str, output: str | None =
     return replace_table(current_facts(spark, data_dir), output, "current_facts", "dates")
 
 
-def fact_cross_run_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fact_cross_run_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add up runs that began at zero after a lost checkpoint into `merged_facts`, a row per key."""
     merged = versions.merge_runs(current_facts(spark, data_dir))
     return replace_table(merged, output or new_folder(spark, "run_merge"), "merged_facts", "dates")

@@ -41,5 +41,10 @@ def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return retained_topic(spark, data_dir).read()
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    topic = retained_topic(spark, data_dir)
+    return topic.spread(topic.read())
+
+
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(raw_messages(spark, data_dir))
+    return decode(messages_to_parse(spark, data_dir))

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.payloads import INTEGER_FIELDS
-from clickledger.operators import delivery, sketches, topic_health, versions
+from clickledger.operators import delivery, schema_drift, sketches, topic_health, versions
 from clickledger.operators.events import encode, keep_payload_if, validate
-from clickledger.plans.inputs import decoded_messages, raw_messages, stored_events
+from clickledger.plans.inputs import (
+    decoded_messages,
+    messages_to_parse,
+    raw_messages,
+    stored_events,
+)
 from clickledger.schema import ARRIVAL_ORDER, EVENT, MESSAGE_ID, REJECT, TYPED_EVENT
 from clickledger.session import cached, materialize, new_folder
 from clickledger.sinks.batch_log import BatchLog, new_run_id
@@ -25,7 +30,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     """Split messages into the tables `good_events` and `quarantine`, and list the rejects."""
     output = output or new_folder(spark, "quarantine")
     is_good = F.col("reason").isNull()
-    with cached(validate(raw_messages(spark, data_dir)).drop("ts")) as judged:
+    with cached(validate(messages_to_parse(spark, data_dir)).drop("ts")) as judged:
         good = judged.where(is_good).select(*ARRIVAL_ORDER, *TYPED_EVENT)
         replace_table(good, output, "good_events")
         rejects = replace_table(judged.where(~is_good).select(*REJECT), output, "quarantine")
@@ -40,7 +45,7 @@ def repair_mistyped_messages(
 
     The table `repaired_messages` has the topic's five columns, so consumers can replay it.
     """
-    repaired = materialize(topic_health.repaired_events(raw_messages(spark, data_dir)))
+    repaired = materialize(schema_drift.repaired_events(messages_to_parse(spark, data_dir)))
     payload = [F.col(name).cast("binary") for name in ("msg_key", "msg_value")]
     messages = encode(repaired).select("msg_offset", "msg_partition", "msg_time", *payload)
     replace_table(messages, output or new_folder(spark, "repairs"), "repaired_messages")
@@ -60,8 +65,9 @@ def store_topic_merge(spark: SparkSession, data_dir: str, output: str | None = N
     stored = stored_events(spark, data_dir).withColumn("origin", F.lit("store"))
     decoded = decoded_messages(spark, data_dir).withColumn("origin", F.lit("topic"))
     with cached(keep_payload_if(decoded, no_id)) as on_topic:
-        arrivals = [delivery.distinct_stored_events(stored), delivery.distinct_topic_events(on_topic)]
-        for batch_id, events in enumerate(arrivals):
+        from_store = delivery.distinct_stored_events(stored)
+        from_topic = delivery.distinct_topic_events(on_topic)
+        for batch_id, events in enumerate([from_store, from_topic]):
             table.append(events.join(table.read(), "create_time", "left_anti"), run_id, batch_id)
         unidentified = stored.unionByName(on_topic, allowMissingColumns=True).where(no_id)
         replace_table(unidentified.drop("event_time"), output, "unidentified_events")
@@ -92,7 +98,7 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers really send, against the declared schema."""
-    return topic_health.field_kinds(raw_messages(spark, data_dir))
+    return schema_drift.field_kinds(messages_to_parse(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,7 @@ from clickledger.streaming.append_only import (
     DeduplicatingConsumer,
 )
 from clickledger.streaming.bursts import ClickBurstConsumer
-from clickledger.streaming.fact_tables import (
-    DashboardConsumer,
-    LateSplitConsumer,
-    ValidatedFactConsumer,
-)
+from clickledger.streaming.increments import DashboardConsumer, LateSplitConsumer
 from clickledger.streaming.matching import ConversionMatchConsumer
 from clickledger.streaming.replay import replay, replay_by_day
 from clickledger.streaming.running_totals import (
@@ -29,6 +25,7 @@ from clickledger.streaming.running_totals import (
     SlidingTrafficConsumer,
     WatermarkedFactConsumer,
 )
+from clickledger.streaming.validated import ValidatedFactConsumer
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +78,9 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None =
     return replay(DeduplicatingConsumer(spark, output), retained_topic(spark, data_dir))
 
 
-def stream_archive_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_archive_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Archive the raw topic by arrival date, and list a fingerprint of each archived message."""
     return replay(ArchiveConsumer(spark, output), retained_topic(spark, data_dir)).select(
         "msg_partition",

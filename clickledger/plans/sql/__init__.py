@@ -31,7 +31,8 @@ def _views_in(text: str) -> dict[str, str]:
 
 def with_views(text: str) -> str:
     """The query, preceded by the definitions of the shared views that it selects from."""
-    views = ",\n".join(f"{name} AS MATERIALIZED (\n{view})" for name, view in _views_in(text).items())
+    needed = _views_in(text)
+    views = ",\n".join(f"{name} AS MATERIALIZED (\n{view})" for name, view in needed.items())
     return f"WITH {views}\nSELECT * FROM (\n{text}\n)" if views else text
 
 

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same generated code in every batch, and more of it than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording each expression's Python call site doubles the time it takes to plan a batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,17 +28,16 @@ class Snapshots:
         self.folder_column = folder_column
         self._written: list[Draft] = []
 
-    def _numbers(self) -> list[int]:
-        names = self.location.names()
-        return [int(name.removeprefix(PREFIX)) for name in names if name.startswith(PREFIX)]
-
-    def _folder(self, number: int) -> Location:
-        return self.location / f"{PREFIX}{number:010d}"
+    def newest(self, before: int | None = None) -> int | None:
+        """The greatest snapshot number, or the greatest below another; None if there is none."""
+        names = [name for name in self.location.names() if name.startswith(PREFIX)]
+        numbers = [int(name.removeprefix(PREFIX)) for name in names]
+        return max((n for n in numbers if before is None or n < before), default=None)
 
     def publish(self, rows: DataFrame, number: int | None = None) -> None:
         """Store the rows under the number, by default the next. A number is written only once."""
         if number is None:
-            number = max(self._numbers(), default=-1) + 1
+            number = (self.newest() or 0) + 1
         elif self._folder(number).exists():
             return
         draft = Draft(self._folder(number))
@@ -50,10 +49,13 @@ class Snapshots:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the newest with a lower number; no rows if there is none."""
-        numbers = [number for number in self._numbers() if before is None or number < before]
-        if not numbers:
+        number = self.newest(before)
+        if number is None:
             return empty_frame(self.location.spark, self.fields)
-        return read_parquet(self.location.spark, self._folder(max(numbers)).path, self.fields)
+        return read_parquet(self.location.spark, self._folder(number).path, self.fields)
+
+    def _folder(self, number: int) -> Location:
+        return self.location / f"{PREFIX}{number:010d}"
 
 
 def replace_table(

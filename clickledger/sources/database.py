@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.schema import Fields, empty_frame
+from clickledger.schema import Fields, ddl, empty_frame
 from clickledger.session import runs_in_one_process
 from clickledger.sinks.writes import counted_write
 
@@ -19,10 +19,10 @@ SETTING_PREFIX = "spark.clickledger.database."
 PASSWORD_VARIABLE = "CLICKLEDGER_DATABASE_PASSWORD"
 
 ROWS_PER_REQUEST = 10_000
+LOAD_ATTEMPTS = 3
 
-# Spark would store text as large objects, which some databases can neither compare nor index.
-SQL_TYPES = {"string": "VARCHAR(4000)", "double": "DOUBLE PRECISION"}
-INDEXED_SQL_TYPES = SQL_TYPES | {"string": "VARCHAR(255)"}
+# Spark stores other text as large objects, which some databases can neither compare nor index.
+INDEXED_TEXT_TYPE = "VARCHAR(255)"
 
 
 @dataclass(frozen=True)
@@ -66,19 +66,13 @@ class Database:
 
     def read(self, table: str, fields: Fields, split_on: str = "id") -> DataFrame:
         """Read just these columns, in parallel over ranges of an integer column."""
-
-        def scan(source: str, **options: object) -> DataFrame:
-            options = self._options(source) | {"fetchsize": ROWS_PER_REQUEST} | options
-            return self.spark.read.load(format="jdbc", **options)
-
         column = self._names([split_on])
-        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
-        low, high = scan(extremes).first()
-        rows = scan(
-            table,
+        rows = self.spark.read.options(**self._options(table)).load(
+            format="jdbc",
+            fetchsize=ROWS_PER_REQUEST,
             partitionColumn=split_on,
-            lowerBound=low or 0,
-            upperBound=high or 0,
+            lowerBound=self._number(f"MIN({column})", table),
+            upperBound=self._number(f"MAX({column})", table),
             numPartitions=self.connections,
         )
         return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in fields.items()])
@@ -89,9 +83,15 @@ class Database:
             return empty_frame(self.spark, fields)
         return self.read(table, fields, split_on)
 
-    def append(self, rows: DataFrame, table: str) -> int:
-        """Insert the rows and return their number. A retried task may insert its rows twice."""
+    def append(self, rows: DataFrame, table: str, indexed: Sequence[str] = ()) -> int:
+        """Insert the rows and return their number. A retried task may insert its rows twice.
+
+        A missing table is created, with types that allow an index on the `indexed` columns.
+        """
         options = self._options(table) | {"batchsize": ROWS_PER_REQUEST}
+        texts = [name for name, kind in rows.dtypes if name in indexed and kind == "string"]
+        if texts:
+            options["createTableColumnTypes"] = ddl(dict.fromkeys(texts, INDEXED_TEXT_TYPE))
         # A shuffle, because coalescing would also narrow the work before it to these few tasks.
         return counted_write(
             rows.repartition(self.connections),
@@ -101,42 +101,52 @@ class Database:
     def load(self, rows: DataFrame, table: str, match: Sequence[str]) -> int:
         """Store the rows in place of any with equal `match` columns, and return their number.
 
-        Tasks fill a staging table in parallel, and one transaction moves its distinct rows over.
-        So neither a retried task nor a repeated load leaves a second copy, and readers never see
-        half a load. The `match` columns must not be null. Without rows the table is not touched.
+        Tasks fill a staging table in parallel, and one transaction moves its rows over. Should a
+        retried task have staged its rows twice, the load starts again. So no second copy reaches
+        the table, and readers never see half a load. The `match` columns must not be null.
+        Without rows the table is not touched.
         """
+        for _ in range(LOAD_ATTEMPTS):
+            with self._staging_table(table) as staging:
+                count = self.append(rows, staging, match)
+                if self._number("COUNT(*)", staging) != count:
+                    continue
+                if count:
+                    self._move_rows(rows, staging, table, match)
+                return count
+        raise RuntimeError(f"tasks repeated their rows in {LOAD_ATTEMPTS} loads of {table}")
+
+    @contextmanager
+    def _staging_table(self, table: str) -> Iterator[str]:
+        """An unused table name. A table created under it is dropped when the block ends."""
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        self._transact(self._create_table(staging, dict(rows.dtypes), match))
         try:
-            count = self.append(rows, staging)
-            if count:
-                self._transact(*self._move_rows(staging, table, dict(rows.dtypes), match))
+            yield staging
         finally:
-            self._transact(f"DROP TABLE {staging}")
-        return count
-
-    def _create_table(self, table: str, fields: Fields, indexed: Sequence[str]) -> str:
-        def column(name: str, kind: str) -> str:
-            types = INDEXED_SQL_TYPES if name in indexed else SQL_TYPES
-            return f"{self._names([name])} {types.get(kind, kind.upper())}"
-
-        return f"CREATE TABLE {table} ({', '.join(column(*item) for item in fields.items())})"
-
-    def _create_index(self, table: str, columns: Sequence[str]) -> str:
-        return f"CREATE INDEX {table}_match ON {table} ({self._names(columns)})"
+            if self.has_table(staging):
+                self._transact(f"DROP TABLE {staging}")
 
-    def _move_rows(
-        self, staging: str, table: str, fields: Fields, match: Sequence[str]
-    ) -> list[str]:
-        columns = self._names(fields)
-        insert = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+    def _move_rows(self, like: DataFrame, staging: str, table: str, match: Sequence[str]) -> None:
+        columns = self._names(like.columns)
+        insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
         if not self.has_table(table):
-            create = self._create_table(table, fields, match)
-            return [create, insert, self._create_index(table, match)]
+            self.append(like.limit(0), table, match)
+            self._transact(insert, self._create_index(table, match))
+            return
         quoted = [self._names([name]) for name in match]
         same = " AND ".join(f"{staging}.{name} = {table}.{name}" for name in quoted)
         delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same})"
-        return [self._create_index(staging, match), delete, insert]
+        self._transact(self._create_index(staging, match), delete, insert)
+
+    def _create_index(self, table: str, columns: Sequence[str]) -> str:
+        return f"CREATE INDEX {table}_match ON {table} ({self._names(columns)})"
+
+    def _number(self, aggregate: str, table: str) -> int:
+        """An integer that the database computes over a table; 0 in place of null."""
+        with self._connect() as connection:
+            answer = connection.createStatement().executeQuery(f"SELECT {aggregate} FROM {table}")
+            answer.next()
+            return answer.getLong(1)
 
     def _login(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}

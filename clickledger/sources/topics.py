@@ -1,6 +1,8 @@
 """The tracking topic: on a Kafka broker, or in a folder that stands in for one.
 
-Both kinds deliver the columns of `schema.MESSAGE` and accept `msg_key` and `msg_value`.
+Both kinds deliver the columns of `schema.MESSAGE` and accept `msg_key` and `msg_value`. Both cut a
+backlog into batches of limited size, wherever the limit falls. A subscriber that depends on the
+order of arrival asks for the `whole_backlog` in one batch instead.
 """
 
 from dataclasses import dataclass
@@ -9,12 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.operators.keyed import broadcast_if_few
 from clickledger.operators.ordering import ROWS_PER_TASK, position_in_task
 from clickledger.schema import MESSAGE, ddl
 from clickledger.sinks.snapshots import Snapshots
 from clickledger.sinks.writes import counted_write, write_once
 from clickledger.sources.files import Location
-from clickledger.sources.tables import BATCH_BYTES, stream_parquet
+from clickledger.sources.tables import BATCH_BYTES, spread_if_small, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "tracking-events"
@@ -41,14 +44,14 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     batch_messages: int = 500_000_000
 
-    def consumer_options(self, start: str) -> dict[str, str]:
+    def consumer_options(self, start: str, whole_backlog: bool = False) -> dict[str, str]:
         """Offsets that retention has removed are skipped; `topic_offset_gaps` reports them."""
-        return {
+        limit = {} if whole_backlog else {"maxOffsetsPerTrigger": str(self.batch_messages)}
+        return limit | {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": _checked_start(start),
             "failOnDataLoss": "false",
-            "maxOffsetsPerTrigger": str(self.batch_messages),
             # Keying by job overloads some partitions; this reads each with several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
@@ -69,16 +72,20 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
-        options = self.consumer_options("earliest")
+        options = self.consumer_options("earliest", whole_backlog=True)
         return self.as_messages(self.spark.read.load(format="kafka", **options))
 
     def prepare(self) -> None:
         """Nothing to do: topics are created on the broker."""
 
-    def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
+    def subscribe(self, checkpoint: str, start: str, whole_backlog: bool) -> DataFrame:
         """A stream of messages. The connector ignores `start` once the checkpoint has offsets."""
-        reader = self.spark.readStream.format("kafka").options(**self.consumer_options(start))
-        return self.as_messages(reader.load())
+        options = self.consumer_options(start, whole_backlog)
+        return self.as_messages(self.spark.readStream.load(format="kafka", **options))
+
+    def spread(self, waiting: DataFrame) -> DataFrame:
+        """Nothing to do: `minPartitions` gives every core a share of the messages."""
+        return waiting
 
     def send(self, messages: DataFrame, batch_name: str) -> int:
         """Send a batch and return its size. A retried task may deliver its messages twice."""
@@ -95,7 +102,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    batch_bytes: int = BATCH_BYTES
+    batch_bytes: int | None = BATCH_BYTES
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -106,22 +113,28 @@ class FolderTopic:
         """Create the folder, so that consumers can subscribe before the first message."""
         Location(self.spark, self.path).make_folder()
 
-    def subscribe(self, checkpoint: str, start: str = "earliest") -> DataFrame:
+    def subscribe(self, checkpoint: str, start: str, whole_backlog: bool) -> DataFrame:
         """A stream of messages. The first subscription fixes its start in the checkpoint."""
         position = Location(self.spark, checkpoint) / "start"
         (position / "setting").write_text_once(_checked_start(start))
-        messages = stream_parquet(self.spark, self.path, MESSAGE, self.batch_bytes)
+        limit = None if whole_backlog else self.batch_bytes
+        messages = stream_parquet(self.spark, self.path, MESSAGE, limit)
         if (position / "setting").read_text() == "earliest":
             return messages
         ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset"))
-        skipped = Snapshots(self.spark, (position / "offsets").path, dict(ends.dtypes))
-        skipped.publish(ends, number=0)
+        stored = Snapshots(self.spark, (position / "offsets").path, dict(ends.dtypes))
+        stored.publish(ends, number=0)
+        first_ends = stored.read()
         return (
-            messages.join(skipped.read(), "msg_partition", "left")
+            messages.join(broadcast_if_few(first_ends, first_ends.count()), "msg_partition", "left")
             .where(F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset")))
             .select(*MESSAGE)
         )
 
+    def spread(self, waiting: DataFrame) -> DataFrame:
+        """Give every core a share of the messages that are there now, however few the files."""
+        return spread_if_small(waiting, self.path)
+
     def send(self, messages: DataFrame, batch_name: str) -> int:
         """Add a batch, whole and only once, and return its size.
 

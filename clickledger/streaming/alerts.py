@@ -127,7 +127,8 @@ class SilenceConsumer(AppendingConsumer):
             end = F.coalesce("silent_until", F.timestamp_micros(F.lit(now).cast("bigint")))
             too_long = end > plus_seconds("msg_time", self.longest_pause)
             ongoing = F.col("silent_until").isNull()
-            self.last_heard.publish(pauses.where(ongoing).withColumn("reported", too_long), batch_id)
+            last_signs = pauses.where(ongoing).withColumn("reported", too_long)
+            self.last_heard.publish(last_signs, batch_id)
             is_news = F.col("campaign_id").isNotNull() & ~(ongoing & F.col("reported"))
             silences = pauses.where(too_long & is_news).withColumnRenamed("msg_time", "silent_from")
             return super().write_batch(silences, batch_id)

@@ -1,6 +1,14 @@
 """Finding consumers by name."""
 
-from clickledger.streaming import alerts, append_only, bursts, fact_tables, matching, running_totals
+from clickledger.streaming import (
+    alerts,
+    append_only,
+    bursts,
+    increments,
+    matching,
+    running_totals,
+    validated,
+)
 from clickledger.streaming.job import Consumer
 
 CONSUMERS: dict[str, type[Consumer]] = {
@@ -11,9 +19,9 @@ CONSUMERS: dict[str, type[Consumer]] = {
         running_totals.SlidingTrafficConsumer,
         running_totals.DistinctCountConsumer,
         running_totals.PartitionTotalsConsumer,
-        fact_tables.ValidatedFactConsumer,
-        fact_tables.LateSplitConsumer,
-        fact_tables.DashboardConsumer,
+        validated.ValidatedFactConsumer,
+        increments.LateSplitConsumer,
+        increments.DashboardConsumer,
         append_only.ClosedHourConsumer,
         append_only.DeduplicatingConsumer,
         append_only.ArchiveConsumer,

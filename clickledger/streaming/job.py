@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickledger.functions.times import utc_date
 from clickledger.schema import Fields
-from clickledger.session import new_folder, session_settings
+from clickledger.session import new_folder, runs_in_one_process, session_settings
 from clickledger.sinks.batch_log import BatchLog, new_run_id
 from clickledger.sinks.snapshots import Snapshots
 from clickledger.sources.files import Location
@@ -57,7 +57,9 @@ class StreamJob:
     output_mode = "append"
     settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
+    def __init__(
+        self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None
+    ):
         self.spark = spark
         self.output = Location(spark, output or new_folder(spark, self.name))
         default_checkpoint = self.output / "checkpoints" / self.name
@@ -135,8 +137,13 @@ class StreamJob:
 
     def _unset_settings(self) -> dict[str, str]:
         """The job's preferred settings, less those that the deployment has chosen itself."""
-        mounted = MOUNTED_CHECKPOINT_SETTINGS if self.checkpoint.is_mounted() else {}
-        preferred = {**STATE_SETTINGS, **mounted, **self.settings}
+        preferred = {**STATE_SETTINGS, **self.settings}
+        if self.checkpoint.is_mounted():
+            preferred |= MOUNTED_CHECKPOINT_SETTINGS
+        if runs_in_one_process(self.spark):
+            # Each batch commits every state partition, and the default of 200 suits a cluster.
+            cores = self.spark.sparkContext.defaultParallelism
+            preferred["spark.sql.shuffle.partitions"] = str(cores)
         return {key: preferred[key] for key in preferred if self.spark.conf.get(key, None) is None}
 
 
@@ -162,11 +169,12 @@ class Consumer(StreamJob):
     def subscribe(self, topic: Topic, start: str = "earliest") -> DataFrame:
         """The topic as a stream. `start` matters only until the checkpoint holds a position."""
         last_arrival = utc_date(F.max("msg_time")).cast("string").alias("batch_date")
-        return topic.subscribe(self.checkpoint.path, start).observe("arrivals", last_arrival)
+        messages = topic.subscribe(self.checkpoint.path, start, self.needs_arrival_order)
+        return messages.observe("arrivals", last_arrival)
 
     def consume(self, topic: Topic, start: str = "earliest") -> None:
         """Process the messages that are waiting, then stop."""
-        self.drain(self.subscribe(topic, start))
+        self.drain(topic.spread(self.subscribe(topic, start)))
 
     def result(self) -> DataFrame:
         """What the consumer has found so far, read from storage."""

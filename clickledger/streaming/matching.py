@@ -22,7 +22,7 @@ ACTIVITY: Fields = CONVERSION | {"clicks": "bigint"}
 
 
 class ConversionMatchConsumer(AppendingConsumer):
-    """Counts for each timely conversion the clicks on its job and publisher in the half hour before.
+    """Counts for each conversion the clicks on its job and publisher in the half hour before.
 
     A stream-to-stream join would make a row for every such click, which for a busy job is the
     product of its clicks and conversions. Instead, each batch hands on its click counts for each
@@ -39,9 +39,10 @@ class ConversionMatchConsumer(AppendingConsumer):
         return self.carry_over(ACTIVITY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        message_id = [F.when(is_track("conversion"), F.col(name)).alias(name) for name in MESSAGE_ID]
-        clicks = F.when(is_track("click"), F.lit(1).cast("bigint")).alias("clicks")
-        events = timely_events(stream).where(is_track("click") | is_track("conversion"))
+        is_click, is_conversion = is_track("click"), is_track("conversion")
+        message_id = [F.when(is_conversion, F.col(name)).alias(name) for name in MESSAGE_ID]
+        clicks = F.when(is_click, F.lit(1).cast("bigint")).alias("clicks")
+        events = timely_events(stream).where(is_click | is_conversion)
         return events.select(*message_id, *MOMENT, clicks)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:

@@ -14,12 +14,15 @@ from clickledger.operators.ordering import numbered
 from clickledger.schema import EVENT, Fields
 from clickledger.session import cached
 from clickledger.sinks.batch_log import BatchLog
-from clickledger.sources.tables import stream_parquet
+from clickledger.sources.tables import spread_if_small, stream_parquet
 from clickledger.sources.topics import Topic
 from clickledger.streaming.job import DEFAULT_INTERVAL, StreamJob
 
 DEFAULT_BATCH_SIZE = 50
 
+# The last column lets the sort share the many copies of one event among tasks.
+SENDING_ORDER = ("ts", "create_time", "job_id", "row_in_file")
+
 OUTBOX: Fields = {
     "batch_no": "bigint",
     "msg_key": "string",
@@ -51,7 +54,7 @@ class Producer(StreamJob):
 
     def publish(self, path: str) -> None:
         """Send the events that are waiting at a path, then stop."""
-        self.drain(self.events_at(path))
+        self.drain(spread_if_small(self.events_at(path), path))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
         return self.topic.send(encode(batch), self.change_id(batch_id))
@@ -93,11 +96,12 @@ class NumberingProducer(Producer):
 
     def events_at(self, path: str) -> DataFrame:
         """All waiting files in one micro-batch, because the order runs across all of them."""
-        return stream_parquet(self.spark, path, EVENT, batch_bytes=None)
+        events = stream_parquet(self.spark, path, EVENT, batch_bytes=None)
+        return events.withColumn("row_in_file", F.col("_metadata.row_index"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
         last_number = self.outbox.read().agg(F.max("batch_no")).first()[0] or 0
-        order = [F.asc_nulls_last(name) for name in ("ts", "create_time", "job_id")]
+        order = [F.asc_nulls_last(name) for name in SENDING_ORDER]
         number = F.call_function("div", F.col("position"), F.lit(self.batch_size)) + last_number + 1
         with cached(batch):
             messages = encode(numbered(batch, order, "position")).withColumn("batch_no", number)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickledger.functions.times import utc_date
+from clickledger.session import session_settings
 from clickledger.sinks.writes import parquet_writer, write_once
 from clickledger.sources.files import Draft, Location
 from clickledger.sources.topics import FolderTopic
@@ -10,6 +11,9 @@ from clickledger.streaming.job import Consumer
 
 DAY_PREFIX = "arrival_date="
 
+# While the next day is already waiting, a batch that only moves the watermark on is wasted.
+WITHOUT_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def replay(consumer: Consumer, retained: FolderTopic) -> DataFrame:
     """Process all retained messages and return the consumer's result.
@@ -36,8 +40,14 @@ def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
         draft = Draft(waiting)
         dated = messages.withColumn("arrival_date", utc_date("msg_time"))
         parquet_writer(dated, "arrival_date").save(draft.path)
+        if consumer.needs_arrival_order:
+            # A last batch without messages closes whatever the final watermark has passed.
+            parquet_writer(messages.limit(0)).save((draft / "end").path)
         draft.publish()
-    with consumer.running(consumer.subscribe(inbox.topic), "0 seconds") as query:
+    with (
+        session_settings(consumer.spark, WITHOUT_IDLE_BATCHES),
+        consumer.running(consumer.subscribe(inbox.topic), "0 seconds") as query,
+    ):
         query.processAllAvailable()
         for name in waiting.names():
             (waiting / name).move_to(inbox.folder / name)
@@ -45,12 +55,15 @@ def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
 
 
 class Inbox:
-    """A folder topic of a consumer's own, to which retained messages are delivered in stages."""
+    """A folder topic of a consumer's own, to which retained messages are delivered in stages.
+
+    A delivery is never cut into several batches, whatever its size.
+    """
 
     def __init__(self, consumer: Consumer):
         self.folder = consumer.checkpoint / "inbox"
         self.folder.make_folder()
-        self.topic = FolderTopic(consumer.spark, self.folder.path)
+        self.topic = FolderTopic(consumer.spark, self.folder.path, batch_bytes=None)
 
     def deliver(self, name: str, messages: DataFrame) -> None:
         """Add the messages unchanged. A delivery of the same name is made only once."""

@@ -1,0 +1,63 @@
+"""The hardened consumer, which keeps a fact table with one row for each hour key."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickledger.operators.events import validate
+from clickledger.operators.hourly import STREAM_SOURCE, add_tallies, fact_rows, hourly_tallies
+from clickledger.operators.keyed import join_lookup
+from clickledger.schema import FACT, HOUR_KEY, REJECT, TALLIES
+from clickledger.session import cached
+from clickledger.sinks.dated_table import DatedTable
+from clickledger.streaming.job import Consumer
+
+
+class ValidatedFactConsumer(Consumer):
+    """Quarantines bad messages, and upserts the totals of the good ones with their company.
+
+    The table is the only state: each batch is tallied and added to the stored rows exactly once.
+    So messages count however late they are, without a state store that grows for ever. In return
+    a batch rewrites the dates that it touches, so heavy traffic calls for a longer interval.
+    """
+
+    name = "validated_fact"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read_jobs: Callable[[], DataFrame],
+        output: str | None = None,
+        checkpoint: str | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.read_jobs = read_jobs
+        self.facts = DatedTable(spark, self.table_path("validated_facts"), FACT | TALLIES)
+        self.quarantine = self.batch_log("quarantine", REJECT)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return validate(stream).drop("create_time", "ts")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        is_good = F.col("reason").isNull()
+        with cached(batch), cached(hourly_tallies(batch.where(is_good))) as added:
+            self.quarantine.append(batch.where(~is_good), self.run_id, batch_id)
+            keys_by_date = dict(added.groupBy("dates").count().collect())
+            self.facts.merge(
+                list(keys_by_date),
+                lambda stored: self._with_added(stored, added),
+                self.change_id(batch_id),
+            )
+        return sum(keys_by_date.values())
+
+    def result(self) -> DataFrame:
+        return self.facts.read().select(*FACT)
+
+    def _with_added(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The stored rows, those of the touched keys with new totals, company and write time."""
+        keys = added.select(*HOUR_KEY)
+        touched = join_lookup(stored, keys, HOUR_KEY, "left_semi", nulls_match=True)
+        untouched = join_lookup(stored, keys, HOUR_KEY, "left_anti", nulls_match=True)
+        totals = add_tallies(added.unionByName(touched.select(*added.columns)))
+        return untouched.unionByName(fact_rows(totals, self.read_jobs(), STREAM_SOURCE))
