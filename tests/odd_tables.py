@@ -16,7 +16,8 @@ JOBS = [1, 1, 1, 1, 2, 3, 64, -7, 0, 6_000_000_001, GREATEST_ID, -GREATEST_ID -
 CAMPAIGNS = [10, 10, 10, 1, 2, 0, None]
 GROUPS = [20, 20, 0, None]
 PUBLISHERS = [5, 5, 5, 5, 5, 6, 6, 0, -1, *range(100, 108), None]
-TRACKS = ["click"] * 10 + ["conversion", "qualified", "unqualified"] * 2 + ["CLICK", " click", "", None]
+UNKNOWN_TRACKS = ["CLICK", " click", "", None]
+TRACKS = ["click"] * 10 + ["conversion", "qualified", "unqualified"] * 2 + UNKNOWN_TRACKS
 BIDS = [0, 1, 1, 2, 3, 4, 9, -5, -40, 90, 990, None, None]
 EXTREME_BIDS = [2**31 - 1, -(2**31)]
 ODD_TIMES = [
@@ -86,7 +87,8 @@ def _create_time(rng: random.Random, time) -> str | None:
     ticks += rng.randrange(10**7)
     fields = (ticks % 2**32, (ticks >> 32) % 2**16, ticks >> 48, 0, 0, node)
     text = str(uuid.UUID(fields=fields, version=1))
-    return rng.choice([text] * 12 + [text.upper(), text.replace("-", ""), "", "é", "￮", "😀", None])
+    spoiled = [text.upper(), text.replace("-", ""), "", "é", "￮", "😀", None]
+    return rng.choice([text] * 12 + spoiled)
 
 
 def _event(rng: random.Random, time) -> dict:
@@ -175,6 +177,7 @@ def _fact(rng: random.Random) -> dict:
     clicks, bid = rng.choice([0, 1, 3, 200]), rng.choice([None, 0.0, 1.0, 1.33, -2.5])
     day = date(2025, 5, 25) + timedelta(days=rng.choice([0, 1, 6, 7, 8]))
     written = f"2025-06-0{rng.randint(1, 4)} {rng.choice(['00:00:00', '23:59:59'])}"
+    unreadable = ["", "2025-06-31 00:00:00", "2025-06-02T10:00:00"]
     counts = ["conversion", "qualified_application", "disqualified_application"]
     return {name: rng.randrange(3) for name in counts} | {
         "dates": rng.choice([day, day, day, None]),
@@ -188,7 +191,7 @@ def _fact(rng: random.Random) -> dict:
         "bid_set": bid,
         "spend_hour": rng.choice([None, 0.0, 0.5, float(round((bid or 0) * clicks))]),
         "sources": rng.choice(["Kafka-Streaming", "by hand ", "'é😀'", ""]),
-        "updated_at": rng.choice([written] * 8 + ["", "2025-06-31 00:00:00", "2025-06-02T10:00:00"]),
+        "updated_at": rng.choice([written] * 8 + unreadable),
     }
 
 

@@ -1,7 +1,9 @@
 """Building input tables, and comparing results with expected rows."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -110,6 +112,17 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(sql.with_views(query)))
 
 
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    return rows(run_sql(data_dir, query))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark starts the query with, in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12)
