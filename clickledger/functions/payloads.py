@@ -61,8 +61,8 @@ def parse_typed(text: Column) -> Column:
 
 def is_plain(text: Column, typed: Column) -> Column:
     """Whether the text is a flat object, ending where the text ends, in which every type fitted."""
-    before_first_brace = F.substring_index(text, "}", 1)
-    ends_at_first_brace = F.octet_length(before_first_brace) == F.octet_length(text) - 1
+    all_but_last = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
+    ends_at_first_brace = text.endswith("}") & ~all_but_last.contains("}")
     return typed[FAULT].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
 
 

@@ -5,12 +5,14 @@ cut into periods as long as the look-back. A window then covers one period and w
 from the one before, so its size is bounded however much traffic a job has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import all_present, nulls_last
 from clickledger.functions.measures import is_track
-from clickledger.functions.times import period_number, plus_seconds
+from clickledger.functions.times import MINUTE, period_number, plus_seconds
 from clickledger.operators.events import with_event_time
 from clickledger.operators.keyed import join_lookup
 
@@ -49,6 +51,25 @@ def last_clicks(events: DataFrame, look_back: int) -> DataFrame:
     )
 
 
+def credit_by_window(credited: DataFrame, windows_minutes: Sequence[int]) -> DataFrame:
+    """How many of its conversions in `last_clicks` each publisher keeps with shorter look-backs."""
+
+    def credit(minutes: int) -> Column:
+        kept = F.count_if(F.col("event_time") <= plus_seconds("click_time", minutes * MINUTE))
+        return F.struct(
+            F.lit(minutes).alias("window_minutes"),
+            kept.alias("conversions"),
+            (kept / F.count("*")).alias("kept_share"),
+        )
+
+    return (
+        credited.where(F.col("click_time").isNotNull())
+        .groupBy("click_publisher_id")
+        .agg(F.array(*map(credit, windows_minutes)).alias("windows"))
+        .select(F.col("click_publisher_id").alias("publisher_id"), F.inline("windows"))
+    )
+
+
 def with_recent_clicks(conversions: DataFrame, clicks: DataFrame, look_back: int) -> DataFrame:
     """Add `matched_clicks` and `last_click_time` for the conversion's own job and publisher.
 

@@ -1,26 +1,29 @@
 """Whether events were recorded properly: once, in both places, and at the right time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import is_track, money, total
+from clickledger.functions.measures import click_bid, is_track, money, total
 from clickledger.functions.times import utc_date
 from clickledger.functions.uuids import is_time_uuid, uuid_node, uuid_seconds
 from clickledger.operators.dimensions import job_companies
 from clickledger.operators.events import with_event_time
-from clickledger.operators.keyed import first_per_key
-from clickledger.schema import ARRIVAL_ORDER, EVENT
+from clickledger.operators.hourly import with_hour
+from clickledger.operators.keyed import first_per_key, join_lookup
+from clickledger.schema import ARRIVAL_ORDER, EVENT, HOUR_KEY, TYPED_EVENT
+from clickledger.session import materialize
 
 
-def deliveries_by_date(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
-    """For each date, the events found in the store, on the topic or both, and those resent."""
+def _sightings(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
+    """The stored events and the decoded messages in one table, told apart by `is_message`."""
+    in_store = with_event_time(stored).select(*TYPED_EVENT, F.lit(False).alias("is_message"))
+    return in_store.unionByName(on_topic.select(*TYPED_EVENT, F.lit(True).alias("is_message")))
 
-    def sightings(events: DataFrame, is_message: bool) -> DataFrame:
-        return events.select("create_time", "event_time", F.lit(is_message).alias("is_message"))
 
+def deliveries_by_date(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
+    """For each date, the events found in the store, on the topic or both, and those resent."""
     events = (
-        sightings(with_event_time(stored), False)
-        .unionByName(sightings(on_topic, True))
+        _sightings(stored, on_topic)
         .where(F.col("create_time").isNotNull())
         .groupBy("create_time")
         .agg(
@@ -39,6 +42,33 @@ def deliveries_by_date(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
     )
 
 
+def hourly_differences(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
+    """The hour keys whose totals differ between store and topic, in the hours that both cover."""
+
+    def figures(side: str, is_side: Column) -> list[Column]:
+        return [
+            F.count_if(is_side).alias(f"{side}_events"),
+            F.count_if(is_side & is_track("click")).alias(f"{side}_clicks"),
+            F.count_if(is_side & is_track("conversion")).alias(f"{side}_conversions"),
+            money(F.when(is_side, click_bid())).alias(f"{side}_spend"),
+        ]
+
+    is_message = F.col("is_message")
+    in_store, in_topic = figures("stored", ~is_message), figures("topic", is_message)
+    keys = materialize(
+        with_hour(_sightings(stored, on_topic).where(F.col("event_time").isNotNull()))
+        .groupBy(*HOUR_KEY)
+        .agg(*in_store, *in_topic, (F.struct(*in_store) != F.struct(*in_topic)).alias("differs"))
+    )
+    shared_hours = (
+        keys.groupBy("dates", "hours")
+        .agg(((F.max("stored_events") > 0) & (F.max("topic_events") > 0)).alias("shared"))
+        .where("shared")
+    )
+    differing = keys.where("differs").drop("differs")
+    return join_lookup(differing, shared_hours, ["dates", "hours"], "left_semi")
+
+
 def distinct_stored_events(events: DataFrame) -> DataFrame:
     """One row for each `create_time`. Where rows disagree, the least in field order counts."""
     order = [F.asc_nulls_last(name) for name in EVENT if name != "create_time"]

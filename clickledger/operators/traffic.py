@@ -7,6 +7,7 @@ the number of events.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import all_present
 from clickledger.functions.measures import click_bid, count_track, money, track_counts
 from clickledger.functions.times import (
     DAY,
@@ -88,6 +89,35 @@ def jobs_without_clicks(jobs: DataFrame, events: DataFrame, as_of: str, days: in
     )
 
 
+def traffic_by_job_age(events: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Totals by whole weeks from the date on which a job was first entered to that of the event.
+
+    The age is negative for traffic ahead of the entry, and null where no entry date is known.
+    """
+    entered = jobs.groupBy(F.col("id").alias("job_id")).agg(F.min("created_at").alias("entered"))
+    age = F.floor(F.date_diff("dates", utc_date("entered")) / 7).cast("int")
+    return (
+        with_event_time(events)
+        .where(all_present("job_id", "event_time"))
+        .groupBy("job_id", utc_date("event_time").alias("dates"))
+        .agg(*track_counts(), F.sum(click_bid()).alias("bids"))
+        .join(entered, "job_id", "left")
+        .groupBy(age.alias("age_weeks"))
+        .agg(
+            F.count_distinct("job_id").alias("jobs"),
+            F.sum("clicks").alias("clicks"),
+            F.sum("conversion").alias("conversions"),
+            money("bids").alias("spend"),
+        )
+        .withColumns(
+            {
+                "clicks_per_job": F.col("clicks") / F.col("jobs"),
+                "cost_per_conversion": F.try_divide("spend", "conversions"),
+            }
+        )
+    )
+
+
 def bid_periods(events: DataFrame) -> DataFrame:
     """The stretches of click days over which a job's usual bid on a publisher stayed the same."""
     pair = ["job_id", "publisher_id"]

@@ -76,6 +76,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.deliveries_by_date(stored, on_topic)
 
 
+def fact_backfill_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed hourly totals that a backfill from stored events would change, and to what."""
+    stored, on_topic = stored_events(spark, data_dir), decoded_messages(spark, data_dir)
+    return delivery.hourly_differences(stored, on_topic)
+
+
 def duplicate_click_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each company, the clicks that were stored more than once and the spend to refund."""
     return delivery.duplicate_charges(stored_events(spark, data_dir), job_table(spark, data_dir))

@@ -13,6 +13,7 @@ from clickledger.plans.inputs import (
     exported_facts,
     fact_log,
     job_table,
+    staged_facts,
     stored_events,
 )
 from clickledger.schema import FACT, FACT_LOG, HOUR_KEY
@@ -83,7 +84,7 @@ def fact_stage_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     path = table_path(output or new_folder(spark, "upsert"), "keyed_facts")
     table = DatedTable(spark, path, FACT)
     table.create_if_missing(versions.last_written_rows(fact_log(spark, data_dir)))
-    staged = versions.newest_staged_rows(read_table(spark, data_dir, "fact_stage"))
+    staged = versions.newest_staged_rows(staged_facts(spark, data_dir))
     stored_keys = table.read().select(*HOUR_KEY, F.lit("updated").alias("action"))
     changes = join_lookup(staged, stored_keys, HOUR_KEY, nulls_match=True)
     changes = materialize(changes.fillna({"action": "inserted"}))

@@ -4,25 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.events import decode
 from clickledger.operators.versions import current_rows
+from clickledger.schema import TABLES
+from clickledger.sources.database import SETTING_PREFIX, Database
 from clickledger.sources.legacy_csv import legacy_facts
 from clickledger.sources.tables import read_table, table_path
 from clickledger.sources.topics import FolderTopic
 
 
+def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A master or fact table of the data folder, unless a setting places it in the database."""
+    setting = f"{SETTING_PREFIX}table.{name}"
+    table = spark.conf.get(setting, None)
+    if table is None:
+        return read_table(spark, data_dir, name)
+    database = Database.from_settings(spark)
+    if database is None:
+        raise ValueError(f"{setting} is set, but {SETTING_PREFIX}url is not")
+    return database.read(table, TABLES[name])
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracking_events")
 
 
 def job_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "master_job")
+    return input_table(spark, data_dir, "master_job")
 
 
 def publisher_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "master_publisher")
+    return input_table(spark, data_dir, "master_publisher")
 
 
 def fact_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fact_log")
+    return input_table(spark, data_dir, "fact_log")
+
+
+def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return input_table(spark, data_dir, "fact_stage")
 
 
 def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ FOLDER = Path(__file__).parent
 
 # These plans also return `updated_at`, the time of writing, which no statement can know.
 WITHOUT_WRITE_TIME = frozenset(
-    {"hourly_fact", "batch_hourly_fact", "stream_hourly_fact", "stream_validated_fact_upsert"}
+    {
+        "hourly_fact",
+        "batch_hourly_fact",
+        "stream_hourly_fact",
+        "stream_validated_fact_upsert",
+        "stream_database_fact_log",
+    }
 )
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.measures import is_track
-from clickledger.functions.times import HOUR
+from clickledger.functions.times import HOUR, MINUTE
 from clickledger.operators import attribution, clusters, overlap, sketches, traffic
 from clickledger.plans.inputs import job_table, stored_events
 from clickledger.session import new_folder
 from clickledger.sinks.dated_table import DatedTable
 from clickledger.sources.tables import table_path
 
+CANDIDATE_WINDOWS_MINUTES = (5, 30, 120, 360, 1440)
+
 
 def job_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's way from clicks to qualified applications, with rates and cost."""
@@ -34,6 +36,18 @@ def last_click_attribution(spark: SparkSession, data_dir: str, hours: int = 24)
     return attribution.last_clicks(stored_events(spark, data_dir), hours * HOUR)
 
 
+def attribution_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions that each publisher earns under look-backs of five minutes to a day."""
+    longest = max(CANDIDATE_WINDOWS_MINUTES) * MINUTE
+    credited = attribution.last_clicks(stored_events(spark, data_dir), longest)
+    return attribution.credit_by_window(credited, CANDIDATE_WINDOWS_MINUTES)
+
+
+def job_age_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, conversions and their cost by weeks since a job was entered, as its ad ages."""
+    return traffic.traffic_by_job_age(stored_events(spark, data_dir), job_table(spark, data_dir))
+
+
 def bid_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a job's bid on a publisher stayed the same, as clicks show them."""
     return traffic.bid_periods(stored_events(spark, data_dir))

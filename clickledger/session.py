@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressing rows that are read back only a few times takes as long as decoding them did.
+CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and shuffle width are left to the deployment."""
@@ -54,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_in_one_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return context.getCheckpointDir()
@@ -76,8 +79,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside a block. Lost parts are computed again from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with session_settings(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

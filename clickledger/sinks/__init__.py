@@ -1 +1 @@
-"""Ways of writing Parquet that leave a sound table after a stop, a retry or a rerun."""
+"""Ways of writing that leave a sound Parquet or SQL table after a stop, a retry or a rerun."""

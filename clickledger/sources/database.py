@@ -65,7 +65,7 @@ class Database:
             return catalog.getTables(connection.getCatalog(), None, name, None).next()
 
     def read(self, table: str, fields: Fields, split_on: str = "id") -> DataFrame:
-        """Read just these columns, in parallel over ranges of an integer column."""
+        """Read those of the columns that the table has, in parallel over ranges of one of them."""
         column = self._names([split_on])
         rows = self.spark.read.options(**self._options(table)).load(
             format="jdbc",
@@ -75,7 +75,8 @@ class Database:
             upperBound=self._number(f"MAX({column})", table),
             numPartitions=self.connections,
         )
-        return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in fields.items()])
+        present = [name for name in fields if name in map(str.lower, rows.columns)]
+        return rows.select(*[F.col(name).cast(fields[name]).alias(name) for name in present])
 
     def read_if_written(self, table: str, fields: Fields, split_on: str = "id") -> DataFrame:
         """Read a job's own table, which has no rows until its first load."""

@@ -22,6 +22,7 @@ from clickledger.sources.tables import BATCH_BYTES, spread_if_small, stream_parq
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "tracking-events"
 START_POSITIONS = ("earliest", "latest")
+CLIENT_SETTING_PREFIX = "spark.clickledger.kafka."
 
 # A send counts once all replicas have it, is retried three times and waits 10 seconds for a broker.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.block.ms": "10000"}
@@ -35,7 +36,10 @@ def _checked_start(start: str) -> str:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. It needs Spark's `spark-sql-kafka-0-10` package."""
+    """A topic on a broker. It needs Spark's `spark-sql-kafka-0-10` package.
+
+    Each `spark.clickledger.kafka.*` setting reaches the Kafka client, for example to log in.
+    """
 
     kind = "kafka"
 
@@ -47,8 +51,9 @@ class KafkaTopic:
     def consumer_options(self, start: str, whole_backlog: bool = False) -> dict[str, str]:
         """Offsets that retention has removed are skipped; `topic_offset_gaps` reports them."""
         limit = {} if whole_backlog else {"maxOffsetsPerTrigger": str(self.batch_messages)}
-        return limit | {
-            "kafka.bootstrap.servers": self.brokers,
+        return {
+            **self._client_options(),
+            **limit,
             "subscribe": self.name,
             "startingOffsets": _checked_start(start),
             "failOnDataLoss": "false",
@@ -57,7 +62,14 @@ class KafkaTopic:
         }
 
     def producer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name} | PRODUCER_OPTIONS
+        return PRODUCER_OPTIONS | self._client_options() | {"topic": self.name}
+
+    def _client_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers} | {
+            f"kafka.{key.removeprefix(CLIENT_SETTING_PREFIX)}": value
+            for key, value in self.spark.conf.getAll.items()
+            if key.startswith(CLIENT_SETTING_PREFIX)
+        }
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from clickledger.plans.catalog import PLANS
+from clickledger.plans.inputs import input_table
 from clickledger.session import session_settings
 from clickledger.sinks.database_tables import (
     DatabaseFactLog,
@@ -21,7 +23,7 @@ from clickledger.sources.database import (
 )
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.running_totals import HourlyFactConsumer
-from tests.support import add_file, event, message, physical_plan, rows
+from tests.support import add_file, assert_matches_sql, event, message, physical_plan, rows
 
 
 @pytest.fixture
@@ -53,6 +55,16 @@ def test_only_id_and_company_are_read_from_the_job_table(database, frame):
     assert "ReadSchema: struct<id:bigint,company_id:bigint>" in physical_plan(read_jobs(database))
 
 
+def test_reports_read_input_tables_from_the_database(spark, database, odd_dir, empty_dir):
+    settings = {f"{SETTING_PREFIX}url": database.url}
+    for name in ("master_job", "master_publisher", "fact_log"):
+        database.append(input_table(spark, odd_dir, name).drop("created_at"), f"our_{name}")
+        settings[f"{SETTING_PREFIX}table.{name}"] = f"our_{name}"
+    with session_settings(spark, settings):
+        for name in ("id_domains", "job_dimension_check", "verify_fact_runs", "kpi_totals"):
+            assert_matches_sql(PLANS[name](spark, empty_dir), name, odd_dir)
+
+
 def test_no_rows_leave_the_database_untouched(database, frame):
     assert NumberedFacts(database, "facts").append(frame("fact_stage", [])) == 0
     assert not database.has_table("facts")

@@ -96,7 +96,8 @@ def test_the_forecast_beats_repeating_last_week(spark, events_dir, has_patterns)
     forecast = rows(predictions.campaign_click_forecast(spark, events_dir))
     assert [row[:-1] for row in forecast] == sql_rows(
         events_dir,
-        f"""SELECT campaign_id, day, count(*) FILTER (dates = day), count(*) FILTER (dates = day - 7)
+        f"""SELECT campaign_id, day,
+            count(*) FILTER (dates = day), count(*) FILTER (dates = day - 7)
         FROM timed_events, (SELECT DATE '{CUTOFF}' + range::INT AS day FROM range(7))
         WHERE custom_track = 'click' AND campaign_id IS NOT NULL
         GROUP BY ALL HAVING min(dates) < '{CUTOFF}'""",

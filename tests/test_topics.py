@@ -4,6 +4,7 @@ import pytest
 
 from clickledger.operators.events import encode
 from clickledger.schema import MESSAGE
+from clickledger.session import session_settings
 from clickledger.sources.topics import FolderTopic, KafkaTopic, open_topic
 from clickledger.streaming.alerts import SilenceConsumer
 from clickledger.streaming.running_totals import PartitionTotalsConsumer
@@ -41,6 +42,13 @@ def test_a_consumer_tolerates_lost_offsets_and_limits_its_batches(spark):
         topic.consumer_options("yesterday")
 
 
+def test_client_settings_reach_producers_and_consumers(spark):
+    topic = KafkaTopic(spark, "a:1")
+    with session_settings(spark, {"spark.clickledger.kafka.security.protocol": "SSL"}):
+        for options in (topic.producer_options(), topic.consumer_options("earliest")):
+            assert options["kafka.security.protocol"] == "SSL"
+
+
 def test_broker_records_become_messages(spark):
     messages = KafkaTopic.as_messages(spark.createDataFrame([], CONNECTOR_RECORD))
     assert messages.dtypes == list(MESSAGE.items())
