@@ -40,6 +40,16 @@ def newest_staged_rows(stage: DataFrame) -> DataFrame:
     return first_per_key(stage, HOUR_KEY, [F.desc("id")])
 
 
+def messages_per_batch(log: DataFrame) -> DataFrame:
+    """How many `messages` each batch counted, from the rise of its keys' running totals."""
+    earlier = F.lag("messages", default=0).over(Window.partitionBy(*RUN_KEY).orderBy("batch_id"))
+    return (
+        log.withColumn("added", F.col("messages") - earlier)
+        .groupBy("run_id", "batch_id")
+        .agg(F.sum("added").alias("messages"))
+    )
+
+
 def merge_runs(current: DataFrame) -> DataFrame:
     """One true row per key from runs that each began at zero. The mean bid is derived afresh."""
     run_with_company = F.when(F.col("company_id").isNotNull(), F.col("run_id"))

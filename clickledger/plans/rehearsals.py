@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.times import utc_date, utc_moment
+from clickledger.operators.versions import messages_per_batch
 from clickledger.plans.inputs import job_table, raw_messages
-from clickledger.schema import HOUR_KEY, JOB, MEASURES, empty_frame
+from clickledger.schema import BATCH_STAMP, HOUR_KEY, JOB, MEASURES, empty_frame
 from clickledger.streaming.replay import Inbox, replay_by_day
 from clickledger.streaming.running_totals import HourlyFactConsumer, PartitionTotalsConsumer
 
@@ -96,15 +97,20 @@ def stream_dimension_refresh(
 def stream_progress_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the hourly consumer day by day, and report from its journal what each batch did."""
+    """Run the hourly consumer day by day, and report from its journal what each batch did.
+
+    Messages are counted from the fact log, which unlike the journal has each of them only once
+    even if an executor was lost.
+    """
     consumer = _consumer_without_companies(spark, output)
     replay_by_day(consumer, raw_messages(spark, data_dir))
     in_order = Window.partitionBy("run_id").orderBy("batch_id")
     keys = F.col("state_rows")
-    return consumer.batches().select(
+    batches = consumer.batches().join(messages_per_batch(consumer.log.read()), list(BATCH_STAMP))
+    return batches.select(
         (F.row_number().over(in_order) - 1).cast("bigint").alias("batch_no"),
         "batch_date",
-        "input_rows",
+        F.col("messages").alias("input_rows"),
         "written_rows",
         (keys - F.lag(keys, default=0).over(in_order)).alias("new_keys"),
         keys.alias("total_keys"),

@@ -21,7 +21,8 @@ from clickledger.sources.files import Location
 log = logging.getLogger(__name__)
 
 # `note` is 'started', 'batch', 'skipped' (nothing read or written), 'stopped' or 'failed'.
-# A job fills in `batch_date` and `admitted_rows` by observing metrics of those names.
+# A job fills in `batch_date` and `admitted_rows` by observing metrics of those names. Rows that
+# Spark reads again after losing an executor count again in `input_rows` and `admitted_rows`.
 RECORD: Fields = BATCH_STAMP | {
     "note": "string",
     "noted_at": "timestamp",
@@ -30,7 +31,9 @@ RECORD: Fields = BATCH_STAMP | {
     "admitted_rows": "bigint",
     "written_rows": "bigint",
     "state_rows": "bigint",
+    "late_keys": "bigint",
     "watermark": "timestamp",
+    "duration_ms": "bigint",
     "error": "string",
 }
 
@@ -85,7 +88,7 @@ class Recorder(StreamingQueryListener):
         # A sink that reports no count, such as the archive, writes just what it reads.
         written = self.written_rows.pop(progress.batchId, progress.numInputRows)
         self._written_in_total += written
-        observed = {}
+        observed, states = {}, progress.stateOperators
         for metrics in progress.observedMetrics.values():
             observed |= metrics.asDict()
         self._store(
@@ -94,8 +97,10 @@ class Recorder(StreamingQueryListener):
             batch_id=progress.batchId,
             input_rows=progress.numInputRows,
             written_rows=written,
-            state_rows=sum(operator.numRowsTotal for operator in progress.stateOperators),
+            state_rows=sum(state.numRowsTotal for state in states),
+            late_keys=sum(state.numRowsDroppedByWatermark for state in states),
             watermark=progress.eventTime.get("watermark"),
+            duration_ms=progress.batchDuration,
             **observed,
         )
 

@@ -19,7 +19,7 @@ from clickledger.operators.hourly import (
 )
 from clickledger.operators.keyed import first_per_key
 from clickledger.operators.sketches import distinct_sketch
-from clickledger.schema import FACT, FACT_LOG, HOUR_KEY, Fields
+from clickledger.schema import FACT, FACT_LOG, HOUR_KEY, TALLIES, Fields
 from clickledger.sinks.batch_log import BatchLog
 from clickledger.sinks.database_tables import DatabaseFactLog
 from clickledger.streaming.job import Consumer
@@ -68,7 +68,7 @@ class HourlyFactConsumer(RunningTotals):
     ):
         super().__init__(spark, output, checkpoint)
         self.read_jobs = read_jobs
-        self.log = log or self.batch_log("fact_log", FACT_LOG)
+        self.log = log or self.batch_log("fact_log", FACT_LOG | TALLIES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return hourly_tallies(decode(stream))
@@ -103,7 +103,7 @@ class WatermarkedFactConsumer(RunningTotals):
         return with_bid_measures(expiring_hourly_tallies(counted, LATENESS_LIMIT))
 
     def dropped_messages(self) -> int:
-        """How many messages came too late for their hour."""
+        """How many messages came too late for their hour, going by the journal's counts."""
         admitted = self.batches().select("admitted_rows")
         counted = self.result().select(-F.col("messages"))
         return admitted.union(counted).agg(total("admitted_rows")).first()[0]

@@ -42,6 +42,7 @@ def test_the_watermark_drops_and_reports_messages_for_closed_hours(spark, feed):
     feed(consumer, late, late, in_time, event("2030-01-01 00:00:00"), arrival="2025-07-01 12:06:00")
     assert rows(consumer.result(), "hours", "clicks") == [(10, 1), (11, 1), (12, 1), (22, 1)]
     assert consumer.dropped_messages() == 2
+    assert rows(consumer.batches(), "late_keys") == [(0,), (1,)]
     assert state_rows(consumer) == 2
 
 
