@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickledger.schema import EVENT, Fields, ddl
 
 INTEGER_FIELDS: Fields = {name: kind for name, kind in EVENT.items() if kind != "string"}
+TEXT_FIELDS = [name for name in EVENT if name not in INTEGER_FIELDS]
 
 # Names for the parser's bookkeeping, chosen so that no producer would send them.
 FAULT = "clickledger:fault"
@@ -52,10 +53,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_typed(text: Column) -> Column:
-    """The event fields in their declared types, at the cost of one parse.
-
-    The texts are exact for any JSON object, and the integers wherever `is_plain` holds.
-    """
+    """The event fields in their declared types. Cheap, and exact wherever `is_plain` holds."""
     return _parse(text, EVENT)
 
 
@@ -63,7 +61,8 @@ def is_plain(text: Column, typed: Column) -> Column:
     """Whether the text is a flat object, ending where the text ends, in which every type fitted."""
     all_but_last = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
     ends_at_first_brace = text.endswith("}") & ~all_but_last.contains("}")
-    return typed[FAULT].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
+    may_be_nan = F.greatest(*[typed[name].startswith('"') for name in TEXT_FIELDS], F.lit(False))
+    return typed[FAULT].isNull() & ~may_be_nan & ends_at_first_brace & F.is_valid_utf8(text)
 
 
 def _marked(text: Column) -> Column:
@@ -76,11 +75,17 @@ def _marked(text: Column) -> Column:
 
 
 def parse_as_sent(text: Column) -> Column:
-    """The marked text of each field that should be an integer; null unless `is_json_object`."""
-    fields = {name + MARK: "string" for name in INTEGER_FIELDS}
+    """The marked text of each event field; null unless the text `is_json_object`."""
+    fields = {name + MARK: "string" for name in EVENT}
     return F.when(is_json_object(text), _parse(_marked(text), fields))
 
 
+def sent_text(sent: Column, typed: Column, name: str) -> Column:
+    """A text field of an object, less the quotes that Spark puts around a bare NaN."""
+    is_string = sent[name + MARK].endswith(MARK)
+    return F.when(is_string, typed[name]).when(~is_string, F.btrim(typed[name], F.lit('"')))
+
+
 def _sent_integer(sent: Column, name: str, pattern: str) -> Column:
     digits = F.regexp_extract(sent[name + MARK], rf"\A{pattern}\z", 1)
     return F.nullif(digits, F.lit("")).try_cast(INTEGER_FIELDS[name])

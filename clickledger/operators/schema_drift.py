@@ -57,16 +57,17 @@ def repaired_events(messages: DataFrame) -> DataFrame:
     well_typed = {name: payloads.is_json_integer(sent, name) for name in payloads.INTEGER_FIELDS}
     values["event_time"], well_typed["event_time"] = parse_iso_clock(typed["ts"]), has_time
     repairs = sum((F.col(name).isNotNull() & ~well_typed[name]).cast("int") for name in values)
-    recovered = F.struct(*[value.alias(name) for name, value in values.items()])
+    texts = {name: payloads.sent_text(sent, typed, name) for name in payloads.TEXT_FIELDS}
+    recovered = F.struct(*[value.alias(name) for name, value in (values | texts).items()])
     return (
         messages.withColumn("typed", evaluated_once(payloads.parse_typed(text)))
         .where(~(payloads.is_plain(text, typed) & has_time))
         .withColumn("sent", evaluated_once(payloads.parse_as_sent(text)))
         .where(sent.isNotNull())
         .withColumn("recovered", evaluated_once(recovered))
-        .select("*", "recovered.*", "typed.create_time", "typed.custom_track")
+        .select("*", "recovered.*")
         .withColumn("repaired_fields", repairs)
         .where(F.col("repaired_fields") > 0)
-        .withColumn("ts", F.coalesce(format_wall_clock("event_time"), typed["ts"]))
+        .withColumn("ts", F.coalesce(format_wall_clock("event_time"), "ts"))
         .select(*ARRIVAL_ORDER, *EVENT, "event_time", "repaired_fields")
     )

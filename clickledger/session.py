@@ -81,7 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside a block. Lost parts are computed again from lineage."""
     with session_settings(rows.sparkSession, CACHE_SETTINGS):
         rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

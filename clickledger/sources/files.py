@@ -42,8 +42,12 @@ class Location:
         return self._files.getUri().getScheme() == "file"
 
     def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._handle).getLength()
+        """The bytes in the file, or in all files below the folder; 0 if there is neither."""
+        return self._files.getContentSummary(self._handle).getLength() if self.exists() else 0
+
+    def count(self, pattern: str) -> int:
+        """How many names in the folder match a glob pattern."""
+        return len(self._files.globStatus((self / pattern)._handle))
 
     def names(self) -> list[str]:
         """What the folder holds, in order, less the hidden names that Spark's readers skip."""

@@ -153,7 +153,7 @@ class FolderTopic:
         Each writing task is a partition. Offsets rise, but leave a gap from one batch to the next.
         """
         folder = Location(self.spark, self.path)
-        first_offset = len(folder.names()) * ROWS_PER_TASK
+        first_offset = folder.count("batch-*") * ROWS_PER_TASK
         records = messages.select(
             (position_in_task() + first_offset).alias("msg_offset"),
             F.spark_partition_id().cast("bigint").alias("msg_partition"),

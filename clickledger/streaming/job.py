@@ -44,6 +44,9 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 # joins and writes need it to split crowded partitions.
 BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+# A stream copies the session's settings as it starts, so two must not set theirs at the same time.
+_starting = threading.Lock()
+
 
 class StreamJob:
     """A streaming query with its output and checkpoint folders.
@@ -102,7 +105,9 @@ class StreamJob:
         return self.of_this_run(self.journal.read()).where(F.col("note") == "batch")
 
     @contextmanager
-    def running(self, stream: DataFrame, interval: str | None) -> Iterator[StreamingQuery]:
+    def running(
+        self, stream: DataFrame, interval: str | None, settings: Mapping[str, str] | None = None
+    ) -> Iterator[StreamingQuery]:
         """Run during the block: a batch at each interval or, without one, just what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query_name = f"{self.name}-{self.run_id}"
@@ -114,7 +119,7 @@ class StreamJob:
             .trigger(**trigger)
         )
         with self.journal.recording(query_name, self.run_id) as recorder:
-            with session_settings(self.spark, self._unset_settings()):
+            with _starting, session_settings(self.spark, self._unset_settings(settings or {})):
                 query = self.sink(writer, recorder.written_rows).start()
             try:
                 yield query
@@ -135,9 +140,9 @@ class StreamJob:
                 pass
             await_current_batch(query)
 
-    def _unset_settings(self) -> dict[str, str]:
+    def _unset_settings(self, more: Mapping[str, str]) -> dict[str, str]:
         """The job's preferred settings, less those that the deployment has chosen itself."""
-        preferred = {**STATE_SETTINGS, **self.settings}
+        preferred = {**STATE_SETTINGS, **self.settings, **more}
         if self.checkpoint.is_mounted():
             preferred |= MOUNTED_CHECKPOINT_SETTINGS
         if runs_in_one_process(self.spark):

@@ -41,7 +41,7 @@ DELIVERY_TIMEOUT_SECONDS = 60
 
 
 class Journal:
-    """One small JSON file for each record, written as soon as Spark reports the event."""
+    """A small JSON file for each record in a folder for each day, written as Spark reports it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -50,7 +50,7 @@ class Journal:
     def read(self) -> DataFrame:
         if not self.location.exists():
             return empty_frame(self.spark, RECORD)
-        return self.spark.read.schema(ddl(RECORD)).json(self.location.path)
+        return self.spark.read.json(self.location.path, ddl(RECORD), recursiveFileLookup=True)
 
     @contextmanager
     def recording(self, query_name: str, run_id: int) -> Iterator["Recorder"]:
@@ -125,5 +125,7 @@ class Recorder(StreamingQueryListener):
     def _store(self, name: str, **values: object) -> None:
         values = {key: value for key, value in values.items() if value is not None}
         log.info("%s: %s", self.query_name, values)
-        record = {"run_id": self.run_id, "noted_at": datetime.now(UTC).isoformat(), **values}
-        (self.folder / f"{self.run_id}-{name}.json").write_text_once(json.dumps(record))
+        now = datetime.now(UTC)
+        record = {"run_id": self.run_id, "noted_at": now.isoformat(), **values}
+        file = self.folder / now.date().isoformat() / f"{self.run_id}-{name}.json"
+        file.write_text_once(json.dumps(record))

@@ -75,7 +75,8 @@ class NumberingProducer(Producer):
     """Publishes waiting events oldest first, in numbered batches of a fixed size.
 
     The numbered messages go into an outbox table first and are sent from there. A retry therefore
-    keeps their numbers, and a later run continues from the last one.
+    keeps their numbers, and a later run continues from the last one. Many tasks send at once, each
+    its own share of the batches in order.
     """
 
     name = "numbering_producer"
@@ -107,4 +108,4 @@ class NumberingProducer(Producer):
             messages = encode(numbered(batch, order, "position")).withColumn("batch_no", number)
         self.outbox.append(messages, self.run_id, batch_id)
         stored = self.outbox.read_batch(self.run_id, batch_id)
-        return self.topic.send(stored, self.change_id(batch_id))
+        return self.topic.send(stored.sortWithinPartitions("batch_no"), self.change_id(batch_id))

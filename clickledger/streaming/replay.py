@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from clickledger.functions.times import utc_date
-from clickledger.session import session_settings
 from clickledger.sinks.writes import parquet_writer, write_once
 from clickledger.sources.files import Draft, Location
 from clickledger.sources.topics import FolderTopic
@@ -44,10 +43,8 @@ def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
             # A last batch without messages closes whatever the final watermark has passed.
             parquet_writer(messages.limit(0)).save((draft / "end").path)
         draft.publish()
-    with (
-        session_settings(consumer.spark, WITHOUT_IDLE_BATCHES),
-        consumer.running(consumer.subscribe(inbox.topic), "0 seconds") as query,
-    ):
+    subscription = consumer.subscribe(inbox.topic)
+    with consumer.running(subscription, "0 seconds", WITHOUT_IDLE_BATCHES) as query:
         query.processAllAvailable()
         for name in waiting.names():
             (waiting / name).move_to(inbox.folder / name)

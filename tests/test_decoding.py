@@ -41,6 +41,12 @@ MORE_MEMBERS = [
     '"custom_track": "bad \\x escape"',
     '"custom_track": "raw\ttab"',
     '"custom_track": true',
+    '"custom_track": NaN',
+    '"create_time": -Infinity',
+    '"create_time": "\\"NaN\\""',
+    '"ts": [1.5]',
+    '"bid": "#4"',
+    '"bid#": 4, "ts": 4',
     '"": 1',
     '"a \\": \\"b": "\\": 1"',
     f'"note": "{"long " * 10_000}"',
