@@ -15,7 +15,7 @@ from clickledger.operators.gates import GateError
 from clickledger.plans.catalog import PLANS
 from clickledger.schema import JOB
 from clickledger.session import build_session
-from clickledger.sinks.database_tables import DatabaseFactLog, read_jobs
+from clickledger.sinks.database_tables import read_jobs
 from clickledger.sources.database import Database
 from clickledger.sources.tables import read_parquet
 from clickledger.sources.topics import START_POSITIONS, open_topic
@@ -119,8 +119,8 @@ def _build_consumer(spark: SparkSession, arguments: argparse.Namespace) -> Consu
             extras["read_jobs"] = lambda: read_jobs(database)
         else:
             raise SystemExit("this consumer needs --jobs or a database with a job table")
-    if "log" in wanted and database:
-        extras["log"] = DatabaseFactLog(database)
+    if "database" in wanted:
+        extras["database"] = database
     return consumer(spark, output=arguments.output, checkpoint=arguments.checkpoint, **extras)
 
 

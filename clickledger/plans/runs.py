@@ -17,7 +17,7 @@ from clickledger.operators.gates import GateError
 from clickledger.plans.inputs import job_table
 from clickledger.schema import EVENT, FACT, empty_frame
 from clickledger.session import materialize, new_folder
-from clickledger.sinks.database_tables import DatabaseFactLog, read_jobs
+from clickledger.sinks.database_tables import read_jobs
 from clickledger.sources.database import Database
 from clickledger.sources.tables import table_path
 from clickledger.sources.topics import Topic, open_topic
@@ -37,8 +37,7 @@ def _hourly_consumer(spark: SparkSession, data_dir: str, output: str) -> HourlyF
     database = Database.from_settings(spark)
     if database is None:
         return HourlyFactConsumer(spark, lambda: job_table(spark, data_dir), output)
-    log = DatabaseFactLog(database)
-    return HourlyFactConsumer(spark, lambda: read_jobs(database), output, log=log)
+    return HourlyFactConsumer(spark, lambda: read_jobs(database), output, database=database)
 
 
 def publish_events_stream(

@@ -15,6 +15,7 @@ CONSUMERS: dict[str, type[Consumer]] = {
     consumer.name: consumer
     for consumer in (
         running_totals.HourlyFactConsumer,
+        running_totals.KeyedFactConsumer,
         running_totals.WatermarkedFactConsumer,
         running_totals.SlidingTrafficConsumer,
         running_totals.DistinctCountConsumer,

@@ -6,12 +6,14 @@ is read by a new consumer object, and one of them fails after writing, before Sp
 
 import inspect
 from bisect import bisect
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickledger.plans.inputs import job_table, retained_topic
 from clickledger.schema import MESSAGE
+from clickledger.sources.database import embedded_database
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.append_only import ArchiveConsumer, ClosedHourConsumer
 from clickledger.streaming.catalog import CONSUMERS
@@ -59,20 +61,18 @@ def fail_after_writing(consumer):
 def consume_in_stages(spark, odd_dir, stages, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
 
-    def started(name):
-        needs_jobs = "read_jobs" in inspect.signature(CONSUMERS[name]).parameters
-        jobs = {"read_jobs": lambda: job_table(spark, odd_dir)} if needs_jobs else {}
-        return CONSUMERS[name](spark, output=str(tmp_path / "output"), **jobs)
-
-    def consume(name):
+    def consume(name, **options):
+        if "read_jobs" in inspect.signature(CONSUMERS[name]).parameters:
+            options["read_jobs"] = lambda: job_table(spark, odd_dir)
+        started = partial(CONSUMERS[name], spark, output=str(tmp_path / "output"), **options)
         for number, stage in enumerate(stages):
             add_file(tmp_path / "topic", "tracking_messages", stage)
             if number == FAILING_STAGE:
                 with pytest.raises(StreamingQueryException, match="lost before the commit"):
-                    fail_after_writing(started(name)).consume(topic)
+                    fail_after_writing(started()).consume(topic)
             else:
-                started(name).consume(topic)
-        return started(name)
+                started().consume(topic)
+        return started()
 
     return consume
 
@@ -82,6 +82,13 @@ def test_a_broken_run_finds_what_an_unbroken_one_does(consume_in_stages, odd_dir
     assert_matches_sql(consume_in_stages(name).result(), STATEMENTS[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", ["hourly_fact", "keyed_fact"])
+def test_a_broken_run_leaves_the_same_facts_in_a_database(spark, consume_in_stages, odd_dir, name):
+    with embedded_database(spark) as database:
+        consumer = consume_in_stages(name, database=database)
+        assert_matches_sql(consumer.result(), "stream_hourly_fact", odd_dir)
+
+
 def test_sketches_survive_restarts(consume_in_stages, odd_dir):
     # Sketches of this few values are exact.
     exact = """SELECT dates, publisher_id, count(*), count(DISTINCT create_time),

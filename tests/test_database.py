@@ -7,14 +7,9 @@ from py4j.protocol import Py4JJavaError
 
 from clickledger.plans.catalog import PLANS
 from clickledger.plans.inputs import input_table
+from clickledger.schema import FACT_LOG
 from clickledger.session import session_settings
-from clickledger.sinks.database_tables import (
-    DatabaseFactLog,
-    KeyedFacts,
-    NumberedFacts,
-    read_jobs,
-    seed_jobs,
-)
+from clickledger.sinks.database_tables import KeyedFacts, NumberedFacts, read_jobs, seed_jobs
 from clickledger.sources.database import (
     PASSWORD_VARIABLE,
     SETTING_PREFIX,
@@ -100,8 +95,8 @@ def test_the_hourly_consumer_reads_jobs_from_and_logs_to_the_database(
     spark, database, frame, tmp_path
 ):
     seed_jobs(database, frame("master_job", [{"id": 2, "company_id": 8}]))
-    topic, log = FolderTopic(spark, str(tmp_path / "topic")), DatabaseFactLog(database)
-    consumer = HourlyFactConsumer(spark, lambda: read_jobs(database), str(tmp_path), log=log)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    consumer = HourlyFactConsumer(spark, lambda: read_jobs(database), database=database)
 
     add_file(tmp_path / "topic", "tracking_messages", [message(0, event())])
     consumer.consume(topic)
@@ -109,5 +104,6 @@ def test_the_hourly_consumer_reads_jobs_from_and_logs_to_the_database(
     add_file(tmp_path / "topic", "tracking_messages", [message(1, event(bid=2))])
     consumer.consume(topic)
 
-    assert rows(log.read(), "batch_id", "company_id", "clicks") == [(0, None, 1), (1, 7, 2)]
+    logged = database.read("fact_log", FACT_LOG)
+    assert rows(logged, "batch_id", "company_id", "clicks") == [(0, None, 1), (1, 7, 2)]
     assert rows(consumer.result(), "clicks", "spend_hour", "bid_set") == [(2, 3.0, 1.5)]

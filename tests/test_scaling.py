@@ -50,7 +50,10 @@ def test_a_hot_key_is_reduced_before_the_first_shuffle(spark, odd_dir, name, red
 
 def test_a_well_formed_payload_is_parsed_once_however_many_filters_follow(spark, odd_dir):
     plan = physical_plan(PLANS["fact_late_restatement"](spark, odd_dir))
-    assert plan.count("from_json(StructField(create_time") == 1
+    parsing = [line for line in plan.splitlines() if "from_json" in line]
+    always, only_if_odd = parsing
+    assert always.count("from_json") == 1
+    assert only_if_odd.index("CASE WHEN NOT plain") < only_if_odd.index("from_json")
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
