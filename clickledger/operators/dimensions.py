@@ -20,6 +20,13 @@ def with_company(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     return join_lookup(rows.drop("company_id"), job_companies(jobs), ["job_id"])
 
 
+def with_missing_companies(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Look up just the null companies, and mark the rows that got one as `backfilled`."""
+    has_company = F.col("company_id").isNotNull()
+    looked_up = with_company(rows.where(~has_company), jobs).withColumn("backfilled", has_company)
+    return rows.where(has_company).withColumn("backfilled", F.lit(False)).unionByName(looked_up)
+
+
 def of_unknown_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     """The rows whose job is null or not in the job table."""
     known = jobs.select(F.col("id").alias("job_id")).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators import versions
-from clickledger.operators.dimensions import with_company
+from clickledger.operators.dimensions import with_missing_companies
 from clickledger.operators.events import with_event_time
 from clickledger.operators.hourly import BACKFILL_SOURCE, fact_rows, hourly_tallies
 from clickledger.operators.keyed import join_lookup
@@ -18,7 +18,7 @@ from clickledger.plans.inputs import (
 )
 from clickledger.schema import FACT, FACT_LOG, HOUR_KEY
 from clickledger.session import materialize, new_folder
-from clickledger.sinks.dated_table import DatedTable
+from clickledger.sinks.dated_table import DatedTable, dates_in
 from clickledger.sinks.snapshots import replace_table
 from clickledger.sources import legacy_csv
 from clickledger.sources.tables import read_table, table_path
@@ -104,10 +104,9 @@ def fact_company_backfill(
     path = table_path(output or new_folder(spark, "company_backfill"), "fact_log")
     table = DatedTable(spark, path, FACT_LOG)
     table.create_if_missing(fact_log(spark, data_dir))
-    no_company = F.col("company_id").isNull()
-    filled = with_company(table.read().where(no_company), job_table(spark, data_dir))
-    filled = materialize(filled.where(~no_company))
-    table.upsert(filled, ["dates", "id"])
+    jobs = job_table(spark, data_dir)
+    completed = with_missing_companies(table.read(), jobs)
+    filled = materialize(completed.where("backfilled").select("id", "dates", "backfilled"))
+    table.merge(dates_in(filled), lambda stored: with_missing_companies(stored, jobs))
     rows = table.read().select("id", "job_id", "dates", "company_id")
-    flags = filled.select("id", F.lit(True).alias("backfilled"))
-    return rows.join(flags, "id", "left").fillna({"backfilled": False})
+    return rows.join(filled.drop("dates"), "id", "left").fillna({"backfilled": False})
