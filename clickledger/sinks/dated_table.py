@@ -47,10 +47,10 @@ class DatedTable:
         """Write the first content of the table in one step."""
         if self.location.exists():
             return
-        draft = Draft(self.location)
-        parquet_writer(rows.select(*self.fields), "dates").save(draft.path)
-        (draft / APPLIED / change_id).write_text_once("")
-        draft.publish()
+        with Draft(self.location) as draft:
+            parquet_writer(rows.select(*self.fields), "dates").save(draft.path)
+            (draft / APPLIED / change_id).write_text_once("")
+            draft.publish()
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in rows which do not come from this table itself."""
@@ -71,9 +71,9 @@ class DatedTable:
         if not self.location.exists():
             self.create_if_missing(merged, change_id)
             return
-        pending = Draft(self.location / PENDING / change_id)
-        parquet_writer(merged).save(pending.path)
-        pending.publish()
+        with Draft(self.location / PENDING / change_id) as pending:
+            parquet_writer(merged).save(pending.path)
+            pending.publish()
         self._apply(change_id)
         pending.discard()
 

@@ -40,9 +40,9 @@ class Snapshots:
             number = (self.newest() or 0) + 1
         elif self._folder(number).exists():
             return
-        draft = Draft(self._folder(number))
-        parquet_writer(rows.select(*self.fields), self.folder_column).save(draft.path)
-        draft.publish()
+        with Draft(self._folder(number)) as draft:
+            parquet_writer(rows.select(*self.fields), self.folder_column).save(draft.path)
+            draft.publish()
         self._written.append(draft)
         if len(self._written) > KEPT_SNAPSHOTS:
             self._written.pop(0).discard()

@@ -31,10 +31,8 @@ def write_once(rows: DataFrame, target: Location) -> int:
     The rows are computed even if the target exists: a retried micro-batch has to run to its end,
     or the stream would not commit its state.
     """
-    draft = Draft(target)
-    count = counted_write(rows, lambda writer: writer.parquet(draft.path))
-    if count and not target.exists():
-        draft.publish()
-    else:
-        draft.discard()
+    with Draft(target) as draft:
+        count = counted_write(rows, lambda writer: writer.parquet(draft.path))
+        if count and not target.exists():
+            draft.publish()
     return count

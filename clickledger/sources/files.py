@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is configured for. Rows never pass through here."""
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -66,30 +67,24 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        stream = self._files.open(self._handle)
-        try:
+        with closing(self._files.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text_once(self, text: str) -> None:
         """Create a small file in one step, unless it is there already."""
         if self.exists():
             return
-        draft = Draft(self)
-        stream = self._files.create(draft._handle)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.publish()
+        with Draft(self) as draft:
+            with closing(self._files.create(draft._handle)) as stream:
+                stream.write(text.encode())
+            draft.publish()
 
 
 class Draft(Location):
     """A hidden path beside a target, where output is prepared and then renamed into place.
 
-    A draft is the only thing that this library ever deletes, so it cannot remove anything that
-    the running job did not write itself.
+    A draft that has not been published by the end of its `with` block is discarded. Drafts are
+    the only paths that this library deletes, so it removes nothing that it did not just write.
     """
 
     def __init__(self, target: Location):
@@ -97,6 +92,13 @@ class Draft(Location):
         self.target = target
         self.published = False
 
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if not self.published:
+            self.discard()
+
     def publish(self) -> None:
         """Show the whole draft to readers at once."""
         self.move_to(self.target)

@@ -36,13 +36,13 @@ def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
     """
     waiting, inbox = consumer.checkpoint / "waiting_days", Inbox(consumer)
     if not waiting.exists():
-        draft = Draft(waiting)
-        dated = messages.withColumn("arrival_date", utc_date("msg_time"))
-        parquet_writer(dated, "arrival_date").save(draft.path)
-        if consumer.needs_arrival_order:
-            # A last batch without messages closes whatever the final watermark has passed.
-            parquet_writer(messages.limit(0)).save((draft / "end").path)
-        draft.publish()
+        with Draft(waiting) as draft:
+            dated = messages.withColumn("arrival_date", utc_date("msg_time"))
+            parquet_writer(dated, "arrival_date").save(draft.path)
+            if consumer.needs_arrival_order:
+                # A last batch without messages closes whatever the final watermark has passed.
+                parquet_writer(messages.limit(0)).save((draft / "end").path)
+            draft.publish()
     subscription = consumer.subscribe(inbox.topic)
     with consumer.running(subscription, "0 seconds", WITHOUT_IDLE_BATCHES) as query:
         query.processAllAvailable()

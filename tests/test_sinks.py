@@ -33,13 +33,13 @@ def test_a_batch_is_logged_once_in_each_run(spark, facts, tmp_path):
     assert rows(log.read()) == [(MONDAY, 1, 5, 1, 0), (MONDAY, 1, 5, 2, 0)]
 
 
-def test_empty_and_failed_batches_leave_no_rows(spark, facts, tmp_path):
+def test_empty_and_failed_batches_leave_nothing_behind(spark, facts, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), FIELDS)
     assert log.append(facts(), 1, 0) == 0
     with pytest.raises(SparkRuntimeException):
         log.append(failing(facts((MONDAY, 1, 5))), 1, 1)
     assert rows(log.read()) == []
-    assert list(tmp_path.rglob("batch_id=*")) == []
+    assert list(tmp_path.glob("log/run_id=1/*")) == []
 
 
 def test_a_failed_snapshot_leaves_the_earlier_one_in_force(spark, facts, tmp_path):
