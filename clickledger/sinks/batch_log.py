@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.schema import BATCH_STAMP, Fields, without
 from clickledger.sinks.writes import write_once
-from clickledger.sources.files import Location
+from clickledger.sources.files import Location, table_folder
 from clickledger.sources.tables import read_if_written
 
 
@@ -19,7 +19,7 @@ class BatchLog:
     """Plain Parquet in `run_id=R/batch_id=B` folders. Batch numbers start again in each run."""
 
     def __init__(self, spark: SparkSession, path: str, fields: Fields):
-        self.location = Location(spark, path)
+        self.location = table_folder(spark, path, "run_id=")
         self.fields = without(fields, *BATCH_STAMP)
 
     def append(self, rows: DataFrame, run_id: int, batch_id: int) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.operators.keyed import replace_matching
 from clickledger.schema import Fields
 from clickledger.sinks.writes import parquet_writer
-from clickledger.sources.files import Draft, Location
+from clickledger.sources.files import Draft, Location, table_folder
 from clickledger.sources.tables import read_if_written, read_parquet
 
 PENDING = "_pending"
@@ -32,7 +32,7 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, fields: Fields):
         self.spark = spark
-        self.location = Location(spark, path)
+        self.location = table_folder(spark, path, "dates=")
         self.fields = fields
 
     def read(self, dates: list[date | None] | None = None) -> DataFrame:

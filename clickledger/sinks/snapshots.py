@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.schema import Fields, empty_frame
 from clickledger.sinks.writes import parquet_writer
-from clickledger.sources.files import Draft, Location
+from clickledger.sources.files import Draft, Location, table_folder
 from clickledger.sources.tables import read_parquet, table_path
 
 PREFIX = "snapshot-"
@@ -23,7 +23,7 @@ class Snapshots:
     def __init__(
         self, spark: SparkSession, path: str, fields: Fields, folder_column: str | None = None
     ):
-        self.location = Location(spark, path)
+        self.location = table_folder(spark, path, PREFIX)
         self.fields = fields
         self.folder_column = folder_column
         self._written: list[Draft] = []

@@ -48,7 +48,7 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """How many names in the folder match a glob pattern."""
-        return len(self._files.globStatus((self / pattern)._handle))
+        return len(self._files.globStatus((self / pattern)._handle) or ())
 
     def names(self) -> list[str]:
         """What the folder holds, in order, less the hidden names that Spark's readers skip."""
@@ -80,6 +80,17 @@ class Location:
             draft.publish()
 
 
+def table_folder(spark: SparkSession, path: str, prefix: str) -> Location:
+    """A table of folders whose names start with the prefix. Any other content is refused.
+
+    Writing into a table of another layout would leave both unreadable.
+    """
+    location = Location(spark, path)
+    if location.is_file() or location.count("[^_.]*") != location.count(f"{prefix}*"):
+        raise FileExistsError(f"{path} holds something other than {prefix}* folders")
+    return location
+
+
 class Draft(Location):
     """A hidden path beside a target, where output is prepared and then renamed into place.
 

@@ -8,6 +8,9 @@ from clickledger.sources.files import Location
 # A backlog of files is worked off in micro-batches of at most this size.
 BATCH_BYTES = 64 * 2**30
 
+# By default Spark silently skips a new file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 # Spark gives a task at least 4 MB of files, but a task that works on JSON pays off far sooner.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 JSON_TASK_BYTES = 256 * 2**10
@@ -55,5 +58,5 @@ def stream_parquet(
         # The file source refuses a path to one file, but takes a pattern that matches just it.
         location = location.sibling(f"{{{location.name}}}")
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    reader = spark.readStream.schema(ddl(fields)).options(recursiveFileLookup=True, **limit)
-    return reader.parquet(location.path)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit)
+    return reader.schema(ddl(fields)).parquet(location.path)

@@ -11,7 +11,7 @@ from clickledger.operators.events import LATENESS_LIMIT, timely_events
 from clickledger.operators.hourly import expiring_hourly_tallies, with_bid_measures
 from clickledger.schema import HOUR_KEY, MEASURES, MESSAGE, TYPED_EVENT, Fields
 from clickledger.sinks.batch_log import BatchLog
-from clickledger.sources.files import Location
+from clickledger.sources.files import Location, table_folder
 from clickledger.sources.tables import read_if_written
 from clickledger.streaming.job import Consumer
 
@@ -75,13 +75,15 @@ class ArchiveConsumer(Consumer):
 
     name = "archive"
 
+    @cached_property
+    def archive(self) -> Location:
+        return table_folder(self.spark, self.table_path("tracking_messages"), "arrival_date=")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("arrival_date", utc_date("msg_time"))
 
     def sink(self, writer: DataStreamWriter, written_rows: dict[int, int]) -> DataStreamWriter:
-        path = self.table_path("tracking_messages")
-        return writer.format("parquet").partitionBy("arrival_date").option("path", path)
+        return writer.format("parquet").partitionBy("arrival_date").options(path=self.archive.path)
 
     def result(self) -> DataFrame:
-        archive = Location(self.spark, self.table_path("tracking_messages"))
-        return read_if_written(archive, MESSAGE | {"arrival_date": "date"})
+        return read_if_written(self.archive, MESSAGE | {"arrival_date": "date"})

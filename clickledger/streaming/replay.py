@@ -9,6 +9,7 @@ from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.job import Consumer
 
 DAY_PREFIX = "arrival_date="
+WAITING_DAYS = "waiting_days"
 
 # While the next day is already waiting, a batch that only moves the watermark on is wasted.
 WITHOUT_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -18,10 +19,15 @@ def replay(consumer: Consumer, retained: FolderTopic) -> DataFrame:
     """Process all retained messages and return the consumer's result.
 
     Files are read where they lie. Only a consumer that depends on arrival order, given more than
-    fits into one batch, has them sorted into days first.
+    fits into one batch, has them sorted into days first. A checkpoint stays with the way in which
+    it began, since the other would bring every message again.
     """
-    too_large = Location(retained.spark, retained.path).size() > retained.batch_bytes
-    if consumer.needs_arrival_order and too_large:
+    if (consumer.checkpoint / "offsets").exists():
+        by_day = (consumer.checkpoint / WAITING_DAYS).exists()
+    else:
+        size = Location(retained.spark, retained.path).size()
+        by_day = consumer.needs_arrival_order and size > (retained.batch_bytes or size)
+    if by_day:
         replay_by_day(consumer, retained.read())
     else:
         consumer.consume(retained)
@@ -32,9 +38,10 @@ def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
     """Process the messages in one batch for each UTC date of arrival, oldest first.
 
     All days are written in parallel, each in as many files as it needs. They are then moved one
-    by one into the folder that the running consumer watches. A stopped replay can be run again.
+    by one into the folder that the running consumer watches. Run again, a replay finishes the days
+    that it started out with, and takes no messages that were added since.
     """
-    waiting, inbox = consumer.checkpoint / "waiting_days", Inbox(consumer)
+    waiting, inbox = consumer.checkpoint / WAITING_DAYS, Inbox(consumer)
     if not waiting.exists():
         with Draft(waiting) as draft:
             dated = messages.withColumn("arrival_date", utc_date("msg_time"))

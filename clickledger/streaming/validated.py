@@ -34,7 +34,7 @@ class ValidatedFactConsumer(Consumer):
         super().__init__(spark, output, checkpoint)
         self.read_jobs = read_jobs
         self.facts = DatedTable(spark, self.table_path("validated_facts"), FACT | TALLIES)
-        self.quarantine = self.batch_log("quarantine", REJECT)
+        self.quarantine = self.batch_log("stream_quarantine", REJECT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return validate(stream).drop("create_time", "ts")

@@ -114,6 +114,7 @@ def test_the_archive_holds_each_message_once_and_can_be_replayed(spark, stages,
 def test_a_topic_too_large_for_one_batch_is_replayed_by_day(spark, odd_dir, tmp_path):
     consumer = ClosedHourConsumer(spark, str(tmp_path))
     topic = FolderTopic(spark, retained_topic(spark, odd_dir).path, batch_bytes=1)
-    assert_matches_sql(replay(consumer, topic), "stream_closed_hours", odd_dir)
+    for replayed in (topic, retained_topic(spark, odd_dir)):
+        assert_matches_sql(replay(consumer, replayed), "stream_closed_hours", odd_dir)
     days = sql_rows(odd_dir, "SELECT msg_time::DATE, count(*) FROM raw_messages GROUP BY ALL")
     assert rows(consumer.batches().where("input_rows > 0"), "batch_date", "input_rows") == days

@@ -42,6 +42,14 @@ def test_empty_and_failed_batches_leave_nothing_behind(spark, facts, tmp_path):
     assert list(tmp_path.glob("log/run_id=1/*")) == []
 
 
+@pytest.mark.parametrize("table_type", [BatchLog, DatedTable, Snapshots])
+def test_a_table_of_another_layout_is_refused(spark, tmp_path, table_type):
+    (tmp_path / "part-0.parquet").touch()
+    for path in (tmp_path, tmp_path / "part-0.parquet"):
+        with pytest.raises(FileExistsError):
+            table_type(spark, str(path), FIELDS)
+
+
 def test_a_failed_snapshot_leaves_the_earlier_one_in_force(spark, facts, tmp_path):
     table = Snapshots(spark, str(tmp_path), FIELDS, "dates")
     table.publish(facts((MONDAY, 1, 5), (None, 2, 6)))

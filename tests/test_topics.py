@@ -1,5 +1,7 @@
 """Topics on a broker, as far as they can be checked without one, and topics in a folder."""
 
+import os
+
 import pytest
 
 from clickledger.operators.events import encode
@@ -62,6 +64,15 @@ def test_a_folder_takes_each_batch_once_under_new_offsets(spark, frame, tmp_path
     assert len(set(rows(topic.read(), "msg_partition", "msg_offset"))) == 4
 
 
+def test_a_file_that_was_written_long_ago_is_still_new(spark, tmp_path):
+    consumer = PartitionTotalsConsumer(spark)
+    for offset, written in enumerate([2e9, 1e9]):
+        add_file(tmp_path, "tracking_messages", [message(offset, event())])
+        os.utime(max(tmp_path.iterdir()), (written, written))
+        consumer.consume(FolderTopic(spark, str(tmp_path)))
+    assert rows(consumer.result(), "consumed") == [(2,)]
+
+
 @pytest.mark.parametrize(
     ("consumer_type", "batch_sizes"), [(PartitionTotalsConsumer, [1, 1]), (SilenceConsumer, [2])]
 )
