@@ -1,4 +1,9 @@
-"""The JSON payload of a tracking message: writing it, and reading it without trusting it."""
+"""The JSON payload of a tracking message: writing it, and reading it without trusting it.
+
+There are two readings, both by Spark's `from_json`. `parse_typed` serves for every message that
+`is_plain`. The few others also get `parse_as_sent`, which checks the whole text and remembers how
+each value was written.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?\d[-+.\deE]*+"
 INTEGER = r"-?\d+"
 
+# What `_marked` attaches to strings and numbers, and what `outline` leaves of their content.
 MARK = "#"
 BLANK = "0"
 

@@ -99,6 +99,10 @@ class Database:
             lambda writer: writer.save(format="jdbc", mode="append", **options),
         )
 
+    def create_table(self, like: DataFrame, table: str, indexed: Sequence[str] = ()) -> None:
+        """Create an empty table with a DataFrame's columns, in the database's own types."""
+        self.append(like.limit(0), table, indexed)
+
     def load(self, rows: DataFrame, table: str, match: Sequence[str]) -> int:
         """Store the rows in place of any with equal `match` columns, and return their number.
 
@@ -131,7 +135,7 @@ class Database:
         columns = self._names(like.columns)
         insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
         if not self.has_table(table):
-            self.append(like.limit(0), table, match)
+            self.create_table(like, table, match)
             self._transact(insert, self._create_index(table, match))
             return
         quoted = [self._names([name]) for name in match]

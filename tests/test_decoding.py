@@ -50,6 +50,7 @@ MORE_MEMBERS = [
     '"": 1',
     '"a \\": \\"b": "\\": 1"',
     f'"note": "{"long " * 10_000}"',
+    '"bid": 1.0, "custom_track": ' + json.dumps('é"' * 50_000),
     '"ts": null,',
 ]
 
@@ -115,6 +116,11 @@ def test_field_kinds_agree_with_a_strict_parser(messages_of, payloads):
     assert {(name, kind): count for name, kind, count in found} == expected
 
 
+def test_endless_nesting_is_rejected_without_failing_the_job(messages_of):
+    nested = [with_member(f'"{name}": ' + "[" * 200_000) for name in ("ts", "bid", "other")]
+    assert rows(validate(messages_of(nested)), "reason") == [("unreadable",)] * 3
+
+
 def test_a_reject_gets_the_first_reason_and_keeps_its_bytes(messages_of):
     sent = [b"{}", event("soon", "view", job_id=None), event("soon", "view"), event(track="Click")]
     sent = [value if isinstance(value, bytes) else json.dumps(value).encode() for value in sent]
