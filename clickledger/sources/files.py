@@ -29,6 +29,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def sibling(self, name: str) -> "Location":
         return Location(self.spark, self.path.removesuffix(self.name) + name)
 
@@ -71,12 +76,15 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text_once(self, text: str) -> None:
+        self.write_once(text.encode())
+
+    def write_once(self, content: bytes) -> None:
         """Create a small file in one step, unless it is there already."""
         if self.exists():
             return
         with Draft(self) as draft:
             with closing(self._files.create(draft._handle)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
             draft.publish()
 
 
