@@ -5,7 +5,7 @@ so changing the policy, comparing versions and asking what a rule costs are all
 the ledger. Everything here is built from Spark's own functions, and the ledger needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
