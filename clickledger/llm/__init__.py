@@ -4,4 +4,7 @@ They take DataFrames with the columns `doc_id` and `text` (`vec_id` and `embeddi
 Other columns never disturb them: an operator either ignores those or carries them along, and then
 replaces any that bear the name of one of its results. Nothing else in the library imports this
 package.
+
+Texts, lines, shingle sets and vectors are recognised by 64-bit hashes. Among ten billion different
+ones, about one in two billion is taken for a copy of another.
 """

@@ -6,10 +6,12 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from clickledger.sources.files import Location
 BATCH_BYTES = 2 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
+Part = TypeVar("Part")
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -75,7 +78,20 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             first = end
 
 
-def unpack(column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def gathered(parts: Iterable[Part], size: Callable[[Part], int], least: int) -> Iterator[list[Part]]:
+    """Group successive parts until their sizes reach `least`. Empty parts are left out."""
+    group, total = [], 0
+    for part in filter(size, parts):
+        group.append(part)
+        total += size(part)
+        if total >= least:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
+def unpack(column: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """View a text or binary column as flat values and their offsets. Nulls are empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     _, bounds, content = column.buffers()

@@ -28,6 +28,7 @@ RULES = {
     "shouting": "100 * n_capitals > 50 * n_letters",
     "small_vocabulary": "n_distinct_words * n_distinct_words < n_words",
     "no_sentences": "200 * n_sentence_ends < n_words",
+    "stuttering": "100 * n_stutters > 30 * n_words",
 }
 BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
@@ -62,6 +63,7 @@ STANDARD = Policy(
         "few_letters",
         "shouting",
         "small_vocabulary",
+        "stuttering",
     ),
 )
 PROSE_ONLY = Policy("v3", (*STANDARD.rules, "no_sentences"))
@@ -142,6 +144,7 @@ def _measurements(text: Column) -> Column:
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_letters": _characters(text, r"[\p{L}\p{M}]"),
             "n_capitals": _characters(text, r"\p{Lu}"),
             "n_sentence_ends": F.regexp_count(text, F.lit("[.!?。]+")),

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import mixing, packing, quality, token_counts, token_files
+from clickledger.llm import (
+    embeddings,
+    jaccard,
+    lines,
+    mixing,
+    packing,
+    passages,
+    quality,
+    token_counts,
+    token_files,
+)
 from clickledger.llm.tokenizing import tokenize, tokenizer_file
 from clickledger.session import new_folder
 from clickledger.sources.tables import table_path
@@ -63,3 +73,29 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_store(documents(spark, data_dir), folder, tokenizer, END_ID)
     stored = token_files.read_token_store(spark, folder)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return embeddings.near_copy_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those whose five-word shingles overlap by 75 percent or more."""
+    return jaccard.near_copy_classes(documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that come earlier up to two edits, and a list of those."""
+    return lines.dedup_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
+    return passages.remove_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

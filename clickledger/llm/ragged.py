@@ -52,3 +52,36 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of ordered pairs of 64-bit integers."""
     return scramble(scramble(first) + second.astype(np.uint64) + 0x9E3779B97F4A7C15)
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative integers, with ties left as they are."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        return np.argsort(values, kind="stable")
+    # Sorting the values with their indices attached is several times faster than `argsort`.
+    tagged = values.astype(np.int64)
+    tagged <<= index_bits
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    tagged &= (1 << index_bits) - 1
+    return tagged
+
+
+def run_minima(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each row, the least value of its run."""
+    starts, lengths = runs(heads)
+    return np.repeat(np.minimum.reduceat(values, starts), lengths)
+
+
+def parity_sketches(tokens: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For each sequence of token hashes, `width` 64-bit words in which each token flips one bit.
+
+    Common tokens cancel when two sketches of a width are XORed, so their Hamming distance is at
+    most the number of tokens that only one of the sequences has.
+    """
+    offsets = offsets_of(widths)
+    words = (tokens >> 32).astype(np.uint32) % np.repeat(widths.astype(np.uint32), sizes)
+    sketches = np.zeros(offsets[-1], np.uint64)
+    np.bitwise_xor.at(sketches, np.repeat(offsets[:-1], sizes) + words, 1 << (tokens & 63))
+    return sketches

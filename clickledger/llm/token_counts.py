@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.batches import map_batches
-from clickledger.llm.ragged import owners_of, run_heads, runs
+from clickledger.llm.ragged import owners_of, run_heads, run_minima, runs
 from clickledger.llm.tokenizing import (
     ID,
     TEXT_BATCH_BYTES,
@@ -51,8 +51,7 @@ class MergeTable:
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         finished = [(symbols[:0], owners[:0])]
         while len(symbols):
-            starts, lengths = runs(run_heads(owners))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
+            lowest = run_minima(ranks, run_heads(owners))
             stays = lowest < self._no_rank
             finished.append((symbols[~stays], owners[~stays]))
             places = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
