@@ -1,10 +1,14 @@
 """Near-duplicate documents by the Jaccard similarity of word shingles, with a parity-sketch join.
 
 Sets fall into size bands that double. Within a band each set is XOR-hashed into a sketch of equally
-many 64-bit blocks. Similar sets differ in at most `d` shingles, so their sketches differ in at most
-`d` bits, and by the pigeonhole principle they share one of the first `d + 1` blocks in any common
-order. The order is by rarity, so a passage that many documents share brings none of them together
-unless it makes up most of them. Sets that share a block are verified on their shingles.
+many blocks, where common shingles cancel. Similar sets differ in at most `d` shingles, so their
+sketches have a Hamming distance of at most `d` blocks, and by the pigeonhole principle they share
+one of their first `d + 1` blocks in any common order. The order is by rarity, so a passage that
+many documents share brings none of them together unless it makes up most of them.
+
+A shingle flips the bits of its whole hash in a block, which keeps unrelated blocks from being equal
+by chance. Where a block is crowded, sketches of one bit for each shingle rule out further pairs by
+their Hamming distance. What remains is verified on the shingles.
 """
 
 from collections.abc import Iterator
@@ -27,6 +31,7 @@ from clickledger.llm.ragged import (
     ranges,
     run_heads,
     scramble,
+    xor_cells,
 )
 from clickledger.llm.shared_keys import Signatures, shared_keys
 from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
@@ -128,7 +133,8 @@ class Resemblance:
         sizes, bands = sets.sizes[chosen], bands[chosen]
         # Half as many blocks again as the largest difference in the band.
         widths = np.maximum(1, -(-(3 << bands) * (100 - self.percent) // self.percent))
-        blocks = parity_sketches(sets.shingles[np.repeat(chosen, sets.sizes)], sizes, widths)
+        shingles = sets.shingles[np.repeat(chosen, sets.sizes)]
+        blocks = xor_cells(shingles, shingles, sizes, widths)
         largest_partner = 100 * sizes // self.percent if leads else (2 << bands) - 1
         needed = self.allowance(sizes, largest_partner) + 1
 

@@ -74,14 +74,21 @@ def run_minima(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(values, starts), lengths)
 
 
+def xor_cells(
+    tokens: np.ndarray, marks: np.ndarray, sizes: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """For each sequence, `width` 64-bit cells. A token's hash picks the cell that takes its mark."""
+    offsets = offsets_of(widths)
+    places = (tokens >> 32).astype(np.uint32) % np.repeat(widths.astype(np.uint32), sizes)
+    cells = np.zeros(offsets[-1], np.uint64)
+    np.bitwise_xor.at(cells, np.repeat(offsets[:-1], sizes) + places, marks)
+    return cells
+
+
 def parity_sketches(tokens: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """For each sequence of token hashes, `width` 64-bit words in which each token flips one bit.
 
     Common tokens cancel when two sketches of a width are XORed, so their Hamming distance is at
     most the number of tokens that only one of the sequences has.
     """
-    offsets = offsets_of(widths)
-    words = (tokens >> 32).astype(np.uint32) % np.repeat(widths.astype(np.uint32), sizes)
-    sketches = np.zeros(offsets[-1], np.uint64)
-    np.bitwise_xor.at(sketches, np.repeat(offsets[:-1], sizes) + words, 1 << (tokens & 63))
-    return sketches
+    return xor_cells(tokens, 1 << (tokens & 63), sizes, widths)
