@@ -78,7 +78,9 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             first = end
 
 
-def gathered(parts: Iterable[Part], size: Callable[[Part], int], least: int) -> Iterator[list[Part]]:
+def gathered(
+    parts: Iterable[Part], size: Callable[[Part], int], least: int
+) -> Iterator[list[Part]]:
     """Group successive parts until their sizes reach `least`. Empty parts are left out."""
     group, total = [], 0
     for part in filter(size, parts):

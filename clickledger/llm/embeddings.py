@@ -116,7 +116,8 @@ def _search_tile(tile: pa.Table, index: Quantizer, cosine: float, precision: str
     rows = tile.sort_by("node").combine_chunks().to_batches()[0]
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     units = unit_rows(unpack(rows["vector"], precision)[0].reshape(len(rows), -1))
-    members, visitors = (np.flatnonzero(test()) for test in (rows["code"].is_valid, rows["code"].is_null))
+    has_code = np.asarray(rows["code"].is_valid())
+    members, visitors = np.flatnonzero(has_code), np.flatnonzero(~has_code)
     codes = unpack(rows["code"])[0].reshape(len(members), -1)
     radius = math.sqrt(2 - 2 * cosine) + LOOKUP_SLACK
     limits = np.square(radius + rows["error"].drop_null().to_numpy()).astype(np.float32)
@@ -165,14 +166,14 @@ def near_copy_vectors(vectors: DataFrame, match: VectorMatch = VectorMatch()) ->
     their vectors alone: a repeated row links with its copy and shares its verdict, and a null id
     names a component only if it has no other. No rows give no rows.
     """
-    precision = dict(vectors.select("embedding").dtypes)["embedding"]
-    embedding = F.col("embedding").cast(precision if precision == "array<float>" else "array<double>")
-    usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(
-        embedding, lambda x: x != 0
-    )
+    is_single = vectors.select("embedding").dtypes == [("embedding", "array<float>")]
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    is_finite = F.forall(embedding, lambda component: F.abs(component) < math.inf)
+    usable = is_finite & F.exists(embedding, lambda component: component != 0)
+    node = F.when(usable, F.xxhash64(embedding)).otherwise(F.xxhash64("vec_id", F.lit("alone")))
     rows = vectors.select(
         F.col("vec_id").cast("long"),
-        F.when(usable, F.xxhash64(embedding)).otherwise(F.xxhash64("vec_id", F.lit(""))).alias("node"),
+        node.alias("node"),
         F.when(usable, embedding).alias("embedding"),
     )
     points = materialize(

@@ -55,7 +55,11 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def _sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, random: np.random.Generator
+    sample: np.ndarray,
+    centres: np.ndarray,
+    cosine: float,
+    recall: float,
+    random: np.random.Generator,
 ) -> int:
     """How many lists a vector must probe to reach neighbours at the very threshold that often."""
     points = random.choice(sample, CALIBRATION_PAIRS)

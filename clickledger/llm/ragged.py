@@ -77,7 +77,7 @@ def run_minima(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
 def xor_cells(
     tokens: np.ndarray, marks: np.ndarray, sizes: np.ndarray, widths: np.ndarray
 ) -> np.ndarray:
-    """For each sequence, `width` 64-bit cells. A token's hash picks the cell that takes its mark."""
+    """For each sequence, `width` 64-bit cells. A token's hash picks the cell for its mark."""
     offsets = offsets_of(widths)
     places = (tokens >> 32).astype(np.uint32) % np.repeat(widths.astype(np.uint32), sizes)
     cells = np.zeros(offsets[-1], np.uint64)

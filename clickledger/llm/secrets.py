@@ -27,10 +27,11 @@ from clickledger.llm.tokenizing import load_tokenizer
 from clickledger.llm.words import or_empty
 from clickledger.session import materialize
 
-# A value that is assigned to a name, or a long run of the characters that keys are written in.
-CANDIDATE = re.compile(
-    r"""[=:][ \t]*["']?(?!//)([^\s"'=,;]{6,}=*)|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+(?:=+(?![^\s"',;]))?)"""
-)
+# A candidate is a value that is assigned to a name, or a long run of the characters of keys.
+ASSIGNED_VALUE = r"""[=:][ \t]*["']?(?!//)([^\s"'=,;]{6,}=*)"""
+KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+LONG_RUN = rf"""(?<!{KEY_CHARACTER})({KEY_CHARACTER}{{16,}}+(?:=+(?![^\s"',;]))?)"""
+CANDIDATE = re.compile(f"{ASSIGNED_VALUE}|{LONG_RUN}")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CONTEXT_CHARS = 48
 NEIGHBOURS = 3
@@ -136,7 +137,9 @@ def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
             yield batch.append_column("shape", pa.array(shapes, pa.list_(pa.float64())))
 
     rows = findings.select(
-        F.struct("*").alias("finding"), _context().alias("context"), or_empty("value").alias("value")
+        F.struct("*").alias("finding"),
+        _context().alias("context"),
+        or_empty("value").alias("value"),
     )
     measured = map_partitions(rows, measure, f"{rows.schema.toDDL()}, shape array<double>")
     return measured.withColumn("shape", array_to_vector("shape"))

@@ -36,8 +36,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     " \t two\x0b\x0cwords\r\n",
-    "it's  they'LL\n\n 12345 a  b   c\u0085 d\x1c e \x00 f  ",
-    "ΣΟΦΟΣ İstanbul straße é ́x 日本語のテキスト 🙂🙂 à la",
+    "it's  they'LL\n\n 12345 a\u00a0 b \u2003 c\u0085 d\x1c e \x00 f  ",
+    "ΣΟΦΟΣ İstanbul straße e\u0301 \u0301x 日本語のテキスト 🙂🙂 à la",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|>",
     "a" * 301 + " " + "ab" * 200 + " " * 70 + "!" * 90,
 ]

@@ -15,9 +15,9 @@ from tests.support import assert_same_rows, rows
 
 
 def table(spark, ids, vectors, component=pa.float32()):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(component))}
-    extras = dict.fromkeys(CLASHING, F.lit("extra"))
-    return spark.createDataFrame(pa.table(columns)).repartition(3).withColumns(extras)
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component)})
+    given = spark.createDataFrame(pa.table([list(ids), list(vectors)], schema=schema))
+    return given.repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def turned(units, cosines, chance):

@@ -16,7 +16,8 @@ from clickledger.llm.tokenizing import library_encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, corpus, library_ids
 from tests.support import assert_same_rows, physical_plan, rows
 
-PARTS = [*"ab 1'.\n\t\r\x1c\x85\xa0 　᠎́àΣ", "  ", "'s", "<|endoftext|>", "the"]
+PARTS = [*"ab 1'.\n\t\r\x1c\x85\xa0\u2028\u3000\u180e\u0301àΣ"]
+PARTS += ["  ", "'s", "<|endoftext|>", "the"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS)).map("".join))
 
 
