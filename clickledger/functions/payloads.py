@@ -19,9 +19,12 @@ ENVELOPE = "clickledger:envelope"
 
 # The tokens of JSON that is known to be valid.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-NUMBER = r"-?\d[-+.\deE]*+"
+NUMBER = r"-?\d[-+.\deE]*+|NaN"
 INTEGER = r"-?\d+"
 
+# How Spark's own text for a value that was no string may begin, or be.
+RESPELLED = r'\A(?:["\[]|-?(?:Infinity|[\d.]++(?:E-?\d++)?\z))'
+
 # What `_marked` attaches to strings and numbers, and what `outline` leaves of their content.
 MARK = "#"
 BLANK = "0"
@@ -38,7 +41,8 @@ def encode_value() -> Column:
 
 
 def _parse(text: Column, fields: Fields) -> Column:
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": FAULT}
+    strict = dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false")
+    options = strict | {"columnNameOfCorruptRecord": FAULT}
     return F.from_json(text, ddl(fields | {FAULT: "string"}), options)
 
 
@@ -46,9 +50,11 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is valid UTF-8 and holds one JSON object and nothing else.
 
     `from_json` stops after the first value and overlooks whatever follows it. Placing the text in
-    an array, ahead of an end mark, makes the parser account for every character.
+    an array, ahead of an end mark, makes the parser account for every character. A bare NaN is
+    allowed, so a number stands in for it here; the infinities are not.
     """
-    wrapped = F.concat(F.lit(f'{{"{ENVELOPE}":['), text, F.lit(f',{{"{ENVELOPE}":true}}]}}'))
+    plain = F.replace(text, F.lit("NaN"), F.lit(" 0 "))
+    wrapped = F.concat(F.lit(f'{{"{ENVELOPE}":['), plain, F.lit(f',{{"{ENVELOPE}":true}}]}}'))
     parsed = _parse(wrapped, {ENVELOPE: f"array<struct<`{ENVELOPE}`: boolean>>"})
 
     def is_whole(envelope: Column) -> Column:
@@ -67,8 +73,8 @@ def is_plain(text: Column, typed: Column) -> Column:
     """Whether the text is a flat object, ending where the text ends, in which every type fitted."""
     all_but_last = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
     ends_at_first_brace = text.endswith("}") & ~all_but_last.contains("}")
-    may_be_nan = F.greatest(*[typed[name].startswith('"') for name in TEXT_FIELDS], F.lit(False))
-    return typed[FAULT].isNull() & ~may_be_nan & ends_at_first_brace & F.is_valid_utf8(text)
+    respelled = F.greatest(*[typed[name].rlike(RESPELLED) for name in TEXT_FIELDS], F.lit(False))
+    return typed[FAULT].isNull() & ~respelled & ends_at_first_brace & F.is_valid_utf8(text)
 
 
 def _marked(text: Column) -> Column:
@@ -86,10 +92,15 @@ def parse_as_sent(text: Column) -> Column:
     return F.when(is_json_object(text), _parse(_marked(text), fields))
 
 
-def sent_text(sent: Column, typed: Column, name: str) -> Column:
-    """A text field of an object, less the quotes that Spark puts around a bare NaN."""
-    is_string = sent[name + MARK].endswith(MARK)
-    return F.when(is_string, typed[name]).when(~is_string, F.btrim(typed[name], F.lit('"')))
+def sent_text(sent: Column, name: str) -> Column:
+    """A field of `parse_as_sent` as text: a string's content, or any other value as written."""
+    value = sent[name + MARK]
+    inner_marks = rf'"{MARK}({NUMBER})"|("(?:[^"\\{MARK}]++|\\.|{MARK}(?!"))*+){MARK}(")'
+    return (
+        F.when(value.endswith(MARK), F.left(value, F.length(value) - 1))
+        .when(value.startswith(MARK), F.right(value, F.length(value) - 1))
+        .otherwise(F.regexp_replace(value, inner_marks, "$1$2$3"))
+    )
 
 
 def _sent_integer(sent: Column, name: str, pattern: str) -> Column:

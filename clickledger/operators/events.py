@@ -46,7 +46,7 @@ def _decoding_steps() -> dict[str, Column]:
     def field(name: str) -> Column:
         if name in payloads.INTEGER_FIELDS:
             return F.when(plain, typed[name]).otherwise(payloads.strict_integer(sent, name))
-        return F.when(plain, typed[name]).otherwise(payloads.sent_text(sent, typed, name))
+        return F.when(plain, typed[name]).otherwise(payloads.sent_text(sent, name))
 
     return {
         "typed": payloads.parse_typed(text),

@@ -55,15 +55,17 @@ def repaired_events(messages: DataFrame) -> DataFrame:
     has_time = parse_wall_clock(typed["ts"]).isNotNull()
     values = {name: payloads.lenient_integer(sent, name) for name in payloads.INTEGER_FIELDS}
     well_typed = {name: payloads.is_json_integer(sent, name) for name in payloads.INTEGER_FIELDS}
-    values["event_time"], well_typed["event_time"] = parse_iso_clock(typed["ts"]), has_time
+    values["event_time"] = parse_iso_clock(F.col("sent_ts"))
+    well_typed["event_time"] = parse_wall_clock(F.col("sent_ts")).isNotNull()
     repairs = sum((F.col(name).isNotNull() & ~well_typed[name]).cast("int") for name in values)
-    texts = {name: payloads.sent_text(sent, typed, name) for name in payloads.TEXT_FIELDS}
+    texts = {name: payloads.sent_text(sent, name) for name in payloads.TEXT_FIELDS}
     recovered = F.struct(*[value.alias(name) for name, value in (values | texts).items()])
     return (
         messages.withColumn("typed", evaluated_once(payloads.parse_typed(text)))
         .where(~(payloads.is_plain(text, typed) & has_time))
         .withColumn("sent", evaluated_once(payloads.parse_as_sent(text)))
         .where(sent.isNotNull())
+        .withColumn("sent_ts", evaluated_once(texts["ts"]))
         .withColumn("recovered", evaluated_once(recovered))
         .select("*", "recovered.*")
         .withColumn("repaired_fields", repairs)

@@ -42,7 +42,9 @@ MORE_MEMBERS = [
     '"custom_track": "raw\ttab"',
     '"custom_track": true',
     '"custom_track": NaN',
-    '"create_time": -Infinity',
+    *(f'"ts": {bare}' for bare in ("Infinity", "-Infinity", "+INF", "-INF", "-NaN", "NaN1")),
+    '"other": +Infinity',
+    '"ts": [NaN], "custom_track": "NaN"',
     '"create_time": "\\"NaN\\""',
     '"ts": [1.5]',
     '"bid": "#4"',
@@ -82,9 +84,15 @@ def messages_of(frame):
     return lambda values: frame("tracking_messages", [message(*item) for item in enumerate(values)])
 
 
+def only_nan(constant: str) -> float:
+    if constant != "NaN":
+        raise ValueError(f"{constant} is not JSON")
+    return float(constant)
+
+
 def json_object(payload: bytes | None) -> dict | None:
     try:
-        value = json.loads((payload or b"").decode())
+        value = json.loads((payload or b"").decode(), parse_constant=only_nan)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -106,6 +114,12 @@ def test_decoding_agrees_with_a_strict_parser(messages_of, payloads):
         assert {name: row[name] for name in EVENT} == expected, row["msg_value"]
 
 
+def test_a_text_field_keeps_other_values_as_they_were_written(messages_of):
+    values = ["1.50", "1e400", "-0", "2E+3", '[1.50,"#1","a#\\"#"]', '{"a#":1e2,"b":null}', "false"]
+    decoded = decode(messages_of([with_member(f'"create_time": {value}') for value in values]))
+    assert rows(decoded, "msg_offset", "create_time") == list(enumerate(values))
+
+
 def test_field_kinds_agree_with_a_strict_parser(messages_of, payloads):
     expected = Counter()
     for sent in map(json_object, payloads):
