@@ -1,38 +1,44 @@
 """Daily clicks of each campaign: its own level times a weekday pattern that all of them share.
 
-A flood of clicks says nothing about next week, so days far above a campaign's median are capped
-before its level is taken.
+The level is a mean over the campaign's whole history, in which recent days weigh more. A flood of
+clicks says nothing about next week, so a day far above the level counts only up to a bound.
 """
 
-from collections.abc import Callable
+from bisect import bisect_left
+from itertools import accumulate
 from statistics import mean, median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.measures import total
 from clickledger.functions.times import utc_date
 from clickledger.operators.events import timed_clicks
 from clickledger.session import materialize
 
 WEEK = 7
-LEARNING_DAYS = 4 * WEEK
+HALF_LIFE_DAYS = 28.0
 
-# A day counts up to this many Poisson standard deviations above the campaign's median day.
-CAP_DEVIATIONS = 3
+# A day counts up to this many Poisson standard deviations above the level. The level and the bound
+# depend on each other, so they are worked out in turn.
+FLOOD_DEVIATIONS = 3
+FLOOD_PASSES = 3
 
-# Tracking is taken to start on the first day with this share of a typical day's clicks. Days
-# before it hold only strays from producers whose clock is behind.
+# Tracking is taken to start on the first day with this share of a typical day's clicks. A day
+# without clicks before then is no sign of a quiet campaign.
 STARTED_SHARE = 0.1
 
 
 def weekday_pattern(clicks_by_day: dict[int, int]) -> tuple[int, list[float]]:
-    """The first day worth learning from, and for each `day % 7` a factor around 1.
+    """The day on which tracking started, and for each `day % 7` a factor around 1.
 
     Days count from the start of the forecast, so those of the history are negative.
     """
     if not clicks_by_day:
         return -1, [1.0] * WEEK
-    typical = median(clicks_by_day.values())
+    # The day of the median click, which many days of strays from wrong clocks cannot move.
+    totals = sorted(clicks_by_day.values())
+    typical = totals[bisect_left(list(accumulate(totals)), sum(totals) / 2)]
     first_day = min(day for day, n in clicks_by_day.items() if n >= typical * STARTED_SHARE)
     levels = []
     for weekday in range(WEEK):
@@ -41,55 +47,53 @@ def weekday_pattern(clicks_by_day: dict[int, int]) -> tuple[int, list[float]]:
     return first_day, [level / mean(levels) for level in levels]
 
 
-def forecast_week(events: DataFrame, week_start: str) -> DataFrame:
+def _exposure(first_day: Column, pattern: list[float], decay: float) -> Column:
+    """The weighted weekday factors of all days from the first on, as seven geometric series."""
+    series = []
+    for weekday, factor in enumerate(pattern):
+        weeks = F.floor((weekday - first_day) / WEEK)
+        series.append(factor * decay ** (WEEK - weekday) * (1 - F.pow(decay**WEEK, weeks)))
+    return sum(series) / (1 - decay**WEEK)
+
+
+def forecast_week(
+    events: DataFrame, week_start: str, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """A forecast for seven days from earlier clicks alone, beside the actual and naive figures."""
-    start, day = F.lit(week_start).cast("date"), F.col("day")
-    # A campaign keeps five weeks of daily counts at most.
-    kept = F.when(day.between(-LEARNING_DAYS, WEEK - 1), F.struct("day", "clicks"))
-    by_day = F.map_from_entries(F.collect_list(kept))
-    campaigns = materialize(
+    start, day, clicks = F.lit(week_start).cast("date"), F.col("day"), F.col("clicks")
+    days = materialize(
         timed_clicks(events, "campaign_id")
         .groupBy("campaign_id", F.date_diff(utc_date("event_time"), start).alias("day"))
         .agg(F.count("*").alias("clicks"))
-        .groupBy("campaign_id")
-        .agg(F.min(day).alias("first_day"), by_day.alias("by_day"))
-        .where(F.col("first_day") < 0)
-    )
-    # At most one row for each of the learning days.
-    day_totals = (
-        campaigns.select(F.explode("by_day").alias("day", "clicks"))
-        .where(day < 0)
-        .groupBy("day")
-        .sum("clicks")
     )
+    # The calendar bounds these rows, and those in a campaign's window.
+    day_totals = days.where(day < 0).groupBy("day").sum("clicks")
     first_day, pattern = weekday_pattern(dict(day_totals.collect()))
+    campaign, decay = Window.partitionBy("campaign_id"), 0.5 ** (1 / half_life_days)
 
-    def clicks_on(some_day: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("by_day", some_day))
-
-    span = F.sequence(F.greatest("first_day", F.lit(first_day)), F.lit(WEEK - 1))
-    days = campaigns.withColumn("day", F.explode(span)).select(
-        "campaign_id",
-        F.date_add(start, day).alias("dates"),
-        clicks_on(day).alias("actual_clicks"),
-        clicks_on(day - WEEK).alias("naive_clicks"),
-        F.get(F.lit(pattern), F.pmod(day, F.lit(WEEK))).alias("weekday_factor"),
-        (day < 0).alias("is_history"),
-    )
-    return _with_forecast(days).where(~F.col("is_history")).drop("weekday_factor", "is_history")
-
-
-def _with_forecast(days: DataFrame) -> DataFrame:
-    """Add `forecast_clicks` to the five weeks of days that a campaign has at most."""
-    clicks, factor = F.col("actual_clicks"), F.col("weekday_factor")
-
-    def over_history(aggregate: Callable[[Column], Column], value: Column) -> Column:
-        return aggregate(F.when(F.col("is_history"), value)).over(Window.partitionBy("campaign_id"))
+    def level_of(counted: Column) -> Column:
+        weighted = F.when(day < 0, counted * F.pow(decay, -day))
+        return F.sum(weighted).over(campaign) / F.col("exposure")
 
-    capped = F.least(clicks, F.col("usual") + CAP_DEVIATIONS * F.sqrt(F.col("usual") + 1))
-    level = over_history(F.sum, capped) / over_history(F.sum, factor)
-    return (
-        days.withColumn("usual", over_history(F.median, clicks / factor) * factor)
-        .withColumn("forecast_clicks", level * factor)
-        .drop("usual")
+    days = (
+        days.withColumn("first_day", F.greatest(F.min(day).over(campaign), F.lit(first_day)))
+        .where("first_day < 0")
+        .withColumn("exposure", _exposure(F.col("first_day"), pattern, decay))
+        .withColumn("level", level_of(clicks))
     )
+    usual = F.col("level") * F.get(F.lit(pattern), F.pmod(day, WEEK))
+    for _ in range(FLOOD_PASSES):
+        bound = usual + FLOOD_DEVIATIONS * F.sqrt(usual + 1)
+        days = days.withColumn("level", level_of(F.least(clicks, bound)))
+
+    week = [
+        F.struct(
+            F.date_add(start, ahead).alias("dates"),
+            total(F.when(day == ahead, clicks)).alias("actual_clicks"),
+            total(F.when(day == ahead - WEEK, clicks)).alias("naive_clicks"),
+            (F.max("level") * factor).alias("forecast_clicks"),
+        )
+        for ahead, factor in enumerate(pattern)
+    ]
+    weeks = days.groupBy("campaign_id").agg(F.array(*week).alias("week"))
+    return weeks.select("campaign_id", F.inline("week"))

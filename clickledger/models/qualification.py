@@ -1,83 +1,32 @@
-"""The chance that an application is qualified: ridge logistic regression on hashed ids.
+"""The chance that an application is qualified, from its publisher, bid, campaign and job."""
 
-Hashing needs no dictionary of ids, so null and unseen ones are scored like any other, and scoring
-takes no shuffle.
-"""
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import is_track, total
+from clickledger.functions.measures import is_track
 from clickledger.functions.times import utc_moment
+from clickledger.models.effects import CategoryEffects
 from clickledger.operators.events import with_event_time
-from clickledger.session import materialize, new_folder
 
-# Each input is a category. Its text form goes into the column on the right.
-LEVELS = {name: f"{name}_level" for name in ("publisher_id", "campaign_id", "job_id", "bid")}
+# From coarse to fine, so that a job's effect is what its campaign does not explain.
+CATEGORIES = ("publisher_id", "bid", "campaign_id", "job_id")
 SHOWN = ("create_time", "job_id", "campaign_id", "publisher_id", "event_time", "label")
 
-# The prior variance of one category's effect on the log odds.
+# The prior variance of one value's effect on the log odds.
 EFFECT_VARIANCE = 0.25
 
-# The hash table grows with the categories, up to a model of 32 MB.
-SLOTS_PER_LEVEL = 16
-MOST_SLOT_BITS = 22
-
-LEAST_PROBABILITY = 1e-6
-
 
 def applications(events: DataFrame) -> DataFrame:
     """The judged applications that have an event time; `label` is 1 for a qualified one."""
-    levels = {
-        level: F.coalesce(F.col(name).cast("string"), F.lit("null"))
-        for name, level in LEVELS.items()
-    }
     return (
         with_event_time(events.where(is_track("qualified") | is_track("unqualified")))
         .where(F.col("event_time").isNotNull())
-        .withColumns(levels | {"label": is_track("qualified").cast("int")})
+        .withColumn("label", is_track("qualified").cast("int"))
     )
 
 
 def qualification_chances(events: DataFrame, scored_from: str) -> DataFrame:
     """Learn from the applications before a date, and give each later one a `probability`."""
-    is_history = F.col("event_time") < utc_moment(scored_from)
-    labelled = applications(events)
-    to_score = labelled.where(~is_history)
-    history = materialize(
-        labelled.where(is_history)
-        .groupBy(*LEVELS.values(), "label")
-        .agg(F.count("*").alias("rows"))
-    )
-    rows, qualified, level_count = history.agg(
-        total("rows"),
-        total(F.col("rows") * F.col("label")),
-        sum(F.hll_sketch_estimate(F.hll_sketch_agg(level)) for level in LEVELS.values()),
-    ).first()
-    if qualified in (0, rows):
-        # With one outcome or none there is nothing to tell apart.
-        return to_score.select(*SHOWN, F.lit((qualified + 1) / (rows + 2)).alias("probability"))
-
-    hasher = FeatureHasher(
-        inputCols=list(LEVELS.values()),
-        outputCol="features",
-        numFeatures=2 ** min((level_count * SLOTS_PER_LEVEL).bit_length(), MOST_SLOT_BITS),
-    )
-    model = LogisticRegression(
-        weightCol="rows",
-        probabilityCol="chances",
-        regParam=1 / (EFFECT_VARIANCE * rows),
-        standardization=False,
-        maxIter=50,
-        tol=1e-4,
-    ).fit(hasher.transform(history))
-    # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-    stored = new_folder(events.sparkSession, "qualification_model")
-    model.save(stored)
-    model = LogisticRegressionModel.load(stored)
-    chance = vector_to_array(F.col("chances"))[1]
-    bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(chance, F.lit(1 - LEAST_PROBABILITY)))
-    return model.transform(hasher.transform(to_score)).select(*SHOWN, bounded.alias("probability"))
+    labelled, is_history = applications(events), F.col("event_time") < utc_moment(scored_from)
+    model = CategoryEffects.fit(labelled.where(is_history), CATEGORIES, EFFECT_VARIANCE)
+    return model.score(labelled.where(~is_history), "probability").select(*SHOWN, "probability")

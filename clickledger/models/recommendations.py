@@ -1,7 +1,8 @@
 """Publishers that a job might add, by item-to-item collaborative filtering.
 
 A candidate's score is the share of jobs that also use it, among the jobs of a publisher that this
-job uses, averaged over all publishers that this job uses.
+job uses, averaged over all publishers that this job uses. It depends only on the set of publishers
+that a job uses, so each distinct set is scored once, for the least job that has it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,14 +36,14 @@ def _affinities(usage: DataFrame) -> DataFrame:
     return shared_job_counts(usage).select(F.inline(both_ways))
 
 
-def _popular_candidates(usage: DataFrame, picks: int) -> DataFrame:
-    """For each job, enough of the most used publishers that `picks` of them are new to it."""
+def _popular_candidates(usage: DataFrame, scored: DataFrame, picks: int) -> DataFrame:
+    """For each scored job, enough of the most used publishers that `picks` are new to it."""
     popularity = usage.groupBy(F.col("publisher_id").alias("candidate")).agg(
         F.count("*").alias("popularity")
     )
     ranking = numbered(popularity, [F.desc("popularity"), "candidate"], "place")
     places = (
-        usage.groupBy("job_id")
+        scored.groupBy("job_id")
         .agg(F.count("*").alias("used"))
         .select("job_id", F.explode(F.sequence(F.lit(0), F.col("used") + picks - 1)).alias("place"))
     )
@@ -61,23 +62,19 @@ def recommend_publishers(events: DataFrame, history_before: str, picks: int) ->
         .distinct()
         .repartition("job_id")
     )
-    related = join_lookup(usage, materialize(_affinities(usage)), ["publisher_id"], "inner")
+    sets = usage.groupBy("job_id").agg(F.sort_array(F.collect_list("publisher_id")).alias("used"))
+    distinct_sets = materialize(sets.groupBy("used").agg(F.min("job_id").alias("job_id")))
+    scored = distinct_sets.select("job_id", F.explode("used").alias("publisher_id"))
+    related = join_lookup(scored, materialize(_affinities(usage)), ["publisher_id"], "inner")
     candidates = (
         related.drop("publisher_id")
-        .unionByName(_popular_candidates(usage, picks), allowMissingColumns=True)
+        .unionByName(_popular_candidates(usage, scored, picks), allowMissingColumns=True)
         .groupBy("job_id", F.col("candidate").alias("publisher_id"))
         .agg(total("affinity").alias("affinity"), F.max("popularity").alias("popularity"))
-        .join(usage, ["job_id", "publisher_id"], "left_anti")
+        .join(scored, ["job_id", "publisher_id"], "left_anti")
     )
     order = [F.desc("affinity"), F.desc("popularity"), "publisher_id"]
-    used = usage.groupBy("job_id").agg(F.count("*").alias("used"))
-    return (
-        top_per_key(candidates, ["job_id"], order, picks, "pick_no")
-        .join(used, "job_id")
-        .select(
-            "job_id",
-            "pick_no",
-            "publisher_id",
-            (F.col("affinity") / WHOLE_AFFINITY / F.col("used")).alias("score"),
-        )
-    )
+    best = top_per_key(candidates, ["job_id"], order, picks, "pick_no")
+    score = F.col("affinity") / WHOLE_AFFINITY / F.size("used")
+    picked = join_lookup(sets, best.join(distinct_sets, "job_id").drop("job_id"), ["used"], "inner")
+    return picked.select("job_id", "pick_no", "publisher_id", score.alias("score"))
