@@ -1,6 +1,6 @@
 """The state of the topic: lost messages, uneven partitions and delays."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions import payloads
 from clickledger.functions.measures import click_bid, is_track, money, total
 from clickledger.functions.times import MINUTE, plus_seconds, utc_date
-from clickledger.operators.keyed import first_per_key
+from clickledger.operators.keyed import broadcast_if_few, first_per_key
 from clickledger.session import materialize
 
 # Offsets are compared within blocks of 2^20, so that no task sorts a whole topic partition.
@@ -41,10 +41,23 @@ def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> Dat
         point.alias("low"),
         point.alias("high"),
     )
-    blocks = points.groupBy("msg_partition", "block").agg(
-        F.min("low").alias("low"), F.max("high").alias("high")
+    offset = F.col("low.msg_offset")
+
+    def end(extreme: Callable, at_extreme: Callable) -> Column:
+        time = at_extreme("low.msg_time", offset)
+        return F.struct(extreme(offset).alias("msg_offset"), time.alias("msg_time"))
+
+    blocks = materialize(
+        points.groupBy("msg_partition", "block").agg(
+            end(F.min, F.min_by).alias("low"),
+            end(F.max, F.max_by).alias("high"),
+            (F.count("*") <= F.max(offset) - F.min(offset)).alias("has_gap"),
+        )
     )
-    return _gaps(points, "msg_partition", "block").unionByName(_gaps(blocks, "msg_partition"))
+    # An offset occurs once, so only the messages of blocks that are short of some need sorting.
+    short = blocks.where("has_gap").select("msg_partition", "block")
+    suspects = points.join(broadcast_if_few(short, short.count()), short.columns, "left_semi")
+    return _gaps(suspects, "msg_partition", "block").unionByName(_gaps(blocks, "msg_partition"))
 
 
 def partition_loads(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each report aggregates first, so the length of its windows depends on the time c
 the number of events.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import all_present
@@ -149,7 +149,11 @@ def bid_periods(events: DataFrame) -> DataFrame:
 def click_spikes(events: DataFrame, minimum_clicks: int, factor: float) -> DataFrame:
     """The hours with over `factor` times a campaign's mean hourly clicks of the week before."""
     hours = Window.partitionBy("campaign_id").orderBy("hour_number")
-    week_before = hours.rangeBetween(-HOURS_IN_WEEK, -1)
+
+    def clicks_until(hours_ago: int) -> Column:
+        so_far = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
+        return F.zeroifnull(F.sum("clicks").over(so_far))
+
     start = F.timestamp_seconds(F.col("hour_number") * HOUR)
     weekly_pace = F.col("clicks") * HOURS_IN_WEEK
     return (
@@ -158,7 +162,7 @@ def click_spikes(events: DataFrame, minimum_clicks: int, factor: float) -> DataF
         .agg(F.count("*").alias("clicks"), money("bid").alias("spend"))
         .withColumns(
             {
-                "prior_clicks": F.zeroifnull(F.sum("clicks").over(week_before)),
+                "prior_clicks": clicks_until(1) - clicks_until(HOURS_IN_WEEK + 1),
                 "age": F.col("hour_number") - F.min("hour_number").over(hours),
             }
         )
