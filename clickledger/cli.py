@@ -75,6 +75,9 @@ def _add_consumer_commands(parent: argparse.ArgumentParser) -> None:
         )
         if "read_jobs" in inspect.signature(consumer).parameters:
             command.add_argument("--jobs", help="Parquet job table; default: the database's")
+        if "table" in inspect.signature(consumer).parameters:
+            default = f"default: {consumer.default_table}"
+            command.add_argument("--table", help=f"fact table in the database; {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -120,7 +123,7 @@ def _build_consumer(spark: SparkSession, arguments: argparse.Namespace) -> Consu
         else:
             raise SystemExit("this consumer needs --jobs or a database with a job table")
     if "database" in wanted:
-        extras["database"] = database
+        extras |= {"database": database, "table": arguments.table}
     return consumer(spark, output=arguments.output, checkpoint=arguments.checkpoint, **extras)
 
 
@@ -169,6 +172,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.action(spark, arguments)
     except GateError as error:
+        error.report.show(SHOWN_ROWS, truncate=False)
         log.error("%s", error)
         return 1
     return 0

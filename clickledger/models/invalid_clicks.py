@@ -1,7 +1,8 @@
 """Evidence that a day's clicks on a job and publisher were not made by job seekers.
 
-There are no labels to learn from, and a disputed invoice has to be explained. So the score is
-built from three signals that a publisher can check, each of them shown beside it.
+A disputed invoice has to be explained, so the score is built from three signals that a publisher
+can check, each of them shown beside it. Where verdicts exist, a backtest learns how much each
+signal and each publisher's record should weigh, and measures that on later verdicts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from clickledger.functions.columns import all_present
 from clickledger.functions.measures import click_bid, count_track, is_track, money, total
 from clickledger.functions.times import DAY, MINUTE, period_number, utc_date
+from clickledger.models.effects import CategoryEffects
+from clickledger.operators.billing import standing_verdicts
 from clickledger.operators.events import with_event_time
+from clickledger.operators.keyed import join_lookup
+from clickledger.operators.ordering import running_sum, sliced
+from clickledger.schema import CLICK_CELL
 from clickledger.session import materialize
 
-CELL = ("dates", "job_id", "publisher_id")
-
 # Honest traffic peaks at a few times its daily mean. A minute is a flood only if it is above that
 # peak by this many Poisson standard deviations, which on a quiet placement means six clicks.
 PEAK_TO_MEAN = 5
@@ -25,6 +29,9 @@ FLOOD_DEVIATIONS = 5
 POOR_CONVERSION = 0.5
 SHORTFALL_WEIGHT = 0.4
 
+# The prior variance of an effect on the log odds of an invalid verdict.
+EFFECT_VARIANCE = 1.0
+
 
 def _daily_evidence(events: DataFrame) -> DataFrame:
     """Counts for each day, job and publisher. The only window has a row for each minute."""
@@ -34,20 +41,20 @@ def _daily_evidence(events: DataFrame) -> DataFrame:
         with_event_time(events.where(is_track("click") | is_track("conversion")))
         .where(all_present("job_id", "publisher_id", "event_time"))
         .withColumn("dates", utc_date("event_time"))
-        .groupBy(*CELL, period_number("event_time", MINUTE).alias("minute"), "create_time")
+        .groupBy(*CLICK_CELL, period_number("event_time", MINUTE).alias("minute"), "create_time")
         .agg(
             count_track("click").alias("clicks"),
             count_track("conversion").alias("conversions"),
             F.sum(click_bid()).alias("bids"),
         )
-        .groupBy(*CELL, "minute")
+        .groupBy(*CLICK_CELL, "minute")
         .agg(*sums, total(repeats).alias("repeats"), F.sum("bids").alias("bids"))
         .withColumn("fresh", F.col("clicks") - F.col("repeats"))
     )
-    peak = F.sum("fresh").over(Window.partitionBy(*CELL)) * PEAK_TO_MEAN * MINUTE / DAY
+    peak = F.sum("fresh").over(Window.partitionBy(*CLICK_CELL)) * PEAK_TO_MEAN * MINUTE / DAY
     return (
         minutes.withColumn("flood", F.col("fresh") > peak + FLOOD_DEVIATIONS * F.sqrt(peak + 1))
-        .groupBy(*CELL)
+        .groupBy(*CLICK_CELL)
         .agg(
             *sums,
             money("bids").alias("spend"),
@@ -73,3 +80,43 @@ def score_clicks(events: DataFrame) -> DataFrame:
     return cells.withColumn("conversion_shortfall", missing / (least_expected + 1)).withColumns(
         {"invalid_score": 1 - looks_honest, "disputed_spend": F.col("spend") * suspect_share}
     )
+
+
+def _with_dispute_rates(scored: DataFrame) -> DataFrame:
+    """Add what disputing every row with at least this row's `score` would achieve."""
+    levels = scored.groupBy((-F.col("score")).alias("level")).agg(
+        F.count("*").alias("rows"), F.sum("label").alias("hits")
+    )
+    slices = materialize(sliced(levels, ["level"]))
+    flagged, caught = (
+        running_sum(slices, [], ["level"], F.col(value), name).select("level", name)
+        for value, name in (("rows", "flagged"), ("hits", "caught"))
+    )
+    rates = flagged.join(caught, "level").select(
+        (-F.col("level")).alias("score"),
+        (F.col("caught") / F.col("flagged")).alias("hit_rate"),
+        F.try_divide("caught", slices.agg(F.sum("hits")).scalar()).alias("caught_share"),
+    )
+    return join_lookup(scored, rates, ["score"], "inner")
+
+
+def backtest_scores(events: DataFrame, verdicts: DataFrame, tested_from: str) -> DataFrame:
+    """Learn from the verdicts on days before a date, and score the judged cells from it on."""
+    verdict = F.col("verdict")
+    labels = standing_verdicts(verdicts).where(verdict.isin("valid", "invalid"))
+    signals = {
+        "has_flood": F.col("flood_clicks") > 0,
+        "has_repeats": F.col("repeated_clicks") > 0,
+        "unconverted_size": F.when(F.col("conversions") == 0, F.floor(F.log2("clicks"))),
+    }
+    judged = materialize(
+        _daily_evidence(events)
+        .join(labels, list(CLICK_CELL))
+        .withColumns(signals | {"label": (verdict == "invalid").cast("int")})
+    )
+    is_history = F.col("dates") < F.lit(tested_from).cast("date")
+    categories = ["publisher_id", *signals]
+    model = CategoryEffects.fit(judged.where(is_history), categories, EFFECT_VARIANCE)
+    shown = ["job_id", "publisher_id", "dates", "clicks", "spend", "label", "score"]
+    scored = model.score(judged.where(~is_history), "score").select(*shown)
+    return _with_dispute_rates(materialize(scored))

@@ -7,6 +7,7 @@ from clickledger.functions.measures import conversion_rate_pct, total
 from clickledger.functions.times import HOUR, format_wall_clock
 from clickledger.operators.ordering import ranked_top
 from clickledger.schema import Fields
+from clickledger.session import materialize
 
 TOP_PUBLISHERS = 10
 
@@ -15,6 +16,7 @@ ITEM_TOTALS: Fields = {"panel": "string", "item_id": "bigint"} | PANEL_FIGURES
 PANEL: Fields = (
     {"panel": "string", "item": "string"} | PANEL_FIGURES | {"conversion_rate_pct": "double"}
 )
+TABLE_PANEL: Fields = {"panel": "string", "item": "string", "fact_rows": "bigint"} | PANEL
 
 
 def key_figures(facts: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def hourly_clicks(facts: DataFrame) -> DataFrame:
     return facts.groupBy("dates", "hours").agg(total("clicks").alias("clicks"))
 
 
-def add_to_items(totals: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add fact rows to the totals of the panels' items: the whole, campaigns, publishers, hours."""
+def _items(facts: DataFrame, figures: list[str]) -> DataFrame:
+    """A fact row's figures for its item in each panel: the whole, campaign, publisher and hour."""
     item_ids = {
         "kpis": F.lit(None),
         "campaigns": F.col("campaign_id"),
@@ -55,22 +57,36 @@ def add_to_items(totals: DataFrame, facts: DataFrame) -> DataFrame:
     }
     renamed = facts.withColumnsRenamed({"conversion": "conversions", "spend_hour": "spend"})
     items = [item_id.cast("bigint").alias(panel) for panel, item_id in item_ids.items()]
-    return (
-        totals.unionByName(renamed.unpivot(list(PANEL_FIGURES), items, "panel", "item_id"))
-        .groupBy("panel", "item_id")
-        .agg(*[F.sum(name).alias(name) for name in PANEL_FIGURES])
-    )
+    return renamed.unpivot(figures, items, "panel", "item_id")
+
+
+def _summed(items: DataFrame, figures: list[str]) -> DataFrame:
+    return items.groupBy("panel", "item_id").agg(*[F.sum(name).alias(name) for name in figures])
+
+
+def add_to_items(totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add fact rows to the totals of the panels' items."""
+    figures = list(PANEL_FIGURES)
+    return _summed(totals.unionByName(_items(facts, figures)), figures)
+
+
+def table_panels(facts: DataFrame) -> DataFrame:
+    """All four panels of a fact table from one pass over it, with each item's `fact_rows`."""
+    figures = ["fact_rows", *PANEL_FIGURES]
+    items = _items(facts.withColumn("fact_rows", F.lit(1)), figures)
+    return panels(materialize(_summed(items, figures)))
 
 
 def panels(totals: DataFrame, publishers: int = TOP_PUBLISHERS) -> DataFrame:
     """All four panels in one table, with a row for each panel and shown item."""
     panel, item_id = F.col("panel"), F.col("item_id")
+    figures = totals.drop("panel", "item_id").columns
     top = (
         totals.where(panel == "top_publishers")
         .orderBy(F.desc_nulls_last("spend"), F.asc_nulls_last("item_id"))
         .limit(publishers)
     )
-    kpis = totals.where(panel == "kpis").agg(*[total(name).alias(name) for name in PANEL_FIGURES])
+    kpis = totals.where(panel == "kpis").agg(*[total(name).alias(name) for name in figures])
     hour = F.substring_index(format_wall_clock(F.timestamp_seconds(item_id * HOUR)), ":", 1)
     return (
         totals.where(panel.isin("campaigns", "hours"))
@@ -78,5 +94,5 @@ def panels(totals: DataFrame, publishers: int = TOP_PUBLISHERS) -> DataFrame:
         .unionByName(kpis.withColumn("panel", F.lit("kpis")), allowMissingColumns=True)
         .withColumn("item", F.when(panel == "hours", hour).otherwise(item_id.cast("string")))
         .withColumn("conversion_rate_pct", conversion_rate_pct("conversions", "clicks"))
-        .select(*PANEL)
+        .select("panel", "item", *figures, "conversion_rate_pct")
     )

@@ -49,6 +49,18 @@ def run_totals(log: DataFrame) -> DataFrame:
     )
 
 
+def table_totals(facts: DataFrame) -> DataFrame:
+    """The last row of `run_totals`, for a table in which every row is current."""
+    return facts.agg(
+        F.lit(None).cast("bigint").alias("run_id"),
+        F.count("*").alias("logged_rows"),
+        F.count("*").alias("current_rows"),
+        *[total(column).alias(f"total_{name}") for name, column in FIGURES.items()],
+        F.max("updated_at").alias("last_updated_at"),
+        (F.count("*") > 0).alias("passed"),
+    ).withColumn("total_spend", F.round("total_spend"))
+
+
 def overcount_by_date(log: DataFrame) -> DataFrame:
     """For each date, plain sums over the log beside the sums over its current rows."""
     sums = []

@@ -1,23 +1,21 @@
 """Checks that fail a run, so that a scheduler stops before bad data spreads."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from clickledger.session import materialize
 
-class GateError(RuntimeError):
-    """The data is not fit for the next step."""
 
+class GateError(RuntimeError):
+    """The data is not fit for the next step. `report` shows what was found."""
 
-def require_jobs(jobs: DataFrame, minimum_jobs: int = 1) -> None:
-    """Fail unless the job table has at least that many rows."""
-    found = jobs.count()
-    if found < minimum_jobs:
-        raise GateError(f"the job table has {found} rows, fewer than {minimum_jobs}")
+    def __init__(self, reason: str, report: DataFrame):
+        super().__init__(reason)
+        self.report = report
 
 
-def require_facts(log: DataFrame, run_id: int | None = None) -> None:
-    """Fail if the fact log is empty, or if the named run wrote nothing whatever others did."""
-    if log.isEmpty():
-        raise GateError("the fact log is empty")
-    if run_id is not None and log.where(F.col("run_id") == run_id).isEmpty():
-        raise GateError(f"run {run_id} wrote no fact rows")
+def require(report: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Return a report if one of its rows meets the condition, and otherwise fail with it."""
+    report = materialize(report)
+    if report.where(condition).isEmpty():
+        raise GateError(reason, report)
+    return report

@@ -56,3 +56,9 @@ def replace_matching(stored: DataFrame, changes: DataFrame, key: Iterable[str])
     """The stored rows with the changes put in place of those with the same key, nulls included."""
     kept = join_lookup(stored, changes.select(*key), key, "left_anti", nulls_match=True)
     return kept.unionByName(changes.select(*stored.columns))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and differs for others."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())

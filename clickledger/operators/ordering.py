@@ -55,11 +55,14 @@ def running_sum(
     )
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """The rows `sliced`, and numbered from 0 along the order within each slice."""
+    return sliced(rows, order).sortWithinPartitions(*order).withColumn(name, position_in_task())
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 along the order."""
-    slices = materialize(
-        sliced(rows, order).sortWithinPartitions(*order).withColumn(name, position_in_task())
-    )
+    slices = materialize(sorted_slices(rows, order, name))
     # There is one opening for each shuffle partition, whatever the number of rows.
     openings = F.broadcast(_opening_sums(slices, [], F.lit(1)))
     return (

@@ -7,10 +7,10 @@ a run is the one with the greatest `batch_id`, then `id`; current rows of differ
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.measures import click_bid, count_track, is_track, money
+from clickledger.functions.measures import click_bid, count_track, is_track, money, rounded_ratio
 from clickledger.functions.times import HOUR, period_start, plus_seconds
 from clickledger.operators.events import LATENESS_LIMIT
-from clickledger.operators.hourly import hourly_tallies, with_bid_measures, with_hour
+from clickledger.operators.hourly import STREAM_SOURCE, hourly_tallies, with_bid_measures, with_hour
 from clickledger.operators.keyed import first_per_key, join_lookup
 from clickledger.schema import BID_TALLIES, COUNTS, FACT, FACT_STAGE, HOUR_KEY, MEASURES, TALLIES
 
@@ -40,14 +40,50 @@ def newest_staged_rows(stage: DataFrame) -> DataFrame:
     return first_per_key(stage, HOUR_KEY, [F.desc("id")])
 
 
-def messages_per_batch(log: DataFrame) -> DataFrame:
-    """How many `messages` each batch counted, from the rise of its keys' running totals."""
+def fullest_streamed_rows(facts: DataFrame) -> DataFrame:
+    """From a table without batch numbers, each key's fullest streamed row and all other rows."""
+    is_streamed = F.col("sources").eqNullSafe(STREAM_SOURCE)
+    order = [sum(map(F.col, COUNTS)).desc(), F.desc("updated_at")]
+    return facts.where(~is_streamed).union(first_per_key(facts.where(is_streamed), HOUR_KEY, order))
+
+
+def batch_gains(log: DataFrame) -> DataFrame:
+    """How many `messages` and `new_keys` each batch brought, from the rise of running totals."""
     earlier = F.lag("messages", default=0).over(Window.partitionBy(*RUN_KEY).orderBy("batch_id"))
     return (
-        log.withColumn("added", F.col("messages") - earlier)
+        log.withColumn("earlier", earlier)
         .groupBy("run_id", "batch_id")
-        .agg(F.sum("added").alias("messages"))
+        .agg(
+            F.sum(F.col("messages") - F.col("earlier")).alias("messages"),
+            F.count_if(F.col("earlier") == 0).alias("new_keys"),
+        )
+    )
+
+
+def gains_since(log: DataFrame, first_batch_id: int) -> DataFrame:
+    """For each key that the batches from the given one on wrote, what they added to its totals."""
+    batch = F.col("batch_id")
+
+    def gain(name: str) -> Column:
+        before = F.max_by(name, F.when(batch < first_batch_id, batch))
+        return (F.max_by(name, batch) - F.zeroifnull(before)).alias(name)
+
+    gains = log.groupBy(*RUN_KEY).agg(
+        *map(gain, [*COUNTS, "spend_hour"]), F.max(batch).alias("last_batch_id")
+    )
+    return gains.where(F.col("last_batch_id") >= first_batch_id)
+
+
+def summed_runs(current: DataFrame) -> DataFrame:
+    """One fact row for each key, with the sums of its runs' current rows and the last's label."""
+    run_with_company = F.when(F.col("company_id").isNotNull(), F.col("run_id"))
+    summed = current.groupBy(*HOUR_KEY).agg(
+        *[F.sum(name).alias(name) for name in [*COUNTS, "spend_hour"]],
+        rounded_ratio(F.sum("bid_sum"), F.sum("bid_count")).alias("bid_set"),
+        F.max_by("company_id", run_with_company).alias("company_id"),
+        *[F.max_by(name, "run_id").alias(name) for name in ("sources", "updated_at")],
     )
+    return summed.select(*FACT)
 
 
 def merge_runs(current: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Data-quality reports on the master tables, the fact log and the stored events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickledger.operators import delivery, dimensions, fact_audits, gates
 from clickledger.plans.inputs import (
@@ -8,6 +9,7 @@ from clickledger.plans.inputs import (
     decoded_messages,
     exported_facts,
     fact_log,
+    fact_table,
     job_table,
     publisher_table,
     stored_events,
@@ -28,19 +30,23 @@ def job_dimension_check(spark: SparkSession, data_dir: str, minimum_jobs: int =
 
 def job_dimension_gate(spark: SparkSession, data_dir: str, minimum_jobs: int = 1) -> DataFrame:
     """Like `job_dimension_check`, but fails if the job table is unreadable or too small."""
-    gates.require_jobs(job_table(spark, data_dir), minimum_jobs)
-    return job_dimension_check(spark, data_dir, minimum_jobs)
+    report = job_dimension_check(spark, data_dir, minimum_jobs)
+    return gates.require(report, F.col("passed"), f"there are fewer than {minimum_jobs} jobs")
 
 
-def verify_fact_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and true totals of the fact log, for each consumer run and overall."""
-    return fact_audits.run_totals(fact_log(spark, data_dir))
+def verify_fact_runs(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Row counts and true totals of a fact table, overall and for each consumer run of a log."""
+    rows, has_versions = fact_table(spark, data_dir, table)
+    return fact_audits.run_totals(rows) if has_versions else fact_audits.table_totals(rows)
 
 
-def fact_gate(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Like `verify_fact_runs`, but fails if the log is empty or the named run wrote nothing."""
-    gates.require_facts(fact_log(spark, data_dir), run_id)
-    return verify_fact_runs(spark, data_dir)
+def fact_gate(
+    spark: SparkSession, data_dir: str, run_id: int | None = None, table: str | None = None
+) -> DataFrame:
+    """Like `verify_fact_runs`, but fails if the table is empty or the named run wrote nothing."""
+    passed = F.col("passed") & F.col("run_id").eqNullSafe(run_id)
+    reason = "the fact table is empty" if run_id is None else f"run {run_id} wrote no fact rows"
+    return gates.require(verify_fact_runs(spark, data_dir, table), passed, reason)
 
 
 def spend_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Dashboard panels over the fact log, counting only the current version of each key."""
+"""Dashboard panels over any fact table, counting only the current version of each key.
+
+`table` names a fact table of the data folder: a consumer's log, or one with the 15 fact columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,23 +9,31 @@ from clickledger.operators import dashboard
 from clickledger.plans.inputs import current_facts
 
 
-def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Total clicks, spend and conversions, and the conversion rate."""
-    return dashboard.key_figures(current_facts(spark, data_dir))
+    return dashboard.key_figures(current_facts(spark, data_dir, table))
 
 
-def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Clicks and conversions of each campaign."""
-    return dashboard.campaign_totals(current_facts(spark, data_dir))
+    return dashboard.campaign_totals(current_facts(spark, data_dir, table))
 
 
 def top_publishers_by_spend(
-    spark: SparkSession, data_dir: str, count: int = dashboard.TOP_PUBLISHERS
+    spark: SparkSession,
+    data_dir: str,
+    count: int = dashboard.TOP_PUBLISHERS,
+    table: str | None = None,
 ) -> DataFrame:
     """The publishers that were paid the most, ranked."""
-    return dashboard.top_publishers(current_facts(spark, data_dir), count)
+    return dashboard.top_publishers(current_facts(spark, data_dir, table), count)
 
 
-def clicks_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicks_over_time(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Clicks in each hour of each date."""
-    return dashboard.hourly_clicks(current_facts(spark, data_dir))
+    return dashboard.hourly_clicks(current_facts(spark, data_dir, table))
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """All four panels in one result, from one pass over the table."""
+    return dashboard.table_panels(current_facts(spark, data_dir, table))

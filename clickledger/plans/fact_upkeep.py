@@ -1,15 +1,18 @@
 """Jobs that build, import, compact and correct hourly fact tables."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators import versions
+from clickledger.operators import dashboard, versions
 from clickledger.operators.dimensions import with_missing_companies
 from clickledger.operators.events import with_event_time
 from clickledger.operators.hourly import BACKFILL_SOURCE, fact_rows, hourly_tallies
-from clickledger.operators.keyed import join_lookup
+from clickledger.operators.keyed import fingerprint, join_lookup
 from clickledger.plans.inputs import (
-    current_facts,
+    consumer_log,
     exported_facts,
     fact_log,
     job_table,
@@ -19,8 +22,9 @@ from clickledger.plans.inputs import (
 from clickledger.schema import FACT, FACT_LOG, HOUR_KEY
 from clickledger.session import materialize, new_folder
 from clickledger.sinks.dated_table import DatedTable, dates_in
-from clickledger.sinks.snapshots import replace_table
+from clickledger.sinks.snapshots import Snapshots, replace_table
 from clickledger.sources import legacy_csv
+from clickledger.sources.files import Location
 from clickledger.sources.tables import read_table, table_path
 
 
@@ -59,14 +63,15 @@ def legacy_fact_import(
 def fact_latest_version(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the fact log into `current_facts`: the newest version of each key in each run."""
     output = output or new_folder(spark, "compaction")
-    return replace_table(current_facts(spark, data_dir), output, "current_facts", "dates")
+    current = versions.current_rows(fact_log(spark, data_dir))
+    return replace_table(current, output, "current_facts", "dates")
 
 
 def fact_cross_run_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Add up runs that began at zero after a lost checkpoint into `merged_facts`, a row per key."""
-    merged = versions.merge_runs(current_facts(spark, data_dir))
+    merged = versions.merge_runs(versions.current_rows(fact_log(spark, data_dir)))
     return replace_table(merged, output or new_folder(spark, "run_merge"), "merged_facts", "dates")
 
 
@@ -93,20 +98,71 @@ def fact_stage_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     return join_lookup(table.read(), actions, HOUR_KEY, nulls_match=True).fillna({"action": "kept"})
 
 
+def _fill_copy(table: DatedTable, source: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Bring a copy of a log up to date and fill it. Returns the `id` and `dates` of filled rows."""
+    table.recover()
+    if table.location.exists():
+        added = materialize(source.join(table.read(), "id", "left_anti"))
+        table.merge(dates_in(added), lambda stored: stored.unionByName(added))
+    table.create_if_missing(source)
+    completed = with_missing_companies(table.read(), jobs)
+    filled = materialize(completed.where("backfilled").select("id", "dates"))
+    table.merge(dates_in(filled), lambda stored: with_missing_companies(stored, jobs))
+    return filled
+
+
 def fact_company_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fill in the company on rows that were written before their job reached the job table.
 
-    The table `fact_log` of the output folder is updated in place, only on the dates that have such
-    rows. A new one starts out as a copy of the data folder's log.
+    The table `fact_log` of the output folder is updated, only on the dates that have such rows.
+    Unless a consumer wrote it, it first takes the rows that it lacks from the data folder's log.
     """
-    path = table_path(output or new_folder(spark, "company_backfill"), "fact_log")
-    table = DatedTable(spark, path, FACT_LOG)
-    table.create_if_missing(fact_log(spark, data_dir))
-    jobs = job_table(spark, data_dir)
-    completed = with_missing_companies(table.read(), jobs)
-    filled = materialize(completed.where("backfilled").select("id", "dates", "backfilled"))
-    table.merge(dates_in(filled), lambda stored: with_missing_companies(stored, jobs))
+    output, jobs = output or new_folder(spark, "company_backfill"), job_table(spark, data_dir)
+    if table := consumer_log(spark, output):
+        filled = table.fill_companies(jobs)
+    else:
+        table = DatedTable(spark, table_path(output, "fact_log"), FACT_LOG)
+        filled = _fill_copy(table, fact_log(spark, data_dir), jobs)
     rows = table.read().select("id", "job_id", "dates", "company_id")
-    return rows.join(filled.drop("dates"), "id", "left").fillna({"backfilled": False})
+    marks = filled.select("id", F.lit(True).alias("backfilled"))
+    return rows.join(marks, "id", "left").fillna({"backfilled": False})
+
+
+def compact_fact_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the outdated versions from the log in a stopped consumer's output folder."""
+    log = consumer_log(spark, data_dir)
+    if log is None:
+        raise FileNotFoundError(f"no consumer has written a fact log in {data_dir}")
+    log.compact()
+    return log.read().select(*FACT_LOG)
+
+
+def fact_table_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Compact, restate and backfill one table `hourly_fact`, and show its panels after each stage.
+
+    Each stage refreshes the table `panels`. It is applied once for each content of its own rows and
+    those of the stages before it, so repeating it changes no figure.
+    """
+    output = output or new_folder(spark, "fact_table")
+    table = DatedTable(spark, table_path(output, "hourly_fact"), FACT)
+    panels = Snapshots(spark, table_path(output, "panels"), dashboard.TABLE_PANEL)
+    stages = {
+        "compacted": versions.summed_runs(versions.current_rows(fact_log(spark, data_dir))),
+        "restated": versions.newest_staged_rows(staged_facts(spark, data_dir)),
+        "backfilled": hourly_fact(spark, data_dir),
+    }
+    change, shown = uuid.NAMESPACE_OID, []
+    for stage, changes in stages.items():
+        rows = materialize(changes.select(*FACT))
+        change = uuid.uuid5(change, fingerprint(rows.drop("updated_at")))
+        table.upsert(rows, HOUR_KEY, change.hex)
+        noted = Location(spark, output) / "stages" / change.hex
+        noted.write_text_once(str((panels.newest() or 0) + 1))
+        number = int(noted.read_text())
+        panels.publish(dashboard.table_panels(table.read()), number)
+        shown.append(panels.read(before=number + 1).select(F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.union, shown)

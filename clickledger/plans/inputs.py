@@ -4,23 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.events import decode
 from clickledger.operators.versions import current_rows
-from clickledger.schema import TABLES
+from clickledger.schema import FACT_LOG, TABLES, empty_frame
+from clickledger.sinks.fact_log import FactLog
+from clickledger.sinks.snapshots import PREFIX, Snapshots
 from clickledger.sources.database import SETTING_PREFIX, Database
+from clickledger.sources.files import Location
 from clickledger.sources.legacy_csv import legacy_facts
-from clickledger.sources.tables import read_table, table_path
+from clickledger.sources.tables import read_parquet, read_table, table_path
 from clickledger.sources.topics import FolderTopic
 
+FACTS_SETTING = "spark.clickledger.facts"
+
+# The fact tables that jobs write. Unless told which, reports read the first that a folder has.
+FACT_TABLES = (
+    "fact_log",
+    "validated_facts",
+    "hourly_fact",
+    "keyed_facts",
+    "merged_facts",
+    "current_facts",
+)
+
+
+def _database_table(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(f"{SETTING_PREFIX}table.{name}", None)
+
+
+def _is_consumer_log(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, table_path(data_dir, name)).count("run_id=*") > 0
+
+
+def consumer_log(spark: SparkSession, folder: str) -> FactLog | None:
+    """The folder's table `fact_log`, if a consumer wrote it."""
+    is_log = _is_consumer_log(spark, folder, "fact_log")
+    return FactLog(spark, table_path(folder, "fact_log")) if is_log else None
+
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A master or fact table of the data folder, unless a setting places it in the database."""
-    setting = f"{SETTING_PREFIX}table.{name}"
-    table = spark.conf.get(setting, None)
-    if table is None:
-        return read_table(spark, data_dir, name)
-    database = Database.from_settings(spark)
-    if database is None:
-        raise ValueError(f"{setting} is set, but {SETTING_PREFIX}url is not")
-    return database.read(table, TABLES[name])
+    """A table of the data folder in any of the library's layouts, or of the database by a setting.
+
+    A name that is not declared stands for a fact table. Columns that the table lacks are null.
+    """
+    fields, location = TABLES.get(name, FACT_LOG), Location(spark, table_path(data_dir, name))
+    if table := _database_table(spark, name):
+        database = Database.from_settings(spark)
+        if database is None:
+            raise ValueError(f"{name} is placed in a database, but {SETTING_PREFIX}url is not set")
+        rows = database.read(table, fields)
+        return empty_frame(spark, fields).unionByName(rows, allowMissingColumns=True)
+    if _is_consumer_log(spark, data_dir, name):
+        return FactLog(spark, location.path).read().select(*fields)
+    if location.count(f"{PREFIX}*"):
+        return Snapshots(spark, location.path, fields).read()
+    return read_parquet(spark, location.path, fields)
+
+
+def fact_table(spark: SparkSession, data_dir: str, name: str | None) -> tuple[DataFrame, bool]:
+    """The rows of the named or the default fact table, and whether they are a log of versions."""
+
+    def is_there(table: str) -> bool:
+        return bool(_database_table(spark, table)) or (
+            Location(spark, table_path(data_dir, table)).exists()
+        )
+
+    name = name or spark.conf.get(FACTS_SETTING, None)
+    name = name or next(filter(is_there, FACT_TABLES), "fact_log")
+    has_versions = name == "fact_log" or _is_consumer_log(spark, data_dir, name)
+    return input_table(spark, data_dir, name), has_versions
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +93,10 @@ def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "fact_stage")
 
 
-def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows(fact_log(spark, data_dir))
+def current_facts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The rows of a fact table whose plain sums are right."""
+    rows, has_versions = fact_table(spark, data_dir, table)
+    return current_rows(rows) if has_versions else rows
 
 
 def exported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +111,5 @@ def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return retained_topic(spark, data_dir).read()
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    topic = retained_topic(spark, data_dir)
-    return topic.spread(topic.read())
-
-
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(messages_to_parse(spark, data_dir))
+    return decode(raw_messages(spark, data_dir))

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.payloads import INTEGER_FIELDS
 from clickledger.operators import delivery, schema_drift, sketches, topic_health, versions
 from clickledger.operators.events import encode, keep_payload_if, validate
-from clickledger.plans.inputs import (
-    decoded_messages,
-    messages_to_parse,
-    raw_messages,
-    stored_events,
-)
-from clickledger.schema import ARRIVAL_ORDER, EVENT, MESSAGE_ID, REJECT, TYPED_EVENT
+from clickledger.plans.inputs import decoded_messages, raw_messages, stored_events
+from clickledger.schema import ARRIVAL_ORDER, EVENT, MESSAGE, MESSAGE_ID, REJECT, TYPED_EVENT
 from clickledger.session import cached, materialize, new_folder
 from clickledger.sinks.batch_log import BatchLog, new_run_id
 from clickledger.sinks.snapshots import replace_table
@@ -30,7 +25,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     """Split messages into the tables `good_events` and `quarantine`, and list the rejects."""
     output = output or new_folder(spark, "quarantine")
     is_good = F.col("reason").isNull()
-    with cached(validate(messages_to_parse(spark, data_dir)).drop("ts")) as judged:
+    with cached(validate(raw_messages(spark, data_dir)).drop("ts")) as judged:
         good = judged.where(is_good).select(*ARRIVAL_ORDER, *TYPED_EVENT)
         replace_table(good, output, "good_events")
         rejects = replace_table(judged.where(~is_good).select(*REJECT), output, "quarantine")
@@ -43,12 +38,15 @@ def repair_mistyped_messages(
 ) -> DataFrame:
     """Recover mistyped ids, bids and times, and store the events as well-formed messages.
 
-    The table `repaired_messages` has the topic's five columns, so consumers can replay it.
+    The table `repaired_messages` is a topic folder that consumers can replay. It holds each message
+    once, however often the job runs.
     """
-    repaired = materialize(schema_drift.repaired_events(messages_to_parse(spark, data_dir)))
+    repaired = materialize(schema_drift.repaired_events(raw_messages(spark, data_dir)))
     payload = [F.col(name).cast("binary") for name in ("msg_key", "msg_value")]
     messages = encode(repaired).select("msg_offset", "msg_partition", "msg_time", *payload)
-    replace_table(messages, output or new_folder(spark, "repairs"), "repaired_messages")
+    path = table_path(output or new_folder(spark, "repairs"), "repaired_messages")
+    stored = BatchLog(spark, path, MESSAGE)
+    stored.append(messages.join(stored.read(), list(MESSAGE_ID), "left_anti"), new_run_id(), 0)
     return repaired.select(*MESSAGE_ID, *INTEGER_FIELDS, "event_time", "repaired_fields")
 
 
@@ -98,7 +96,7 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers really send, against the declared schema."""
-    return schema_drift.field_kinds(messages_to_parse(spark, data_dir))
+    return schema_drift.field_kinds(raw_messages(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.models import conversion
-from clickledger.models.forecast import forecast_week
-from clickledger.models.invalid_clicks import score_clicks
+from clickledger.models.forecast import HALF_LIFE_DAYS, forecast_week
+from clickledger.models.invalid_clicks import backtest_scores, score_clicks
 from clickledger.models.qualification import qualification_chances
 from clickledger.models.recommendations import recommend_publishers
 from clickledger.models.segments import segment_jobs
-from clickledger.plans.inputs import stored_events
+from clickledger.plans.inputs import input_table, stored_events
 
 # Unless told otherwise, models learn from the events before this date and predict from it on.
 CUTOFF = "2025-06-23"
@@ -34,9 +34,11 @@ def qualified_application_model(
     return qualification_chances(stored_events(spark, data_dir), cutoff)
 
 
-def campaign_click_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def campaign_click_forecast(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Each campaign's forecast clicks for the week from the cutoff, beside what happened."""
-    return forecast_week(stored_events(spark, data_dir), cutoff)
+    return forecast_week(stored_events(spark, data_dir), cutoff, half_life_days)
 
 
 def publisher_recommendations(
@@ -56,3 +58,9 @@ def job_traffic_segments(
 def invalid_click_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How suspect each day's clicks on a job and publisher are, and the spend to dispute."""
     return score_clicks(stored_events(spark, data_dir))
+
+
+def invalid_click_backtest(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """For each score as the threshold: how many disputes later verdicts uphold, and catch."""
+    verdicts = input_table(spark, data_dir, "click_verdicts")
+    return backtest_scores(stored_events(spark, data_dir), verdicts, cutoff)

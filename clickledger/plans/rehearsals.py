@@ -1,22 +1,47 @@
-"""Rehearsals: what a consumer would have done with the retained messages in a given situation.
+"""Rehearsals: what a consumer or producer would have done with stored data in a given situation.
 
-Messages reach the consumer unchanged, but in stages. Each rehearsal needs a new output folder.
+Rows reach the job unchanged, but in stages. Those that replay by day take up added messages when
+they run again; the others need a new output folder each time.
 """
 
+import logging
+from functools import reduce
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.measures import fact_totals
 from clickledger.functions.times import utc_date, utc_moment
-from clickledger.operators.versions import messages_per_batch
-from clickledger.plans.inputs import job_table, raw_messages
-from clickledger.schema import BATCH_STAMP, HOUR_KEY, JOB, MEASURES, empty_frame
+from clickledger.operators.events import decode
+from clickledger.operators.versions import batch_gains, current_rows
+from clickledger.plans.inputs import job_table, raw_messages, retained_topic
+from clickledger.schema import BATCH_STAMP, HOUR_KEY, JOB, MEASURES, MESSAGE_ID, empty_frame
+from clickledger.session import materialize, new_folder
+from clickledger.sinks.outbox import Entry
+from clickledger.sources.tables import table_path
+from clickledger.sources.topics import DEFAULT_PARTITIONS, FolderTopic
+from clickledger.streaming.hourly_facts import HourlyFactConsumer
+from clickledger.streaming.producers import DEFAULT_BATCH_SIZE, HEADERS, NumberingProducer
 from clickledger.streaming.replay import Inbox, replay_by_day
-from clickledger.streaming.running_totals import HourlyFactConsumer, PartitionTotalsConsumer
+from clickledger.streaming.running_totals import PartitionTotalsConsumer
+
+log = logging.getLogger(__name__)
 
 
 def _consumer_without_companies(spark: SparkSession, output: str | None) -> HourlyFactConsumer:
+    """An hourly consumer whose log keeps every version."""
     no_jobs = empty_frame(spark, JOB)
-    return HourlyFactConsumer(spark, lambda: no_jobs, output)
+    consumer = HourlyFactConsumer(spark, lambda: no_jobs, output)
+    consumer.compact_after = None
+    return consumer
+
+
+def _new_inbox(consumer: HourlyFactConsumer | PartitionTotalsConsumer) -> Inbox:
+    inbox = Inbox(consumer)
+    if inbox.folder.names():
+        raise FileExistsError(f"{consumer.output.path} holds an earlier rehearsal")
+    return inbox
 
 
 def stream_restart_recovery(
@@ -28,7 +53,7 @@ def stream_restart_recovery(
     """Stop the hourly consumer at a moment and restart it: final totals, and clicks at the stop."""
     messages, before_stop = raw_messages(spark, data_dir), F.col("msg_time") < utc_moment(stop_at)
     stopped = _consumer_without_companies(spark, output)
-    inbox = Inbox(stopped)
+    inbox = _new_inbox(stopped)
     inbox.deliver("before_stop", messages.where(before_stop))
     stopped.consume(inbox.topic)
     (last_batch,) = stopped.log.read().agg(F.max("batch_id")).first()
@@ -58,7 +83,7 @@ def stream_start_position(
     """Start a new consumer at a moment: what it skips and what it consumes in each partition."""
     messages, before_start = raw_messages(spark, data_dir), F.col("msg_time") < utc_moment(start_at)
     consumer = PartitionTotalsConsumer(spark, output)
-    inbox = Inbox(consumer)
+    inbox = _new_inbox(consumer)
     inbox.deliver("before_start", messages.where(before_start))
     subscription = consumer.subscribe(inbox.topic, start)
     inbox.deliver("after_start", messages.where(~before_start))
@@ -85,7 +110,7 @@ def stream_dimension_refresh(
 
     consumer = HourlyFactConsumer(spark, jobs_entered_so_far, output)
     inbox = Inbox(consumer)
-    replay_by_day(consumer, raw_messages(spark, data_dir))
+    replay_by_day(consumer, retained_topic(spark, data_dir))
     days = consumer.batches().select("batch_id", F.col("batch_date").alias("written_on"))
     return (
         consumer.newest_versions()
@@ -99,19 +124,92 @@ def stream_progress_report(
 ) -> DataFrame:
     """Run the hourly consumer day by day, and report from its journal what each batch did.
 
-    Messages are counted from the fact log, which unlike the journal has each of them only once
-    even if an executor was lost.
+    Messages and keys are counted from the fact log, which has each of them only once even if an
+    executor was lost.
     """
     consumer = _consumer_without_companies(spark, output)
-    replay_by_day(consumer, raw_messages(spark, data_dir))
+    replay_by_day(consumer, retained_topic(spark, data_dir))
     in_order = Window.partitionBy("run_id").orderBy("batch_id")
-    keys = F.col("state_rows")
-    batches = consumer.batches().join(messages_per_batch(consumer.log.read()), list(BATCH_STAMP))
+    batches = consumer.batches().join(batch_gains(consumer.log.read()), list(BATCH_STAMP))
     return batches.select(
         (F.row_number().over(in_order) - 1).cast("bigint").alias("batch_no"),
         "batch_date",
         F.col("messages").alias("input_rows"),
         "written_rows",
-        (keys - F.lag(keys, default=0).over(in_order)).alias("new_keys"),
-        keys.alias("total_keys"),
+        "new_keys",
+        F.sum("new_keys").over(in_order).alias("total_keys"),
     )
+
+
+def stream_maintained_fact_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stop_at: str = "2025-07-03 12:30:00",
+    jobs_known_until: str = "2025-06-26",
+) -> DataFrame:
+    """Consume, fill in companies, compact and resume: each company's totals after each stage."""
+    messages, before_stop = raw_messages(spark, data_dir), F.col("msg_time") < utc_moment(stop_at)
+    jobs, entered = job_table(spark, data_dir), F.col("created_at")
+    early_jobs = jobs.where(entered.isNull() | (entered < utc_moment(jobs_known_until)))
+    stopped = HourlyFactConsumer(spark, lambda: early_jobs, output)
+    resumed = HourlyFactConsumer(spark, lambda: jobs, stopped.output.path)
+    inbox = _new_inbox(stopped)
+
+    def consume(consumer: HourlyFactConsumer, name: str, delivered: DataFrame) -> None:
+        inbox.deliver(name, delivered)
+        consumer.consume(inbox.topic)
+
+    stages = {
+        "consumed": lambda: consume(stopped, "before_stop", messages.where(before_stop)),
+        "filled": lambda: stopped.log.fill_companies(jobs),
+        "compacted": stopped.log.compact,
+        "resumed": lambda: consume(resumed, "while_down", messages.where(~before_stop)),
+    }
+    reports = []
+    for stage, carry_out in stages.items():
+        carry_out()
+        facts = current_rows(stopped.log.read())
+        companies = facts.groupBy(F.lit(stage).alias("stage"), "company_id")
+        reports.append(materialize(companies.agg(F.count("*").alias("fact_rows"), *fact_totals())))
+    return reduce(DataFrame.union, reports)
+
+
+class _ProducerThatFailsHalfway(NumberingProducer):
+    """Loses its topic once the first half of the batches is confirmed."""
+
+    has_failed = False
+
+    def range_starts(self, batches: range) -> list[int]:
+        return [*super().range_starts(batches), (batches.start + batches.stop) // 2]
+
+    def send_range(self, entry: Entry, batches: range) -> int:
+        if batches.start >= (entry.bounds[0] + entry.bounds[-1]) // 2:
+            self.has_failed = True
+            raise ConnectionError("the rehearsed loss of the topic")
+        return super().send_range(entry, batches)
+
+
+def publish_confirmed_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> DataFrame:
+    """Let a batch producer fail halfway and a second attempt finish, and read the topic back."""
+    output = output or new_folder(spark, "publishing")
+    events = table_path(data_dir, "tracking_events")
+    topic = FolderTopic(spark, table_path(output, "tracking_messages"), partitions=partitions)
+    failing = _ProducerThatFailsHalfway(spark, topic, output, batch_size=batch_size)
+    try:
+        failing.publish(events)
+    except StreamingQueryException:
+        if not failing.has_failed:
+            raise
+    producer = NumberingProducer(spark, topic, output, batch_size=batch_size)
+    producer.publish(events)
+    sent = producer.receipts().groupBy("attempt").sum("messages")
+    log.info("messages sent in each attempt: %s", dict(sorted(sent.collect())))
+    key = F.col("msg_key").cast("string")
+    return decode(topic.read(HEADERS)).select(*MESSAGE_ID, *HEADERS, key, "create_time", "ts")

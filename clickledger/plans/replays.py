@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.plans.inputs import job_table, raw_messages, retained_topic
+from clickledger.plans.inputs import job_table, retained_topic
 from clickledger.streaming.alerts import SilenceConsumer, SpendAlertConsumer
 from clickledger.streaming.append_only import (
     ArchiveConsumer,
@@ -16,16 +16,16 @@ from clickledger.streaming.append_only import (
     DeduplicatingConsumer,
 )
 from clickledger.streaming.bursts import ClickBurstConsumer
+from clickledger.streaming.hourly_facts import HourlyFactConsumer, ValidatedFactConsumer
 from clickledger.streaming.increments import DashboardConsumer, LateSplitConsumer
 from clickledger.streaming.matching import ConversionMatchConsumer
+from clickledger.streaming.repairs import RepairingConsumer
 from clickledger.streaming.replay import replay, replay_by_day
 from clickledger.streaming.running_totals import (
     DistinctCountConsumer,
-    HourlyFactConsumer,
     SlidingTrafficConsumer,
     WatermarkedFactConsumer,
 )
-from clickledger.streaming.validated import ValidatedFactConsumer
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,14 @@ def stream_validated_fact_upsert(
     return replay(consumer, retained_topic(spark, data_dir))
 
 
+def quarantine_replay_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store hourly facts, correct them by replaying repaired messages, and show both states."""
+    consumer = RepairingConsumer(spark, lambda: job_table(spark, data_dir), output)
+    return replay(consumer, retained_topic(spark, data_dir))
+
+
 def stream_live_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -56,7 +64,7 @@ def stream_watermarked_fact(
 ) -> DataFrame:
     """Hourly totals under a ten-minute watermark, in one batch for each day of arrival."""
     consumer = WatermarkedFactConsumer(spark, output)
-    replay_by_day(consumer, raw_messages(spark, data_dir))
+    replay_by_day(consumer, retained_topic(spark, data_dir))
     log.warning("%d messages came too late and were dropped", consumer.dropped_messages())
     return consumer.result()
 

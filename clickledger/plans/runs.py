@@ -6,7 +6,10 @@ database of the `spark.clickledger.database.*` settings if there is one, and oth
 folder and the output folder.
 """
 
+import json
 import threading
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +17,25 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import total
 from clickledger.operators.events import decode
 from clickledger.operators.gates import GateError
+from clickledger.operators.versions import gains_since
 from clickledger.plans.inputs import job_table
 from clickledger.schema import EVENT, FACT, empty_frame
 from clickledger.session import materialize, new_folder
 from clickledger.sinks.database_tables import read_jobs
+from clickledger.sinks.dated_table import dates_in
+from clickledger.sinks.fact_log import BATCHES_PER_COMPACTION
+from clickledger.sinks.writes import write_once
 from clickledger.sources.database import Database
 from clickledger.sources.tables import table_path
 from clickledger.sources.topics import Topic, open_topic
+from clickledger.streaming.hourly_facts import HourlyFactConsumer
 from clickledger.streaming.job import DEFAULT_INTERVAL, await_current_batch
-from clickledger.streaming.producers import DEFAULT_BATCH_SIZE, OUTBOX, NumberingProducer, Producer
-from clickledger.streaming.running_totals import HourlyFactConsumer
+from clickledger.streaming.producers import (
+    DEFAULT_BATCH_SIZE,
+    DEFAULT_RANGE_BATCHES,
+    NumberingProducer,
+    Producer,
+)
 
 TOPIC_SETTING = "spark.clickledger.topic"
 
@@ -57,12 +69,14 @@ def publish_events_batch(
     output: str | None = None,
     topic: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    range_batches: int = DEFAULT_RANGE_BATCHES,
 ) -> DataFrame:
     """Publish the stored events oldest first in numbered batches, and list what was sent."""
     output = output or new_folder(spark, "publishing")
-    producer = NumberingProducer(spark, _topic(spark, output, topic), output, batch_size=batch_size)
+    sizes = {"batch_size": batch_size, "range_batches": range_batches}
+    producer = NumberingProducer(spark, _topic(spark, output, topic), output, **sizes)
     producer.publish(table_path(data_dir, "tracking_events"))
-    return producer.outbox.read().select(*OUTBOX)
+    return producer.outbox.read().select("batch_no", "msg_key", "create_time", "ts", "msg_value")
 
 
 def _run_report(facts: DataFrame, job_rows: int, published: int) -> DataFrame:
@@ -78,34 +92,67 @@ def _run_report(facts: DataFrame, job_rows: int, published: int) -> DataFrame:
     )
 
 
+def _written_since(consumer: HourlyFactConsumer, first_batch_id: int) -> DataFrame:
+    """What the consumer's batches from the given one on added, read from its fact table."""
+    if consumer.stored:
+        log = consumer.stored.read()
+    else:
+        recent = consumer.log.read().where(F.col("batch_id") >= first_batch_id)
+        log = consumer.log.read(dates_in(consumer.of_this_run(recent)))
+    return gains_since(consumer.of_this_run(log), first_batch_id)
+
+
 def scheduled_run_verified(
-    spark: SparkSession, data_dir: str, output: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str | None = None,
+    run_key: str | None = None,
 ) -> DataFrame:
     """Check the job table, publish the events, roll them up, and report on what was written.
 
-    The status is 'no_jobs' (nothing else ran), 'empty' or 'pass'. Only the rows of this run are
-    verified, so older ones cannot hide a failure. With the same output folder, a retry or a later
-    start continues the run and handles only what is new.
+    The status is 'no_jobs' (nothing else ran), 'empty' or 'pass'. Runs that share an output folder
+    each handle what is new, and each reports only its own batches, so older rows cannot hide a
+    failure. The same `run_key`, such as the scheduled time, means a retry: it finishes that run, or
+    repeats its report if it has passed.
     """
     output = output or new_folder(spark, "scheduled_run")
     consumer = _hourly_consumer(spark, data_dir, output)
+    run = consumer.output / "runs" / f"run-{quote(run_key or uuid.uuid4().hex, safe='')}"
+    if (run / "passed").exists():
+        return spark.read.parquet((run / "passed").path)
     job_rows = consumer.read_jobs().count()
     if job_rows == 0:
         return _run_report(empty_frame(spark, FACT), job_rows, published=0)
     producer = Producer(spark, _topic(spark, output, topic), output)
+
+    # The run's gains are measured against earlier versions, so the log is compacted only before it.
+    consumer.compact_after = None
+    if not (run / "start").exists():
+        consumer.log.compact(BATCHES_PER_COMPACTION)
+        first_batches = [producer.next_batch_id(), consumer.next_batch_id()]
+        (run / "start").write_text_once(json.dumps(first_batches))
+    first_sent, first_written = json.loads((run / "start").read_text())
+
     producer.publish(table_path(data_dir, "tracking_events"))
     consumer.consume(producer.topic)
-    return _run_report(consumer.result(), job_rows, producer.messages_sent())
+    facts = _written_since(consumer, first_written)
+    report = materialize(_run_report(facts, job_rows, producer.messages_sent(first_sent)))
+    write_once(report.where("status = 'pass'"), run / "passed")
+    return report
 
 
 def scheduled_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: str | None = None,
+    run_key: str | None = None,
 ) -> DataFrame:
     """What a scheduler starts: like `scheduled_run_verified`, but fails unless it passes."""
-    report = materialize(scheduled_run_verified(spark, data_dir, output, topic))
-    outcome = report.first()
-    if outcome.status != "pass":
-        raise GateError(f"the run did not pass: {outcome.asDict()}")
+    report = scheduled_run_verified(spark, data_dir, output, topic, run_key)
+    if (status := report.first().status) != "pass":
+        raise GateError(f"the run ended with the status {status!r}", report)
     return report
 
 

@@ -110,6 +110,33 @@ LEGACY_FACT: Fields = {
     "sources": "string",
 }
 
+BUDGET: Fields = {
+    "id": "bigint",
+    "campaign_id": "bigint",
+    "first_date": "date",
+    "last_date": "date",
+    "amount": "bigint",
+}
+
+INVOICE: Fields = {
+    "id": "bigint",
+    "invoice_no": "bigint",
+    "publisher_id": "bigint",
+    "billing_month": "date",
+    "billed_clicks": "bigint",
+    "billed_amount": "bigint",
+}
+
+# Clicks are judged valid or invalid by the day, job and publisher.
+CLICK_CELL = ("dates", "job_id", "publisher_id")
+VERDICT: Fields = {
+    "id": "bigint",
+    "job_id": "bigint",
+    "publisher_id": "bigint",
+    "dates": "date",
+    "verdict": "string",
+}
+
 TABLES: dict[str, Fields] = {
     "tracking_events": EVENT,
     "tracking_messages": MESSAGE,
@@ -118,6 +145,9 @@ TABLES: dict[str, Fields] = {
     "fact_log": FACT_LOG,
     "fact_stage": FACT_STAGE,
     "legacy_fact_lines": LEGACY_LINE,
+    "campaign_budgets": BUDGET,
+    "publisher_invoices": INVOICE,
+    "click_verdicts": VERDICT,
 }
 
 

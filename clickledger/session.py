@@ -1,5 +1,6 @@
 """The Spark session, and the shared storage in which jobs keep intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -57,9 +58,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
+    own = tempfile.TemporaryDirectory(prefix="clickledger-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import replace_matching
@@ -22,6 +22,12 @@ def dates_in(rows: DataFrame) -> list[date | None]:
     return [row.dates for row in rows.select("dates").distinct().collect()]
 
 
+def on_dates(dates: list[date | None]) -> Column:
+    """Whether a row has one of the dates, in a form that reaches the scan."""
+    wanted = F.col("dates").isin([F.lit(day.isoformat()).cast("date") for day in dates if day])
+    return wanted | F.col("dates").isNull() if None in dates else wanted
+
+
 class DatedTable:
     """Plain Parquet in `dates=D` folders, with one writer at a time.
 
@@ -38,10 +44,7 @@ class DatedTable:
     def read(self, dates: list[date | None] | None = None) -> DataFrame:
         """The whole table, or just the folders of some dates."""
         rows = read_if_written(self.location, self.fields)
-        if dates is None:
-            return rows
-        wanted = F.col("dates").isin([day.isoformat() for day in dates if day is not None])
-        return rows.where(wanted | F.col("dates").isNull() if None in dates else wanted)
+        return rows if dates is None else rows.where(on_dates(dates))
 
     def create_if_missing(self, rows: DataFrame, change_id: str = "created") -> None:
         """Write the first content of the table in one step."""

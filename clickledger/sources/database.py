@@ -1,11 +1,13 @@
 """A SQL database behind JDBC. Executors move the rows; only statements are sent from here."""
 
+import math
 import os
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from clickledger.schema import Fields, ddl, empty_frame
 from clickledger.session import runs_in_one_process
 from clickledger.sinks.writes import counted_write
+from clickledger.sources.files import Location
 
 SETTING_PREFIX = "spark.clickledger.database."
 PASSWORD_VARIABLE = "CLICKLEDGER_DATABASE_PASSWORD"
@@ -21,10 +24,26 @@ PASSWORD_VARIABLE = "CLICKLEDGER_DATABASE_PASSWORD"
 ROWS_PER_REQUEST = 10_000
 LOAD_ATTEMPTS = 3
 
+# A load's rows are hashed into buckets, and each transaction moves a range of those.
+ROWS_PER_TRANSACTION = 100_000
+BUCKETS = 2**30
+BUCKET = "load_bucket"
+
+# How far each named load has come. Rows are only added, and a name's greatest number counts.
+RECEIPTS = "clickledger_receipts"
+
 # Spark stores other text as large objects, which some databases can neither compare nor index.
 INDEXED_TEXT_TYPE = "VARCHAR(255)"
 
 
+def _digest(name: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_OID, name).hex
+
+
+def _receipt_statement(name: str, number: int) -> str:
+    return f"INSERT INTO {RECEIPTS} VALUES ('{_digest(name)}', {number})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database's address and credentials, and how many connections it may get at once.
@@ -62,27 +81,40 @@ class Database:
         with self._connect() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(connection.getCatalog(), None, name, None).next()
-
-    def read(self, table: str, fields: Fields, split_on: str = "id") -> DataFrame:
-        """Read those of the columns that the table has, in parallel over ranges of one of them."""
-        column = self._names([split_on])
-        rows = self.spark.read.options(**self._options(table)).load(
-            format="jdbc",
-            fetchsize=ROWS_PER_REQUEST,
-            partitionColumn=split_on,
-            lowerBound=self._number(f"MIN({column})", table),
-            upperBound=self._number(f"MAX({column})", table),
-            numPartitions=self.connections,
-        )
-        present = [name for name in fields if name in map(str.lower, rows.columns)]
-        return rows.select(*[F.col(name).cast(fields[name]).alias(name) for name in present])
+            name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
+            schema, _, name = name.rpartition(".")
+            return catalog.getTables(connection.getCatalog(), schema or None, name, None).next()
+
+    def read(self, table: str, fields: Fields) -> DataFrame:
+        """Read those of the columns that the table has, however it spells their names.
 
-    def read_if_written(self, table: str, fields: Fields, split_on: str = "id") -> DataFrame:
+        Ranges of `id`, or else of `hours`, are read in parallel. Dates travel as text, because JDBC
+        moves those that its calendar lacks.
+        """
+        spelled = self._columns(table)
+        present = [name for name in fields if name in spelled]
+
+        def selected(name: str) -> str:
+            is_date = fields[name] == "date"
+            value = f"CAST({spelled[name]} AS CHAR(10))" if is_date else spelled[name]
+            return f"{value} AS {self._names([name])}"
+
+        options = self._options(f"(SELECT {', '.join(map(selected, present))} FROM {table}) t")
+        if split_on := next((name for name in ("id", "hours") if name in present), None):
+            options |= {
+                "partitionColumn": split_on,
+                "lowerBound": self._number(f"SELECT MIN({spelled[split_on]}) FROM {table}") or 0,
+                "upperBound": self._number(f"SELECT MAX({spelled[split_on]}) FROM {table}") or 0,
+                "numPartitions": self.connections,
+            }
+        rows = self.spark.read.load(format="jdbc", fetchsize=ROWS_PER_REQUEST, **options)
+        return rows.select(*[F.col(name).cast(fields[name]) for name in present])
+
+    def read_if_written(self, table: str, fields: Fields) -> DataFrame:
         """Read a job's own table, which has no rows until its first load."""
         if not self.has_table(table):
             return empty_frame(self.spark, fields)
-        return self.read(table, fields, split_on)
+        return self.read(table, fields)
 
     def append(self, rows: DataFrame, table: str, indexed: Sequence[str] = ()) -> int:
         """Insert the rows and return their number. A retried task may insert its rows twice.
@@ -103,55 +135,123 @@ class Database:
         """Create an empty table with a DataFrame's columns, in the database's own types."""
         self.append(like.limit(0), table, indexed)
 
-    def load(self, rows: DataFrame, table: str, match: Sequence[str]) -> int:
-        """Store the rows in place of any with equal `match` columns, and return their number.
+    def load(
+        self, rows: DataFrame, table: str, load_id: str | None = None, match: Sequence[str] = ()
+    ) -> int:
+        """Add the rows, in place of any with equal non-null `match` columns. Returns their number.
 
-        Tasks fill a staging table in parallel, and one transaction moves its rows over. Should a
-        retried task have staged its rows twice, the load starts again. So no second copy reaches
-        the table, and readers never see half a load. The `match` columns must not be null.
-        Without rows the table is not touched.
+        Tasks fill a staging table in parallel; should a retried one have staged its rows twice,
+        the load starts again. The rows then move over in transactions of bounded size. With a
+        `load_id`, each of these also stores a receipt, so a stopped load goes on where it was and
+        a finished one is not repeated. Without rows the database is not touched.
         """
+        receipt = load_id and f"{table}/load/{load_id}"
+        if receipt and self.noted(receipt) == BUCKETS:
+            return rows.count()
+        dates = [name for name, kind in rows.dtypes if kind == "date"]
+        # A row must keep its bucket even if a looked-up value changes before a load is resumed.
+        identity = match or [name for name in rows.columns if name == "id"] or rows.columns
+        bucket = F.pmod(F.xxhash64(*identity), BUCKETS)
+        as_text = {name: F.ifnull(F.col(name).cast("string"), F.lit("")) for name in dates}
+        staged = rows.withColumns(as_text | {BUCKET: bucket})
         for _ in range(LOAD_ATTEMPTS):
-            with self._staging_table(table) as staging:
-                count = self.append(rows, staging, match)
-                if self._number("COUNT(*)", staging) != count:
+            with self._staging_table() as staging:
+                count = self.append(staged, staging, [*match, *dates])
+                if self._number(f"SELECT COUNT(*) FROM {staging}") != count:
                     continue
                 if count:
-                    self._move_rows(rows, staging, table, match)
+                    self._move_rows(rows, count, staging, table, receipt, match)
                 return count
         raise RuntimeError(f"tasks repeated their rows in {LOAD_ATTEMPTS} loads of {table}")
 
+    def seed(self, rows: DataFrame, table: str, match: Sequence[str] = ()) -> None:
+        """Give a missing table its first rows, or finish doing so. Any other is left as it is."""
+        if not self.has_table(table) or self.noted(f"{table}/load/seed") not in (None, BUCKETS):
+            self.load(rows, table, "seed", match)
+            self._create_if_missing(rows, table, match)
+
+    def noted(self, name: str) -> int | None:
+        """The greatest number among the receipts of that name."""
+        if not self.has_table(RECEIPTS):
+            return None
+        return self._number(f"SELECT MAX(progress) FROM {RECEIPTS} WHERE name = '{_digest(name)}'")
+
+    def note_once(self, name: str, number: int) -> int:
+        """Store a receipt unless there is one of that name, and return the number that stands."""
+        if not self.has_table(RECEIPTS):
+            columns = "name CHAR(32) NOT NULL, progress BIGINT NOT NULL"
+            self.transact(f"CREATE TABLE {RECEIPTS} ({columns}, PRIMARY KEY (name, progress))")
+        standing = self.noted(name)
+        if standing is None:
+            self.transact(_receipt_statement(name, number))
+        return number if standing is None else standing
+
     @contextmanager
-    def _staging_table(self, table: str) -> Iterator[str]:
+    def _staging_table(self) -> Iterator[str]:
         """An unused table name. A table created under it is dropped when the block ends."""
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        staging = f"clickledger_stage_{uuid.uuid4().hex[:12]}"
         try:
             yield staging
         finally:
             if self.has_table(staging):
-                self._transact(f"DROP TABLE {staging}")
+                self.transact(f"DROP TABLE {staging}")
 
-    def _move_rows(self, like: DataFrame, staging: str, table: str, match: Sequence[str]) -> None:
-        columns = self._names(like.columns)
-        insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+    def _create_if_missing(self, like: DataFrame, table: str, match: Sequence[str]) -> None:
         if not self.has_table(table):
             self.create_table(like, table, match)
-            self._transact(insert, self._create_index(table, match))
-            return
-        quoted = [self._names([name]) for name in match]
-        same = " AND ".join(f"{staging}.{name} = {table}.{name}" for name in quoted)
-        delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same})"
-        self._transact(self._create_index(staging, match), delete, insert)
-
-    def _create_index(self, table: str, columns: Sequence[str]) -> str:
-        return f"CREATE INDEX {table}_match ON {table} ({self._names(columns)})"
-
-    def _number(self, aggregate: str, table: str) -> int:
-        """An integer that the database computes over a table; 0 in place of null."""
+            self._create_index(table, match)
+
+    def _create_index(self, table: str, columns: Sequence[str]) -> None:
+        if columns:
+            name = f"clickledger_index_{uuid.uuid4().hex[:12]}"
+            self.transact(f"CREATE INDEX {name} ON {table} ({self._names(columns)})")
+
+    def _move_rows(
+        self,
+        like: DataFrame,
+        count: int,
+        staging: str,
+        table: str,
+        receipt: str | None,
+        match: Sequence[str],
+    ) -> None:
+        done = self.note_once(receipt, 0) if receipt else 0
+        self._create_if_missing(like, table, match)
+        self._create_index(staging, match)
+        self._create_index(staging, [BUCKET])
+        source, target = self._columns(staging), self._columns(table)
+        columns = ", ".join(target[name] for name in like.columns)
+        values = ", ".join(
+            f"DATE(NULLIF({source[name]}, ''))" if kind == "date" else source[name]
+            for name, kind in like.dtypes
+        )
+        same = " AND ".join(f"{staging}.{source[name]} = {table}.{target[name]}" for name in match)
+        step = math.ceil(BUCKETS / math.ceil(count / ROWS_PER_TRANSACTION))
+        for first in range(done, BUCKETS, step):
+            end = min(first + step, BUCKETS)
+            part = f"FROM {staging} WHERE {source[BUCKET]} BETWEEN {first} AND {end - 1}"
+            delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {part} AND {same})"
+            insert = f"INSERT INTO {table} ({columns}) SELECT {values} {part}"
+            statements = [delete, insert] if match else [insert]
+            if receipt:
+                statements.append(_receipt_statement(receipt, end))
+            self.transact(*statements)
+
+    def _number(self, query: str) -> int | None:
+        """The one integer that a query gives."""
         with self._connect() as connection:
-            answer = connection.createStatement().executeQuery(f"SELECT {aggregate} FROM {table}")
+            answer = connection.createStatement().executeQuery(query)
             answer.next()
-            return answer.getLong(1)
+            number = answer.getLong(1)
+            return None if answer.wasNull() else number
+
+    def _columns(self, table: str) -> dict[str, str]:
+        """For each column's name in lower case, the quoted name as the database spells it."""
+        with self._connect() as connection:
+            answer = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            layout = answer.getMetaData()
+            names = [layout.getColumnName(n + 1) for n in range(layout.getColumnCount())]
+        return {name.lower(): self._names([name]) for name in names}
 
     def _login(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
@@ -178,7 +278,8 @@ class Database:
     def _names(self, columns: Iterable[str]) -> str:
         return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)
 
-    def _transact(self, *statements: str) -> None:
+    def transact(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
@@ -191,26 +292,29 @@ class Database:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new Derby database in the memory of a local session, gone when the block ends."""
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"executors cannot reach an embedded database: set {SETTING_PREFIX}url")
+def embedded_database(spark: SparkSession, folder: str | None = None) -> Iterator[Database]:
+    """A Derby database inside a local session: kept in a folder, or in memory for the block."""
+    if not runs_in_one_process(spark) or (folder and not Location(spark, folder).is_mounted()):
+        raise RuntimeError(f"an embedded database cannot be reached here: set {SETTING_PREFIX}url")
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    address = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    if folder:
+        place, ending = unquote(urlparse(Location(spark, folder).uri).path), "shutdown"
+    else:
+        place, ending = f"memory:{uuid.uuid4().hex}", "drop"
     try:
-        yield Database(spark, f"{address};create=true")
+        yield Database(spark, f"jdbc:derby:{place};create=true")
     finally:
-        # Derby reports a successful drop as an error.
+        # Derby reports success as an error here.
         with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{address};drop=true")
+            spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{place};{ending}=true")
 
 
 @contextmanager
-def open_database(spark: SparkSession) -> Iterator[Database]:
-    """The database of the session's settings or, without any, an embedded one."""
+def open_database(spark: SparkSession, output: str | None = None) -> Iterator[Database]:
+    """The database of the session's settings, or an embedded one that lasts as long as `output`."""
     configured = Database.from_settings(spark)
     if configured:
         yield configured
     else:
-        with embedded_database(spark) as database:
+        with embedded_database(spark, output and f"{output}/database") as database:
             yield database

@@ -55,6 +55,11 @@ class Location:
         """How many names in the folder match a glob pattern."""
         return len(self._files.globStatus((self / pattern)._handle) or ())
 
+    def last(self, pattern: str) -> "Location | None":
+        """What has the greatest name among those in the folder that match a glob pattern."""
+        found = self._files.globStatus((self / pattern)._handle) or ()
+        return self / found[len(found) - 1].getPath().getName() if len(found) else None
+
     def names(self) -> list[str]:
         """What the folder holds, in order, less the hidden names that Spark's readers skip."""
         if not self.exists():
@@ -123,7 +128,7 @@ class Draft(Location):
         self.move_to(self.target)
         self.published = True
 
-    def discard(self) -> None:
-        """Delete what was written into this draft, published or not."""
+    def discard(self, part: str | None = None) -> None:
+        """Delete what was written into this draft, published or not, or one folder of that."""
         written = self.target if self.published else self
-        self._files.delete(written._handle, True)
+        self._files.delete((written / part if part else written)._handle, True)

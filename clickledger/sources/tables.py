@@ -11,10 +11,6 @@ BATCH_BYTES = 64 * 2**30
 # By default Spark silently skips a new file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-# Spark gives a task at least 4 MB of files, but a task that works on JSON pays off far sooner.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-JSON_TASK_BYTES = 256 * 2**10
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. Jobs name their output alike, so that one can read another's."""
@@ -38,17 +34,6 @@ def read_if_written(location: Location, fields: Fields) -> DataFrame:
     return read_parquet(location.spark, location.path, fields)
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows read from a path among the cores, ahead of parsing or writing JSON.
-
-    Only a table too small to give every core a split is shuffled; a large one is left as it is.
-    """
-    size = Location(rows.sparkSession, path).size()
-    tasks = min(size // JSON_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    splits = size // SMALLEST_SPLIT_BYTES + 1
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
-
-
 def stream_parquet(
     spark: SparkSession, path: str, fields: Fields, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:

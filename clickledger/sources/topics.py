@@ -5,6 +5,8 @@ backlog into batches of limited size, wherever the limit falls. A subscriber tha
 order of arrival asks for the `whole_backlog` in one batch instead.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,18 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import broadcast_if_few
-from clickledger.operators.ordering import ROWS_PER_TASK, position_in_task
-from clickledger.schema import MESSAGE, ddl
+from clickledger.operators.ordering import running_sum
+from clickledger.schema import MESSAGE, Fields, ddl
+from clickledger.session import materialize
 from clickledger.sinks.snapshots import Snapshots
-from clickledger.sinks.writes import counted_write, write_once
-from clickledger.sources.files import Location
-from clickledger.sources.tables import BATCH_BYTES, spread_if_small, stream_parquet
+from clickledger.sinks.writes import counted_write
+from clickledger.sources.files import Draft, Location
+from clickledger.sources.tables import BATCH_BYTES, read_parquet, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "tracking-events"
 START_POSITIONS = ("earliest", "latest")
 CLIENT_SETTING_PREFIX = "spark.clickledger.kafka."
 
+DEFAULT_PARTITIONS = 12
+# Offsets are handed out in slices of 2^20 positions, so that no task numbers a whole partition.
+SLICE_BITS = 20
+
 # A send counts once all replicas have it, is retried three times and waits 10 seconds for a broker.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.block.ms": "10000"}
 
@@ -48,6 +55,11 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     batch_messages: int = 500_000_000
 
+    @property
+    def address(self) -> str:
+        """The topic's name, which stays the same when brokers come and go."""
+        return f"{KAFKA_SCHEME}/{self.name}"
+
     def consumer_options(self, start: str, whole_backlog: bool = False) -> dict[str, str]:
         """Offsets that retention has removed are skipped; `topic_offset_gaps` reports them."""
         limit = {} if whole_backlog else {"maxOffsetsPerTrigger": str(self.batch_messages)}
@@ -95,13 +107,14 @@ class KafkaTopic:
         options = self.consumer_options(start, whole_backlog)
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
-    def spread(self, waiting: DataFrame) -> DataFrame:
-        """Nothing to do: `minPartitions` gives every core a share of the messages."""
-        return waiting
-
-    def send(self, messages: DataFrame, batch_name: str) -> int:
+    def send(self, messages: DataFrame, batch_name: str, headers: Sequence[str] = ()) -> int:
         """Send a batch and return its size. A retried task may deliver its messages twice."""
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        columns = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
+        if headers:
+            pairs = [F.struct(F.lit(name), F.col(name).cast("string")) for name in headers]
+            header = "struct<key: string, value: binary>"
+            columns.append(F.array(*(pair.cast(header) for pair in pairs)).alias("headers"))
+        records = messages.select(*columns)
         options = self.producer_options()
         return counted_write(records, lambda writer: writer.save(format="kafka", **options))
 
@@ -115,11 +128,17 @@ class FolderTopic:
     spark: SparkSession
     path: str
     batch_bytes: int | None = BATCH_BYTES
+    partitions: int = DEFAULT_PARTITIONS
 
-    def read(self) -> DataFrame:
-        """The messages that the topic holds now."""
-        reader = self.spark.read.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
-        return reader.parquet(self.path).select(*MESSAGE)
+    @property
+    def address(self) -> str:
+        return Location(self.spark, self.path).uri
+
+    def read(self, headers: Fields | None = None) -> DataFrame:
+        """The messages that the topic holds now, with any headers that are asked for."""
+        fields = MESSAGE | (headers or {})
+        reader = self.spark.read.schema(ddl(fields)).option("recursiveFileLookup", True)
+        return reader.parquet(self.path).select(*fields)
 
     def prepare(self) -> None:
         """Create the folder, so that consumers can subscribe before the first message."""
@@ -143,25 +162,47 @@ class FolderTopic:
             .select(*MESSAGE)
         )
 
-    def spread(self, waiting: DataFrame) -> DataFrame:
-        """Give every core a share of the messages that are there now, however few the files."""
-        return spread_if_small(waiting, self.path)
-
-    def send(self, messages: DataFrame, batch_name: str) -> int:
+    def send(self, messages: DataFrame, batch_name: str, headers: Sequence[str] = ()) -> int:
         """Add a batch, whole and only once, and return its size.
 
-        Each writing task is a partition. Offsets rise, but leave a gap from one batch to the next.
+        A key's hash picks its partition; the first batch fixes their number. Offsets continue
+        without gaps, in the order of the column `position` if there is one.
         """
-        folder = Location(self.spark, self.path)
-        first_offset = folder.count("batch-*") * ROWS_PER_TASK
-        records = messages.select(
-            (position_in_task() + first_offset).alias("msg_offset"),
-            F.spark_partition_id().cast("bigint").alias("msg_partition"),
-            F.lit(datetime.now(UTC)).alias("msg_time"),
-            F.col("msg_key").cast("binary"),
-            F.col("msg_value").cast("binary"),
+        folder, numbered = Location(self.spark, self.path), f"batch-{'[0-9]' * 10}-"
+        if folder.count(numbered + batch_name):
+            return messages.count()
+        number, ends = 0, [0] * self.partitions
+        if last := folder.last(f"{numbered}*"):
+            number, ends = json.loads((last / "_next").read_text())
+        with Draft(folder / f"batch-{number:010d}-{batch_name}") as draft:
+            self._placed(messages, ends).select(*MESSAGE, *headers).write.parquet(draft.path)
+            written = read_parquet(self.spark, draft.path, MESSAGE)
+            sizes = dict(written.groupBy("msg_partition").count().collect())
+            if sizes:
+                ends = [end + sizes.get(partition, 0) for partition, end in enumerate(ends)]
+                (draft / "_next").write_text_once(json.dumps([number + 1, ends]))
+                draft.publish()
+        return sum(sizes.values())
+
+    @staticmethod
+    def _placed(messages: DataFrame, ends: list[int]) -> DataFrame:
+        """Give messages their partition, and offsets from that partition's end on."""
+        if "position" not in messages.columns:
+            messages = materialize(messages.withColumn("position", F.monotonically_increasing_id()))
+        key = F.col("msg_key").cast("binary")
+        spread = F.when(key.isNull(), F.xxhash64("position")).otherwise(F.xxhash64(key))
+        slices = messages.withColumns(
+            {
+                "msg_partition": F.pmod(spread, len(ends)),
+                "msg_time": F.lit(datetime.now(UTC)),
+                "msg_key": key,
+                "msg_value": F.col("msg_value").cast("binary"),
+                "slice": F.shiftright("position", SLICE_BITS),
+            }
         )
-        return write_once(records, folder / f"batch-{batch_name}")
+        counted = running_sum(slices, ["msg_partition"], ["position"], F.lit(1), "so_far")
+        end = F.get(F.lit(ends), F.col("msg_partition").cast("int"))
+        return counted.withColumn("msg_offset", end + F.col("so_far") - 1)
 
 
 Topic = KafkaTopic | FolderTopic

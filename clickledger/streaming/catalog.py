@@ -4,23 +4,24 @@ from clickledger.streaming import (
     alerts,
     append_only,
     bursts,
+    hourly_facts,
     increments,
     matching,
     running_totals,
-    validated,
 )
 from clickledger.streaming.job import Consumer
 
 CONSUMERS: dict[str, type[Consumer]] = {
     consumer.name: consumer
     for consumer in (
-        running_totals.HourlyFactConsumer,
-        running_totals.KeyedFactConsumer,
+        hourly_facts.HourlyFactConsumer,
+        hourly_facts.KeyedFactConsumer,
+        hourly_facts.PlainTableConsumer,
+        hourly_facts.ValidatedFactConsumer,
         running_totals.WatermarkedFactConsumer,
         running_totals.SlidingTrafficConsumer,
         running_totals.DistinctCountConsumer,
         running_totals.PartitionTotalsConsumer,
-        validated.ValidatedFactConsumer,
         increments.LateSplitConsumer,
         increments.DashboardConsumer,
         append_only.ClosedHourConsumer,

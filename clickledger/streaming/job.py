@@ -2,7 +2,8 @@
 
 import threading
 import time
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from clickledger.sinks.snapshots import Snapshots
 from clickledger.sources.files import Location
 from clickledger.sources.tables import table_path
 from clickledger.sources.topics import Topic
-from clickledger.streaming.journal import Journal
+from clickledger.streaming.journal import Journal, JournalError
 
 DEFAULT_INTERVAL = "10 seconds"
 POLL_SECONDS = 0.1
@@ -48,6 +49,10 @@ BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 _starting = threading.Lock()
 
 
+class LostCheckpointError(RuntimeError):
+    """A job would count again what its output already holds."""
+
+
 class StreamJob:
     """A streaming query with its output and checkpoint folders.
 
@@ -76,10 +81,15 @@ class StreamJob:
         """Store one micro-batch and return the number of rows written."""
         raise NotImplementedError
 
+    def batch_notes(self, written_rows: int) -> dict[str, object]:
+        """What else the job itself knows about the batch that it has just written."""
+        return {}
+
     def sink(self, writer: DataStreamWriter, written_rows: dict[int, int]) -> DataStreamWriter:
         def store(batch: DataFrame, batch_id: int) -> None:
             with session_settings(batch.sparkSession, BATCH_SETTINGS):
-                written_rows[batch_id] = self.write_batch(batch, batch_id)
+                written_rows[batch_id] = rows = self.write_batch(batch, batch_id)
+            self.journal.note_written(self.run_id, batch_id, rows, **self.batch_notes(rows))
 
         return writer.foreachBatch(store)
 
@@ -90,6 +100,27 @@ class StreamJob:
         stored.write_text_once(str(new_run_id()))
         return int(stored.read_text())
 
+    def next_batch_id(self) -> int:
+        """The number of batches that this run has committed."""
+        return max(map(int, (self.checkpoint / "commits").names()), default=-1) + 1
+
+    def claim(self, source: str, from_start: bool = True) -> None:
+        """Note that this run reads a source, unless it would repeat what an earlier run read."""
+        key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.name} {source}").hex
+        claimed = self.checkpoint / "claims" / key
+        if not claimed.exists() and self.first_reader(key) != self.run_id and from_start:
+            raise LostCheckpointError(
+                f"{self.name} has read {source} into this output under another checkpoint: restore"
+                " that checkpoint, take a new output, or start a consumer at 'latest'"
+            )
+        claimed.write_text_once(source)
+
+    def first_reader(self, key: str) -> int:
+        """The first run that read a source into this output, which is this one if none has yet."""
+        noted = self.journal.location / "_readers" / key
+        noted.write_text_once(str(self.run_id))
+        return int(noted.read_text())
+
     def change_id(self, batch_id: int) -> str:
         """A name for the batch that stays the same when it is retried."""
         return f"{self.run_id}-{batch_id}"
@@ -102,7 +133,11 @@ class StreamJob:
 
     def batches(self) -> DataFrame:
         """The journal's records of this run's batches, less the skipped ones."""
-        return self.of_this_run(self.journal.read()).where(F.col("note") == "batch")
+        committed = self.next_batch_id()
+        records = self.of_this_run(self.journal.read()).where(F.col("batch_id") < committed)
+        if (found := records.count()) < committed:
+            raise JournalError(f"the journal has only {found} of {committed} committed batches")
+        return records.where(F.col("note") == "batch")
 
     @contextmanager
     def running(
@@ -170,16 +205,22 @@ class Consumer(StreamJob):
 
     # Whether the results depend on batches coming in the order in which their messages arrived.
     needs_arrival_order = False
+    # Set by whoever feeds the consumer and so knows the last arrival date of the present batch.
+    batch_date: Callable[[], str] | None = None
+
+    def batch_notes(self, written_rows: int) -> dict[str, object]:
+        return {"batch_date": self.batch_date()} if self.batch_date else {}
 
     def subscribe(self, topic: Topic, start: str = "earliest") -> DataFrame:
         """The topic as a stream. `start` matters only until the checkpoint holds a position."""
+        self.claim(topic.address, from_start=start != "latest")
         last_arrival = utc_date(F.max("msg_time")).cast("string").alias("batch_date")
         messages = topic.subscribe(self.checkpoint.path, start, self.needs_arrival_order)
         return messages.observe("arrivals", last_arrival)
 
     def consume(self, topic: Topic, start: str = "earliest") -> None:
         """Process the messages that are waiting, then stop."""
-        self.drain(topic.spread(self.subscribe(topic, start)))
+        self.drain(self.subscribe(topic, start))
 
     def result(self) -> DataFrame:
         """What the consumer has found so far, read from storage."""

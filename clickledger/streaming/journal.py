@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -40,8 +41,22 @@ RECORD: Fields = BATCH_STAMP | {
 DELIVERY_TIMEOUT_SECONDS = 60
 
 
+class JournalError(RuntimeError):
+    """The journal lacks records that it should have."""
+
+
+def _store(folder: Location, run_id: int, name: str, values: dict[str, object]) -> None:
+    now = datetime.now(UTC)
+    record = {"run_id": run_id, "noted_at": now.isoformat(), **values}
+    (folder / now.date().isoformat() / f"{run_id}-{name}.json").write_text_once(json.dumps(record))
+
+
 class Journal:
-    """A small JSON file for each record in a folder for each day, written as Spark reports it."""
+    """Small JSON files in a folder for each day.
+
+    What a batch wrote is noted by the batch itself, before it commits. Spark's own measurements of
+    the batch follow a moment later, and reading puts the two together.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -50,7 +65,20 @@ class Journal:
     def read(self) -> DataFrame:
         if not self.location.exists():
             return empty_frame(self.spark, RECORD)
-        return self.spark.read.json(self.location.path, ddl(RECORD), recursiveFileLookup=True)
+        notes = self.spark.read.json(self.location.path, ddl(RECORD), recursiveFileLookup=True)
+        # 'batch' sorts before 'skipped', and a measurement can only overstate the input.
+        merged = [
+            (F.min if name in ("note", "input_rows") else F.max)(name).alias(name)
+            for name in RECORD
+            if name not in BATCH_STAMP
+        ]
+        batches = notes.where("batch_id IS NOT NULL").groupBy(*BATCH_STAMP).agg(*merged)
+        return notes.where("batch_id IS NULL").unionByName(batches)
+
+    def note_written(self, run_id: int, batch_id: int, rows: int, **more: object) -> None:
+        note = "batch" if rows else "skipped"
+        values = {"note": note, "batch_id": batch_id, "written_rows": rows}
+        _store(self.location, run_id, f"written-{batch_id}", values | more)
 
     @contextmanager
     def recording(self, query_name: str, run_id: int) -> Iterator["Recorder"]:
@@ -60,8 +88,10 @@ class Journal:
         try:
             yield recorder
         finally:
-            recorder.await_last_event()
+            complete = recorder.await_last_event()
             self.spark.streams.removeListener(recorder)
+        if not complete:
+            raise JournalError(f"the last measurements of {query_name} did not arrive")
 
 
 class Recorder(StreamingQueryListener):
@@ -117,15 +147,11 @@ class Recorder(StreamingQueryListener):
         finally:
             self._ended.set()
 
-    def await_last_event(self) -> None:
-        """Events arrive on another thread, a moment after the query has ended."""
-        if self._start_id and not self._ended.wait(DELIVERY_TIMEOUT_SECONDS):
-            log.warning("%s: the journal may lack its last records", self.query_name)
+    def await_last_event(self) -> bool:
+        """Whether all events arrived. They come on another thread, after the query has ended."""
+        return not self._start_id or self._ended.wait(DELIVERY_TIMEOUT_SECONDS)
 
     def _store(self, name: str, **values: object) -> None:
         values = {key: value for key, value in values.items() if value is not None}
         log.info("%s: %s", self.query_name, values)
-        now = datetime.now(UTC)
-        record = {"run_id": self.run_id, "noted_at": now.isoformat(), **values}
-        file = self.folder / now.date().isoformat() / f"{self.run_id}-{name}.json"
-        file.write_text_once(json.dumps(record))
+        _store(self.folder, self.run_id, name, values)

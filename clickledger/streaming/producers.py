@@ -3,6 +3,8 @@
 The checkpoint remembers which event files have been sent, so a rerun sends only new ones.
 """
 
+import json
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +12,25 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.measures import total
 from clickledger.operators.events import encode
-from clickledger.operators.ordering import numbered
-from clickledger.schema import EVENT, Fields
-from clickledger.session import cached
-from clickledger.sinks.batch_log import BatchLog
-from clickledger.sources.tables import spread_if_small, stream_parquet
+from clickledger.schema import EVENT, Fields, ddl, empty_frame
+from clickledger.sinks.outbox import Entry, Outbox
+from clickledger.sources.files import Location
+from clickledger.sources.tables import BATCH_BYTES, stream_parquet
 from clickledger.sources.topics import Topic
 from clickledger.streaming.job import DEFAULT_INTERVAL, StreamJob
 
-DEFAULT_BATCH_SIZE = 50
-
-# The last column lets the sort share the many copies of one event among tasks.
-SENDING_ORDER = ("ts", "create_time", "job_id", "row_in_file")
+log = logging.getLogger(__name__)
 
-OUTBOX: Fields = {
-    "batch_no": "bigint",
-    "msg_key": "string",
-    "create_time": "string",
-    "ts": "string",
-    "msg_value": "string",
+DEFAULT_BATCH_SIZE = 50
+DEFAULT_RANGE_BATCHES = 200_000
+
+# What a numbered message carries beside its key and value.
+HEADERS: Fields = {"batch_no": "bigint", "attempt": "int"}
+RECEIPT: Fields = {
+    "first_batch_no": "bigint",
+    "last_batch_no": "bigint",
+    "messages": "bigint",
+    "attempt": "int",
 }
 
 
@@ -36,6 +38,7 @@ class Producer(StreamJob):
     """Publishes events as they appear. The journal has the messages sent per batch and in total."""
 
     name = "producer"
+    batch_bytes: int | None = BATCH_BYTES
 
     def __init__(
         self,
@@ -49,19 +52,26 @@ class Producer(StreamJob):
         topic.prepare()
 
     def events_at(self, path: str) -> DataFrame:
-        """The stored events at a path, as a stream."""
-        return stream_parquet(self.spark, path, EVENT)
+        """The stored events at a path as a stream, with a `position` that keeps a file's order."""
+        self.claim(f"{Location(self.spark, path).uri} to {self.topic.address}")
+        position = F.shiftleft(F.xxhash64("_metadata.file_path"), 32) + F.col("_metadata.row_index")
+        events = stream_parquet(self.spark, path, EVENT, self.batch_bytes)
+        return events.withColumn("position", position)
 
     def publish(self, path: str) -> None:
         """Send the events that are waiting at a path, then stop."""
-        self.drain(spread_if_small(self.events_at(path), path))
+        self.drain(self.events_at(path))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
         return self.topic.send(encode(batch), self.change_id(batch_id))
 
-    def messages_sent(self) -> int:
-        """The messages of all batches of this run, each batch counted once."""
-        return self.batches().agg(total("written_rows")).first()[0]
+    def batch_notes(self, written_rows: int) -> dict[str, object]:
+        return {"input_rows": written_rows}
+
+    def messages_sent(self, first_batch_id: int = 0) -> int:
+        """The messages of this run's batches from the given one on, each batch counted once."""
+        batches = self.batches().where(F.col("batch_id") >= first_batch_id)
+        return batches.agg(total("written_rows")).first()[0]
 
     def run_until(
         self, stop: threading.Event, stream: DataFrame, interval: str = DEFAULT_INTERVAL
@@ -74,12 +84,15 @@ class Producer(StreamJob):
 class NumberingProducer(Producer):
     """Publishes waiting events oldest first, in numbered batches of a fixed size.
 
-    The numbered messages go into an outbox table first and are sent from there. A retry therefore
-    keeps their numbers, and a later run continues from the last one. Many tasks send at once, each
-    its own share of the batches in order.
+    The events are sorted into an outbox, so a retry keeps their numbers and a later run continues
+    from the last one. They are then sent in ascending ranges of batches, each by many tasks at
+    once, and each followed by a receipt. A new attempt skips the ranges that have one. A folder
+    takes any range once; on a broker, only the range that was in flight can arrive twice.
     """
 
     name = "numbering_producer"
+    # The order runs across all waiting files.
+    batch_bytes = None
 
     def __init__(
         self,
@@ -88,24 +101,43 @@ class NumberingProducer(Producer):
         output: str | None = None,
         checkpoint: str | None = None,
         batch_size: int = DEFAULT_BATCH_SIZE,
+        range_batches: int = DEFAULT_RANGE_BATCHES,
     ):
-        if batch_size < 1:
-            raise ValueError("batch_size must be at least 1")
+        if min(batch_size, range_batches) < 1:
+            raise ValueError("batch_size and range_batches must be at least 1")
         super().__init__(spark, topic, output, checkpoint)
         self.batch_size = batch_size
-        self.outbox = BatchLog(spark, self.table_path("outbox"), OUTBOX)
+        self.range_batches = range_batches
+        self.outbox = Outbox(spark, self.table_path("outbox"))
+        self.attempt = 1
 
-    def events_at(self, path: str) -> DataFrame:
-        """All waiting files in one micro-batch, because the order runs across all of them."""
-        events = stream_parquet(self.spark, path, EVENT, batch_bytes=None)
-        return events.withColumn("row_in_file", F.col("_metadata.row_index"))
+    def publish(self, path: str) -> None:
+        attempts = self.checkpoint / "attempts"
+        self.attempt = attempts.count("[0-9]*") + 1
+        (attempts / str(self.attempt)).write_text_once("")
+        super().publish(path)
+
+    def range_starts(self, batches: range) -> list[int]:
+        return list(batches[:: self.range_batches])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
-        last_number = self.outbox.read().agg(F.max("batch_no")).first()[0] or 0
-        order = [F.asc_nulls_last(name) for name in SENDING_ORDER]
-        number = F.call_function("div", F.col("position"), F.lit(self.batch_size)) + last_number + 1
-        with cached(batch):
-            messages = encode(numbered(batch, order, "position")).withColumn("batch_no", number)
-        self.outbox.append(messages, self.run_id, batch_id)
-        stored = self.outbox.read_batch(self.run_id, batch_id)
-        return self.topic.send(stored.sortWithinPartitions("batch_no"), self.change_id(batch_id))
+        entry = self.outbox.add(batch, self.change_id(batch_id), self.batch_size, self.range_starts)
+        for batches in entry.ranges():
+            receipt = self.output / "receipts" / f"{batches.start:015d}.json"
+            if not receipt.exists():
+                sent = self.send_range(entry, batches)
+                confirmed = dict(zip(RECEIPT, (batches[0], batches[-1], sent, self.attempt)))
+                receipt.write_text_once(json.dumps(confirmed))
+                log.info("confirmed: %s", confirmed)
+        return sum(size for _, size in entry.slice_sizes)
+
+    def send_range(self, entry: Entry, batches: range) -> int:
+        messages = self.outbox.read_range(entry, batches).withColumn("attempt", F.lit(self.attempt))
+        return self.topic.send(messages, f"{entry.change_id}-{batches.start}", list(HEADERS))
+
+    def receipts(self) -> DataFrame:
+        """Each confirmed range of batches, with its number of messages and its attempt."""
+        folder = self.output / "receipts"
+        if not folder.exists():
+            return empty_frame(self.spark, RECEIPT)
+        return self.spark.read.json(folder.path, ddl(RECEIPT))

@@ -8,56 +8,86 @@ from clickledger.sources.files import Draft, Location
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.job import Consumer
 
-DAY_PREFIX = "arrival_date="
-WAITING_DAYS = "waiting_days"
-
 # While the next day is already waiting, a batch that only moves the watermark on is wasted.
 WITHOUT_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def replay(consumer: Consumer, retained: FolderTopic) -> DataFrame:
-    """Process all retained messages and return the consumer's result.
+    """Process the retained messages that the consumer has not had yet, and return its result.
 
-    Files are read where they lie. Only a consumer that depends on arrival order, given more than
-    fits into one batch, has them sorted into days first. A checkpoint stays with the way in which
-    it began, since the other would bring every message again.
+    A consumer that depends on arrival order gets whole days, oldest first, as many to a batch as
+    the topic's batch size allows. The others read the files where they lie.
     """
-    if (consumer.checkpoint / "offsets").exists():
-        by_day = (consumer.checkpoint / WAITING_DAYS).exists()
-    else:
-        size = Location(retained.spark, retained.path).size()
-        by_day = consumer.needs_arrival_order and size > (retained.batch_bytes or size)
-    if by_day:
-        replay_by_day(consumer, retained.read())
+    if consumer.needs_arrival_order:
+        replay_by_day(consumer, retained, retained.batch_bytes)
     else:
         consumer.consume(retained)
     return consumer.result()
 
 
-def replay_by_day(consumer: Consumer, messages: DataFrame) -> None:
-    """Process the messages in one batch for each UTC date of arrival, oldest first.
+def replay_by_day(consumer: Consumer, retained: FolderTopic, batch_bytes: int | None = 0) -> None:
+    """Process the new messages by UTC date of arrival, by default in one batch for each date.
 
-    All days are written in parallel, each in as many files as it needs. They are then moved one
-    by one into the folder that the running consumer watches. Run again, a replay finishes the days
-    that it started out with, and takes no messages that were added since.
+    The new files are sorted into deliveries in parallel. These are then moved one by one into the
+    folder that the running consumer watches.
     """
-    waiting, inbox = consumer.checkpoint / WAITING_DAYS, Inbox(consumer)
-    if not waiting.exists():
-        with Draft(waiting) as draft:
-            dated = messages.withColumn("arrival_date", utc_date("msg_time"))
-            parquet_writer(dated, "arrival_date").save(draft.path)
-            if consumer.needs_arrival_order:
-                # A last batch without messages closes whatever the final watermark has passed.
-                parquet_writer(messages.limit(0)).save((draft / "end").path)
-            draft.publish()
+    consumer.claim(retained.address)
+    sorter, inbox = DaySorter(consumer, batch_bytes), Inbox(consumer)
+    sorter.consume(retained)
+    consumer.batch_date = inbox.latest_day
     subscription = consumer.subscribe(inbox.topic)
     with consumer.running(subscription, "0 seconds", WITHOUT_IDLE_BATCHES) as query:
         query.processAllAvailable()
-        for name in waiting.names():
-            (waiting / name).move_to(inbox.folder / name)
+        for delivery in sorter.waiting():
+            delivery.move_to(inbox.folder / delivery.name)
             query.processAllAvailable()
 
 
+class DaySorter(Consumer):
+    """Sorts the files that it has not seen yet into deliveries of whole days for a consumer."""
+
+    name = "day_sorter"
+    needs_arrival_order = True
+
+    def __init__(self, consumer: Consumer, batch_bytes: int | None):
+        super().__init__(consumer.spark, (consumer.checkpoint / "sorting").path)
+        self.batch_bytes = batch_bytes
+        self.closes_windows = consumer.needs_arrival_order
+        self.sorted = self.output / "sorted"
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
+        """Store the deliveries, each named after its last day, and return their number."""
+        target = self.sorted / f"{batch_id:010d}"
+        if not target.exists():
+            with Draft(target) as draft:
+                dated = batch.withColumn("arrival_date", utc_date("msg_time"))
+                parquet_writer(dated, "arrival_date").save(draft.path)
+                for days in self._grouped([draft / name for name in draft.names()]):
+                    delivery = draft / f"{target.name}_{days[-1].name.partition('=')[2]}"
+                    for day in days:
+                        day.move_to(delivery / day.name)
+                if self.closes_windows and draft.names():
+                    # A last batch without messages closes whatever the final watermark has passed.
+                    parquet_writer(batch.limit(0)).save((draft / f"{draft.names()[-1]}_end").path)
+                draft.publish()
+        return len(target.names())
+
+    def waiting(self) -> list[Location]:
+        """The deliveries that have not been made, in order."""
+        folders = (self.sorted / name for name in self.sorted.names())
+        return [folder / name for folder in folders for name in folder.names()]
+
+    def _grouped(self, days: list[Location]) -> list[list[Location]]:
+        groups, filled = [], 0
+        for day in days:
+            filled += day.size()
+            if not groups or (self.batch_bytes is not None and filled > self.batch_bytes):
+                groups.append([])
+                filled = day.size()
+            groups[-1].append(day)
+        return groups
+
+
 class Inbox:
     """A folder topic of a consumer's own, to which retained messages are delivered in stages.
 
@@ -74,5 +104,5 @@ class Inbox:
         write_once(messages, self.folder / name)
 
     def latest_day(self) -> str:
-        """The date of the batch that `replay_by_day` is processing, as 'yyyy-MM-dd'."""
-        return self.folder.names()[-1].removeprefix(DAY_PREFIX)
+        """The last date of the batch that `replay_by_day` is processing, as 'yyyy-MM-dd'."""
+        return self.folder.last("[0-9]*").name.split("_")[1]

@@ -1,28 +1,18 @@
 """Consumers that keep totals in Spark's state store and log each new version of them."""
 
-from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import click_bid, count_track, money, total
 from clickledger.functions.times import utc_date
 from clickledger.operators.events import LATENESS_LIMIT, decode, timely_events
-from clickledger.operators.hourly import (
-    STREAM_SOURCE,
-    expiring_hourly_tallies,
-    fact_rows,
-    hour_key_text,
-    hourly_tallies,
-    with_bid_measures,
-)
+from clickledger.operators.hourly import expiring_hourly_tallies, with_bid_measures
 from clickledger.operators.keyed import first_per_key
 from clickledger.operators.sketches import distinct_sketch
-from clickledger.schema import FACT, FACT_LOG, HOUR_KEY, TALLIES, Fields
+from clickledger.schema import HOUR_KEY, Fields
 from clickledger.sinks.batch_log import BatchLog
-from clickledger.sinks.database_tables import DatabaseFactLog, KeyedFacts
-from clickledger.sources.database import Database
 from clickledger.streaming.job import Consumer
 
 
@@ -48,77 +38,6 @@ class RunningTotals(Consumer):
         return self.newest_versions().select(*self.key, *self.figures)
 
 
-class HourlyFactConsumer(RunningTotals):
-    """Hourly facts with their company. Every message counts, however late or unreadable.
-
-    `read_jobs` is called for each batch, so new jobs get their company without a restart. The log
-    is the table `fact_log`, in the database if one is given and otherwise in the output folder. No
-    hour ever closes, so the state grows with the keys; `WatermarkedFactConsumer` bounds it.
-    """
-
-    name = "hourly_fact"
-    key = HOUR_KEY
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        read_jobs: Callable[[], DataFrame],
-        output: str | None = None,
-        checkpoint: str | None = None,
-        database: Database | None = None,
-    ):
-        super().__init__(spark, output, checkpoint)
-        self.read_jobs = read_jobs
-        self.database = database
-
-    @cached_property
-    def log(self) -> BatchLog | DatabaseFactLog:
-        if self.database:
-            return DatabaseFactLog(self.database, "fact_log")
-        return self.batch_log("fact_log", FACT_LOG | TALLIES)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_tallies(decode(stream))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
-        # Derived from the row rather than counted, so that a retried task gives the same ids.
-        row_id = F.xxhash64(F.lit(self.change_id(batch_id)), hour_key_text())
-        rows = fact_rows(batch, self.read_jobs(), STREAM_SOURCE).withColumn("id", row_id)
-        return super().write_batch(rows, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.newest_versions().select(*FACT)
-
-
-class KeyedFactConsumer(HourlyFactConsumer):
-    """Upserts hourly facts into the database table `hourly_fact`, whose plain sums are right.
-
-    A batch writes only the keys that it touched. The totals come from the checkpoint, so a run
-    with a new one has to start from the earliest message.
-    """
-
-    name = "keyed_fact"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        read_jobs: Callable[[], DataFrame],
-        output: str | None = None,
-        checkpoint: str | None = None,
-        database: Database | None = None,
-    ):
-        if database is None:
-            raise ValueError(f"the consumer {self.name} needs a database")
-        super().__init__(spark, read_jobs, output, checkpoint, database)
-        self.facts = KeyedFacts(database, "hourly_fact")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> int:
-        return self.facts.upsert(fact_rows(batch, self.read_jobs(), STREAM_SOURCE))
-
-    def result(self) -> DataFrame:
-        return self.facts.read()
-
-
 class WatermarkedFactConsumer(RunningTotals):
     """Hourly totals that stop changing, and leave the state, ten minutes after the hour ends."""
 

@@ -77,7 +77,40 @@ def build(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {
+        "campaign_budgets": [_budget(rng) | {"id": id_} for id_ in range(300)],
+        "publisher_invoices": [_invoice(rng) | {"id": id_} for id_ in range(120)],
+        "click_verdicts": [_verdict(rng) | {"id": id_} for id_ in range(1500)],
+    }
+
+
+def _budget(rng: random.Random) -> dict:
+    first = date(2025, 6, 10) + timedelta(days=rng.randrange(24))
+    return {
+        "campaign_id": rng.choice([*CAMPAIGNS, 77]),
+        "first_date": rng.choice([first] * 9 + [None]),
+        "last_date": first + timedelta(days=rng.choice([-1, 0, 1, 10, 90])),
+        "amount": rng.choice([None, -1, 0, 1, 100, 1000, 5000, 30_000, 2**33, GREATEST_ID]),
+    }
+
+
+def _invoice(rng: random.Random) -> dict:
+    return {
+        "invoice_no": rng.randrange(60),
+        "publisher_id": rng.choice(PUBLISHERS),
+        "billing_month": rng.choice([date(2025, 6, 1), date(2025, 6, 30), date(2025, 8, 1), None]),
+        "billed_clicks": rng.choice([0, 5, -2, None]),
+        "billed_amount": rng.choice([0, 900, -40, None]),
+    }
+
+
+def _verdict(rng: random.Random) -> dict:
+    return {
+        "job_id": rng.choice(JOBS),
+        "publisher_id": rng.choice(PUBLISHERS),
+        "dates": rng.choice([None, *(date(2025, 6, day) for day in range(12, 31))]),
+        "verdict": rng.choice(["valid", "valid", "invalid", "invalid", "Invalid", "pending", None]),
+    }
 
 
 def _create_time(rng: random.Random, time) -> str | None:

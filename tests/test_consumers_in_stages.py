@@ -17,6 +17,7 @@ from clickledger.sources.database import embedded_database
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.append_only import ArchiveConsumer, ClosedHourConsumer
 from clickledger.streaming.catalog import CONSUMERS
+from clickledger.streaming.repairs import RepairingConsumer
 from clickledger.streaming.replay import replay
 from tests.support import add_file, assert_matches_sql, at, records, rows, sql_rows
 
@@ -82,13 +83,24 @@ def test_a_broken_run_finds_what_an_unbroken_one_does(consume_in_stages, odd_dir
     assert_matches_sql(consume_in_stages(name).result(), STATEMENTS[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", ["hourly_fact", "keyed_fact"])
+@pytest.mark.parametrize("name", ["hourly_fact", "keyed_fact", "plain_table"])
 def test_a_broken_run_leaves_the_same_facts_in_a_database(spark, consume_in_stages, odd_dir, name):
     with embedded_database(spark) as database:
         consumer = consume_in_stages(name, database=database)
         assert_matches_sql(consumer.result(), "stream_hourly_fact", odd_dir)
 
 
+def test_a_retried_repair_counts_nothing_twice_and_clears_the_quarantine(spark, odd_dir, tmp_path):
+    started = partial(RepairingConsumer, spark, lambda: job_table(spark, odd_dir), str(tmp_path))
+    topic, consumer = retained_topic(spark, odd_dir), started()
+    with pytest.raises(StreamingQueryException, match="lost before the commit"):
+        fail_after_writing(started()).consume(topic)
+    assert_matches_sql(replay(consumer, topic), "quarantine_replay_fact", odd_dir)
+    counts = [count for (count,) in rows(consumer.result(), "messages_after") if count]
+    assert len(counts) == consumer.facts.read().count()
+    assert sum(counts) + consumer.quarantine.read().count() == topic.read().count()
+
+
 def test_sketches_survive_restarts(consume_in_stages, odd_dir):
     # Sketches of this few values are exact.
     exact = """SELECT dates, publisher_id, count(*), count(DISTINCT create_time),

@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 
 from clickledger.plans.catalog import PLANS
 from clickledger.plans.inputs import input_table
-from clickledger.schema import FACT_LOG
+from clickledger.schema import FACT, FACT_LOG
 from clickledger.session import session_settings
 from clickledger.sinks.database_tables import KeyedFacts, NumberedFacts, read_jobs, seed_jobs
+from clickledger.sources import database as database_module
 from clickledger.sources.database import (
     PASSWORD_VARIABLE,
     SETTING_PREFIX,
@@ -17,8 +18,17 @@ from clickledger.sources.database import (
     embedded_database,
 )
 from clickledger.sources.topics import FolderTopic
-from clickledger.streaming.running_totals import HourlyFactConsumer
-from tests.support import add_file, assert_matches_sql, event, message, physical_plan, rows
+from clickledger.streaming.hourly_facts import HourlyFactConsumer
+from clickledger.streaming.job import LostCheckpointError
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    event,
+    message,
+    physical_plan,
+    rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -68,7 +78,6 @@ def test_no_rows_leave_the_database_untouched(database, frame):
 def test_repeated_loads_and_tasks_leave_one_copy(database, frame, monkeypatch):
     facts, label = NumberedFacts(database, "facts"), "long é " * 10_000
     staged = frame("fact_stage", [{"id": 1, "sources": label}, {"id": 2}])
-    facts.append(staged)
 
     def append_twice_once(*arguments):
         monkeypatch.undo()
@@ -76,10 +85,55 @@ def test_repeated_loads_and_tasks_leave_one_copy(database, frame, monkeypatch):
         return Database.append(*arguments)
 
     monkeypatch.setattr(Database, "append", append_twice_once)
-    assert facts.append(staged) == 2
+    assert [facts.append(staged), facts.append(staged)] == [2, 2]
     assert rows(facts.read(), "id", "sources") == [(1, label), (2, None)]
 
 
+def test_another_stage_erases_nothing_and_every_date_survives(database, frame):
+    facts, days = NumberedFacts(database, "facts"), [date.min, date(1582, 10, 10), date.max, None]
+    for day in days:
+        facts.append(frame("fact_stage", [{"id": 1, "dates": day}]))
+    assert rows(facts.read(), "id", "dates") == [(1, day) for day in days]
+
+
+def test_a_stopped_load_goes_on_after_its_last_part(database, frame, monkeypatch):
+    facts, transact, parts = NumberedFacts(database, "facts"), Database.transact, []
+
+    def fail_once(self, *statements):
+        if statements[0].startswith("INSERT INTO facts"):
+            parts.append(statements)
+            if len(parts) == 3:
+                raise ConnectionError("lost")
+        transact(self, *statements)
+
+    monkeypatch.setattr(database_module, "ROWS_PER_TRANSACTION", 20)
+    monkeypatch.setattr(Database, "transact", fail_once)
+    staged = frame("fact_stage", [{"id": number} for number in range(100)])
+    with pytest.raises(ConnectionError):
+        facts.append(staged)
+    assert 0 < facts.read().count() < 100
+    facts.append(staged)
+    assert rows(facts.read(), "id") == rows(staged, "id")
+    assert len(parts) == 6
+
+
+def test_the_consumer_appends_to_named_tables_made_by_plain_sql(spark, database, tmp_path):
+    columns = ", ".join(map(" ".join, FACT.items())).replace("string", "VARCHAR(40)")
+    database.transact(
+        "CREATE TABLE ads (id BIGINT, company_id INT)",
+        "INSERT INTO ads VALUES (1, 7)",
+        f"CREATE TABLE ad_facts ({columns})",
+        "INSERT INTO ad_facts (job_id, clicks) VALUES (1, 9), (1, 9)",
+    )
+    data = write_tables(tmp_path, tracking_messages=[message(0, event())])
+    with session_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+        result = PLANS["stream_into_sql_table"](spark, data, table="ad_facts", jobs="ads")
+        with pytest.raises(LostCheckpointError):
+            PLANS["stream_into_sql_table"](spark, data, table="ad_facts", jobs="ads")
+    assert result.dtypes == list(FACT.items())
+    assert rows(result, "clicks", "company_id") == [(1, 7), (9, None), (9, None)]
+
+
 def test_an_upsert_matches_null_keys(database, frame):
     def fact(job_id, group_id, clicks):
         return {"dates": date(2025, 6, 2), "job_id": job_id, "group_id": group_id, "clicks": clicks}

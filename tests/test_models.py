@@ -108,6 +108,58 @@ def test_the_forecast_beats_repeating_last_week(spark, events_dir, has_patterns)
         assert learned / sum(abs(naive - actual) for *_, actual, naive, _ in forecast) <= 0.9
 
 
+def test_clicks_of_any_age_count_in_a_forecast(spark, tmp_path):
+    old = [event(at(CUTOFF) - timedelta(days=age)) for age in range(29, 89)] * 20
+    data = write_tables(tmp_path, tracking_events=old)
+    forecast = predictions.campaign_click_forecast(spark, data)
+    assert [1 < clicks < 20 for (clicks,) in rows(forecast, "forecast_clicks")] == [True] * 7
+
+
+def test_recommendations_equal_scoring_every_job_and_publisher(spark, odd_dir):
+    jobs_of, used = defaultdict(set), defaultdict(set)
+    for job, publisher in sql_rows(odd_dir, ROUTES + BEFORE):
+        jobs_of[publisher].add(job)
+        used[job].add(publisher)
+
+    def rank(job, other):
+        shares = [len(jobs_of[own] & jobs_of[other]) / len(jobs_of[own]) for own in used[job]]
+        return -sum(int(share * 10**9) for share in shares), -len(jobs_of[other]), other
+
+    best = {job: sorted(rank(job, other) for other in jobs_of.keys() - used[job]) for job in used}
+    expected = [(job, no, pick[2]) for job in used for no, pick in enumerate(best[job][:3], 1)]
+    picks = predictions.publisher_recommendations(spark, odd_dir)
+    assert rows(picks, "job_id", "pick_no", "publisher_id") == expected
+
+
+def test_the_backtest_ranks_invalid_cells_first(spark, events_dir, has_patterns):
+    tested = predictions.invalid_click_backtest(spark, events_dir)
+    assert rows(tested, "dates", "job_id", "publisher_id", "clicks", "label") == sql_rows(
+        events_dir,
+        f"""SELECT dates, job_id, publisher_id, clicks, (verdict = 'invalid')::INT
+        FROM ({CELLS + HELD_OUT}) JOIN click_verdicts USING (dates, job_id, publisher_id)
+        QUALIFY id = max(id) OVER (PARTITION BY dates, job_id, publisher_id)
+            AND verdict IN ('valid', 'invalid')""",
+    )
+    figures = np.array(rows(tested, "label", "score", "hit_rate", "caught_share")).reshape(-1, 4)
+    labels, scores = figures[:, 0], figures[:, 1]
+    for _, score, hit_rate, caught_share in figures:
+        flagged = labels[scores >= score]
+        assert (hit_rate, caught_share) == (flagged.mean(), flagged.sum() / labels.sum())
+    if has_patterns:
+        wins = np.sign(scores[labels == 1, None] - scores[labels == 0])
+        assert (wins.mean() + 1) / 2 >= 0.75
+
+
+def test_held_out_verdicts_change_no_score(spark, odd_dir, tmp_path):
+    tables, other = odd_tables.build(seed=1), {"valid": "invalid", "invalid": "valid"}
+    for row in tables["click_verdicts"]:
+        if str(row["dates"]) >= CUTOFF:
+            row["verdict"] = other.get(row["verdict"])
+    folders = odd_dir, write_tables(tmp_path, **tables)
+    tests = [predictions.invalid_click_backtest(spark, folder) for folder in folders]
+    assert_same_rows(*(rows(test, "dates", "job_id", "publisher_id", "score") for test in tests))
+
+
 def test_recommendations_hit_as_often_as_the_most_used_publishers(spark, events_dir, has_patterns):
     history = set(sql_rows(events_dir, ROUTES + BEFORE))
     jobs_of = Counter(publisher for _, publisher in history)

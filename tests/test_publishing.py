@@ -1,12 +1,13 @@
 """Published messages, read back with Python's JSON parser, must be exactly the stored events."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from clickledger.plans.inputs import raw_messages
+from clickledger.plans.rehearsals import publish_confirmed_partitions
 from clickledger.plans.runs import publish_events_batch, publish_events_stream
 from clickledger.schema import EVENT
 from clickledger.session import session_settings
@@ -58,6 +59,21 @@ def test_batches_hold_fifty_events_each_oldest_first(spark, data_dir, stored, tm
     assert rows(on_topic) == rows(outbox, "msg_key", "msg_value")
 
 
+def test_a_second_attempt_finishes_in_order_without_gaps(spark, data_dir, stored):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        messages = rows(publish_confirmed_partitions(spark, data_dir))
+    partitions, homes, half = defaultdict(list), {}, -(-len(stored) // 50) // 2
+    for partition, offset, batch_no, attempt, key, create_time, ts in messages:
+        assert offset == len(partitions[partition]) and 0 <= partition < 12
+        assert key is None or homes.setdefault(key, partition) == partition
+        assert attempt == (1 if batch_no <= half else 2)
+        sent = {"ts": ts, "create_time": create_time, "job_id": key and int(key)}
+        partitions[partition].append((batch_no, sending_order(sent)))
+    assert all(own == sorted(own) for own in partitions.values())
+    in_order = enumerate(sorted(map(sending_order, stored)))
+    assert sorted(sum(partitions.values(), [])) == [(at // 50 + 1, order) for at, order in in_order]
+
+
 def test_a_batch_needs_room_for_an_event(spark, empty_dir):
     with pytest.raises(ValueError, match="batch_size"):
         publish_events_batch(spark, empty_dir, batch_size=0)

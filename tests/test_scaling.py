@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from clickledger import session
 from clickledger.operators.dimensions import with_company
 from clickledger.plans.catalog import PLANS
-from clickledger.plans.inputs import messages_to_parse
 from clickledger.session import SHARED_FOLDER_SETTING, new_folder, session_settings
-from clickledger.sources.files import Location
 from tests.support import physical_plan, rows
 
 # Sizes at which the tests' small tables count as large.
@@ -76,11 +74,8 @@ def test_a_job_table_too_large_to_broadcast_splits_the_hot_job(spark):
     assert len({task for job_id, _, task in placed if job_id == 0}) > 1
 
 
-def test_only_a_small_topic_is_shuffled_before_parsing(spark, large_sample_dir, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    assert "Exchange" in physical_plan(messages_to_parse(spark, large_sample_dir))
-    monkeypatch.setattr(Location, "size", lambda _: 2**30)
-    assert "Exchange" not in physical_plan(messages_to_parse(spark, large_sample_dir))
+def test_decoding_shuffles_nothing(spark, large_sample_dir):
+    assert "Exchange" not in physical_plan(PLANS["decode_messages"](spark, large_sample_dir))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

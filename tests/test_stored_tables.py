@@ -8,11 +8,12 @@ import pytest
 from clickledger.plans import fact_upkeep, messages
 from clickledger.plans.catalog import PLANS
 from clickledger.plans.inputs import fact_log
-from clickledger.schema import EVENT, FACT, FACT_LOG, LEGACY_LINE, MESSAGE, REJECT, without
+from clickledger.schema import EVENT, FACT, FACT_LOG, LEGACY_LINE, REJECT, without
 from clickledger.session import session_settings
 from clickledger.sinks.snapshots import Snapshots
 from clickledger.sources.legacy_csv import HEADER
 from clickledger.sources.tables import table_path
+from clickledger.sources.topics import FolderTopic
 from tests.support import assert_matches_sql, event, message, rows, write_tables
 
 
@@ -27,7 +28,14 @@ def stored(spark, output):
 
 
 @pytest.mark.parametrize(
-    "name", ["batch_hourly_fact", "legacy_fact_import", "fact_latest_version", "store_topic_merge"]
+    "name",
+    [
+        "batch_hourly_fact",
+        "legacy_fact_import",
+        "fact_latest_version",
+        "store_topic_merge",
+        "fact_table_dashboard",
+    ],
 )
 def test_a_second_run_changes_nothing(spark, odd_dir, output, name):
     PLANS[name](spark, odd_dir, output)
@@ -81,11 +89,13 @@ def test_each_message_is_stored_as_a_good_event_or_as_a_reject(spark, tmp_path,
     assert rows(stored("quarantine", REJECT)) == [(*sent[1].values(), "unreadable")]
 
 
-def test_repaired_events_are_stored_as_well_formed_messages(spark, tmp_path, output, stored):
+def test_repaired_events_are_stored_once_as_well_formed_messages(spark, tmp_path, output):
     mistyped = event("2025-07-01T10:00:00.9", bid=1.0, job_id="1")
     data = write_tables(tmp_path, tracking_messages=[message(0, event()), message(1, mistyped)])
-    messages.repair_mistyped_messages(spark, data, output)
-    ((offset, _, _, key, value),) = rows(stored("repaired_messages", MESSAGE))
+    for _ in range(2):
+        messages.repair_mistyped_messages(spark, data, output)
+    topic = FolderTopic(spark, table_path(output, "repaired_messages"))
+    ((offset, _, _, key, value),) = rows(topic.read())
     assert (offset, key) == (1, b"1")
     assert value.decode() == json.dumps(event(), separators=(",", ":"))
 

@@ -7,9 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from clickledger.operators.gates import GateError
 from clickledger.plans import dashboard, runs
+from clickledger.session import session_settings
+from clickledger.sinks.database_tables import seed_jobs
+from clickledger.sources.database import SETTING_PREFIX, embedded_database
 from clickledger.sources.topics import FolderTopic
+from clickledger.streaming.hourly_facts import HourlyFactConsumer
+from clickledger.streaming.journal import JournalError, Recorder
 from clickledger.streaming.producers import NumberingProducer, Producer
-from clickledger.streaming.running_totals import HourlyFactConsumer, PartitionTotalsConsumer
+from clickledger.streaming.running_totals import PartitionTotalsConsumer
 from tests.support import add_file, event, message, records, rows, sql_rows, write_tables
 
 
@@ -120,11 +125,35 @@ def test_batch_numbers_survive_a_failed_send_and_continue(spark, topic, tmp_path
     assert topic.read().count() == producer.messages_sent() == 4
 
 
+def test_each_scheduled_run_is_verified_on_its_own_rows(spark, tmp_path):
+    def run(key):
+        return rows(runs.scheduled_run(spark, str(tmp_path), str(tmp_path / "output"), run_key=key))
+
+    add_file(tmp_path / "master_job.parquet", "master_job", [{"id": 1}])
+    add_file(tmp_path / "tracking_events.parquet", "tracking_events", [event(), event(job_id=2)])
+    assert run("12:00") == [(1, 2, 2, 2, 0, 2.0, "pass")]
+    with pytest.raises(GateError, match="empty"):
+        run("12:01")
+    add_file(tmp_path / "tracking_events.parquet", "tracking_events", [event(bid=5)])
+    assert run("12:02") == [(1, 1, 1, 1, 0, 5.0, "pass")]
+    assert run("12:00") == [(1, 2, 2, 2, 0, 2.0, "pass")]
+
+
+def test_what_a_batch_wrote_is_noted_before_its_commit(hourly, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(Recorder, "onQueryProgress", lambda *_: None)
+    add_file(tmp_path / "topic", "tracking_messages", [message(0, event())])
+    hourly.consume(topic)
+    assert rows(hourly.batches(), "batch_id", "written_rows") == [(0, 1)]
+    next((tmp_path / "output").rglob("*-written-0.json")).unlink()
+    with pytest.raises(JournalError, match="only 0 of 1"):
+        hourly.batches()
+
+
 def test_a_retried_scheduled_run_counts_nothing_twice(spark, tmp_path):
     events, jobs = [event(bid=2), event(bid=2), event(track="conversion")], [{"id": 1}]
     data = write_tables(tmp_path / "data", tracking_events=events, master_job=jobs)
     for _ in range(2):
-        report = runs.scheduled_run(spark, data, str(tmp_path / "output"))
+        report = runs.scheduled_run(spark, data, str(tmp_path / "output"), run_key="noon")
         assert rows(report) == [(1, 3, 1, 2, 1, 4.0, "pass")]
 
 
@@ -145,3 +174,12 @@ def test_a_live_run_consumes_all_that_it_publishes(spark, odd_dir):
     report = runs.stream_broker_live_run(spark, odd_dir, interval="1 second")
     figures = rows(report, "published", "consumed", "total_clicks", "status", "topic_kind")
     assert figures == [(events, events, clicks, "pass", "folder")]
+
+
+def test_a_live_run_keeps_jobs_and_facts_in_a_database(spark, frame, tmp_path):
+    data = write_tables(tmp_path, tracking_events=[event(), event()])
+    with embedded_database(spark) as database:
+        seed_jobs(database, frame("master_job", [{"id": 1}]))
+        with session_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+            report = runs.stream_broker_live_run(spark, data, interval="1 second")
+        assert rows(report, "job_rows", "total_clicks", "store_kind") == [(1, 2, "database")]

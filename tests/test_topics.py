@@ -3,12 +3,17 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.operators.events import encode
+from clickledger.operators.topic_health import offset_gaps
 from clickledger.schema import MESSAGE
 from clickledger.session import session_settings
 from clickledger.sources.topics import FolderTopic, KafkaTopic, open_topic
 from clickledger.streaming.alerts import SilenceConsumer
+from clickledger.streaming.producers import NumberingProducer
 from clickledger.streaming.running_totals import PartitionTotalsConsumer
 from tests.support import add_file, event, message, rows
 
@@ -62,6 +67,45 @@ def test_a_folder_takes_each_batch_once_under_new_offsets(spark, frame, tmp_path
     assert [topic.send(batch, name) for name in ("a", "a", "b")] == [2, 2, 2]
     assert rows(topic.read(), "msg_key") == [(b"1",), (b"1",), (None,), (None,)]
     assert len(set(rows(topic.read(), "msg_partition", "msg_offset"))) == 4
+    assert len(set(rows(topic.read().where("msg_key IS NOT NULL"), "msg_partition"))) == 1
+    assert rows(offset_gaps(topic.read())) == []
+
+
+def test_a_broker_gets_no_confirmed_range_again(spark, tmp_path, monkeypatch):
+    sends = []
+
+    def save(writer, format, **options):
+        assert (format, options["topic"]) == ("kafka", "clicks")
+        sends.append(options)
+        if len(sends) == 3:
+            raise ConnectionError("no broker")
+        writer.parquet(str(tmp_path / "broker"), mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    add_file(tmp_path / "events", "tracking_events", [event(job_id=job) for job in range(10, 25)])
+    topic = KafkaTopic(spark, "a:1", "clicks")
+    producer = NumberingProducer(spark, topic, batch_size=2, range_batches=2)
+    with pytest.raises(StreamingQueryException, match="no broker"):
+        producer.publish(str(tmp_path / "events"))
+    producer.publish(str(tmp_path / "events"))
+    received = spark.read.parquet(str(tmp_path / "broker"))
+    found = received.selectExpr("int(string(key))", "int(string(headers[0].value))")
+    assert rows(found) == [(10 + place, place // 2 + 1) for place in range(15)]
+    assert rows(producer.receipts()) == [(1, 2, 4, 1), (3, 4, 4, 1), (5, 6, 4, 2), (7, 8, 3, 2)]
+
+
+def test_a_consumer_reads_the_connectors_records(spark, tmp_path, monkeypatch):
+    def load(reader, format, **options):
+        assert (format, options["subscribe"]) == ("kafka", "clicks")
+        return reader.schema(CONNECTOR_RECORD).parquet(str(tmp_path / "broker"))
+
+    sent = message(7, event(bid=3))
+    record = (sent["msg_key"], sent["msg_value"], "clicks", 2, 7, sent["msg_time"])
+    spark.createDataFrame([record], CONNECTOR_RECORD).write.parquet(str(tmp_path / "broker"))
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    consumer = PartitionTotalsConsumer(spark)
+    consumer.consume(KafkaTopic(spark, "a:1", "clicks"))
+    assert rows(consumer.result()) == [(2, 1, 7, 7, 1, 3.0)]
 
 
 def test_a_file_that_was_written_long_ago_is_still_new(spark, tmp_path):
