@@ -5,7 +5,8 @@ WITH verdicts AS (
     SELECT publisher_id, dates, bid,
            CASE WHEN create_time IS NOT NULL AND row_number() OVER (
                     PARTITION BY create_time, bid, campaign_id, group_id, job_id, publisher_id, ts
-                ) > 1 THEN 'copy' WHEN verdict = 'invalid' THEN 'disputed' ELSE 'payable' END AS kind
+                ) > 1 THEN 'copy'
+                WHEN verdict = 'invalid' THEN 'disputed' ELSE 'payable' END AS kind
     FROM timed_events LEFT JOIN verdicts USING (job_id, publisher_id, dates)
     WHERE custom_track = 'click'
 ), invoices AS (
