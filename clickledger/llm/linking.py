@@ -3,8 +3,8 @@
 A bucket of near copies can be huge, and its pairs are never listed:
 
 1. Each member is verified against the bucket's leader, which connects most of a true group.
-2. Members outside the leader's component meet all the others in bounded tiles. Parity sketches rule
-   out most pairs there, and each member's few nearest remaining partners are verified.
+2. A leader's followers outside its component meet all its other followers in bounded tiles. Parity
+   sketches rule out most pairs there, and each one's few nearest remaining partners are verified.
 3. If that held partners back, the tiles are formed again for the components that are still apart,
    and every remaining pair is verified.
 
@@ -45,21 +45,11 @@ class Similarity:
     verify: Callable[[bytes, bytes], bool]
 
 
-def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """Add each bucket's `leader`. Of buckets with the same members only one stays."""
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            F.min(F.when(F.col("leads"), F.col("node"))).alias("leader"),
-            F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("node")).alias("roll"),
-        )
-        .where("leader IS NOT NULL AND members > 1")
-        .groupBy("leader", "members", "roll")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "leader")
-    )
-    return join_lookup(members.drop("leads"), buckets, ["bucket"], "inner")
+def _followers(members: DataFrame) -> DataFrame:
+    """Each `leader` with each other `node` of its buckets, once however many they share."""
+    leaders = members.where("leads").groupBy("bucket").agg(F.min("node").alias("leader"))
+    following = join_lookup(members, leaders, ["bucket"], "inner").where("node != leader")
+    return following.select("leader", "node").distinct()
 
 
 def _verified(pairs: DataFrame, items: DataFrame, verify: Callable) -> DataFrame:
@@ -81,20 +71,20 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(members: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
-    """One row for each pair of blocks of a bucket, unless both lie in the leader's component."""
+def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
+    """One row for each pair of blocks of a leader's followers, unless both lie in its component."""
     leader_roots = roots.toDF("leader", "leader_root")
     followers = materialize(
-        with_root(members.where("node != leader"), roots)
+        with_root(following, roots)
         .join(items.select("node", F.length("sketch").alias("bytes")), "node")
         .join(leader_roots, "leader", "left")
         .withColumn("outside", F.col("root") != F.coalesce("leader_root", "leader"))
-        .select("bucket", "node", "root", "outside", "bytes")
+        .select("leader", "node", "root", "outside", "bytes")
     )
     outside = F.col("outside")
     room = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_MEMBERS))
     unsettled = (
-        followers.groupBy("bucket")
+        followers.groupBy("leader")
         .agg(
             F.ceil(F.sum(F.when(outside, room)) / BLOCK_BYTES).alias("outer"),
             F.ceil(F.sum(F.when(outside, 0).otherwise(room)) / BLOCK_BYTES).alias("inner"),
@@ -106,12 +96,12 @@ def _tiles(members: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
     block = F.when(outside, F.pmod("node", outer)).otherwise(outer + F.pmod("node", inner))
     facing = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        join_lookup(followers, unsettled, ["bucket"], "inner")
+        join_lookup(followers, unsettled, ["leader"], "inner")
         .join(items.select("node", "size", "sketch"), "node")
         .withColumns({"block": block, "facing": F.explode(facing)})
-        .groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
+        .groupBy("leader", F.least("block", "facing"), F.greatest("block", "facing"))
         .agg(F.collect_list(F.struct("node", "root", "size", "block", "facing", "sketch")))
-        .toDF("bucket", "first_block", "second_block", "members")
+        .toDF("leader", "first_block", "second_block", "members")
     )
 
 
@@ -185,14 +175,16 @@ def linked_roots(members: DataFrame, similarity: Similarity) -> DataFrame:
     `members` has distinct rows of `bucket` and `node`. Two similar nodes must share a bucket in
     which at least one member `leads`.
     """
-    members = materialize(_distinct_buckets(materialize(members)))
-    items = materialize(similarity.describe(members.select("node").distinct()))
-    stars = members.where("node != leader").select(
+    following = materialize(_followers(materialize(members)))
+    nodes = following.select(F.explode(F.array("leader", "node")).alias("node"))
+    items = materialize(similarity.describe(nodes.distinct()))
+    stars = following.select(
         F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
     )
     roots = component_roots(_verified(stars.distinct(), items, similarity.verify))
     for nearest in (NEAREST_PARTNERS, None):
-        pairs = materialize(_screened(_tiles(members, items, roots), similarity.allowance, nearest))
+        tiles = _tiles(following, items, roots)
+        pairs = materialize(_screened(tiles, similarity.allowance, nearest))
         count, held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
         if count:
             roots = component_roots(roots.union(_verified(pairs, items, similarity.verify)))
