@@ -166,7 +166,7 @@ def _profiles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _rarest_blocks(blocks: DataFrame) -> DataFrame:
     """Each set's shared blocks, less as many of the most frequent as it can spare."""
-    blocks = materialize(blocks).distinct()
+    blocks = materialize(blocks.distinct())
     holders = blocks.groupBy("key").agg(F.count("*").alias("holders"))
     most_frequent = Window.partitionBy("owner", "band").orderBy(F.desc("holders"), "key")
     return (
