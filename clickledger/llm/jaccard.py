@@ -51,7 +51,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words with A to Z in lower case, and each text's number of words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     coded = split.flatten().cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, np.asarray(coded.dictionary)), np.uint64)
     # White space at either end of a text leaves an empty part.
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
     bounds = offsets_of(is_word)[offsets_of(split.value_lengths().to_numpy())]
