@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clickledger.llm.batches import Batches, bounded, map_batches, map_partitions
 from clickledger.llm.tokenizing import load_tokenizer
 from clickledger.llm.words import or_empty
-from clickledger.session import materialize
+from clickledger.session import materialize, new_folder
 
 # A candidate is a value that is assigned to a name, or a long run of the characters of keys.
 ASSIGNED_VALUE = r"""[=:][ \t]*["']?(?!//)([^\s"'=,;]{6,}=*)"""
@@ -184,7 +184,10 @@ class SecretFilter:
                 numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=0
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(examples), dictionary)
+        # A freshly fitted forest holds on to its session, which cannot always be sent to executors.
+        stored = new_folder(labelled.sparkSession, "secret-forest")
+        Pipeline(stages=stages).fit(examples).save(stored)
+        return cls(PipelineModel.load(stored), dictionary)
 
     def score(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each finding's `probability` of being real, and the verdict `is_secret`."""
