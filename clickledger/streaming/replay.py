@@ -52,7 +52,7 @@ class DaySorter(Consumer):
     def __init__(self, consumer: Consumer, batch_bytes: int | None):
         super().__init__(consumer.spark, (consumer.checkpoint / "sorting").path)
         self.batch_bytes = batch_bytes
-        self.closes_windows = consumer.needs_arrival_order
+        self.closes_windows = consumer.needs_arrival_order and consumer.output_mode == "append"
         self.sorted = self.output / "sorted"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
