@@ -16,7 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,6 +179,7 @@ class SecretFilter:
             CountVectorizer(
                 inputCol="context", outputCol="words", vocabSize=context_words, binary=True
             ),
+            VectorSizeHint(inputCol="shape", size=len(_shape("", _word_finder(())))),
             VectorAssembler(inputCols=["shape", "words"], outputCol="features"),
             RandomForestClassifier(
                 numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=0
