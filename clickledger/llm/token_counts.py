@@ -22,13 +22,10 @@ from clickledger.llm.tokenizing import (
     ID,
     TEXT_BATCH_BYTES,
     TextEncoder,
-    encodes_wordwise,
+    is_byte_level,
     load_tokenizer,
 )
 
-# Options of a BPE model that change how it merges.
-OTHER_MERGE_RULES = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-
 
 class MergeTable:
     """The merges of a vocabulary as (left, right, merged) ids, in order of rank."""
@@ -79,13 +76,7 @@ class ArrayMerger:
     def __init__(self, path: str):
         tokenizer, settings = load_tokenizer(path)
         model, added = settings["model"], settings["added_tokens"]
-        if not (
-            encodes_wordwise(settings)
-            and settings["normalizer"] is None
-            and (settings["pre_tokenizer"]["type"], model["type"]) == ("ByteLevel", "BPE")
-            and not any(model.get(option) for option in OTHER_MERGE_RULES)
-            and not any(token["lstrip"] or token["single_word"] for token in added)
-        ):
+        if not is_byte_level(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         vocabulary = model["vocab"]
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -107,8 +98,9 @@ class ArrayMerger:
                 found += [[self._letters[c] for c in token] for token, _ in self._split(part)]
         return found
 
-    def __call__(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        nested = pa.array(map(self._pre_tokens, strings), pa.list_(pa.list_(pa.int64())))
+    def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = map(self._pre_tokens, np.asarray(strings))
+        nested = pa.array(split, pa.list_(pa.list_(pa.int64())))
         sequences = nested.flatten()
         symbols, owners = self._table.merge(
             sequences.flatten().to_numpy(), owners_of(sequences.value_lengths().to_numpy())

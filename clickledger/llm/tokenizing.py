@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickledger.llm.batches import map_batches, pack, unpack
 from clickledger.llm.ragged import offsets_of
@@ -22,14 +23,18 @@ ID = np.dtype("<u4")
 
 TEXT_BATCH_BYTES = 4 * 2**20
 WORDS_PER_CALL = 8192
-# A worker forgets the words it has encoded once they and their ids take this much memory.
+WORDS_PER_STRING = 64
+# A worker forgets some of its words once they and their ids take this much memory.
 CACHE_BYTES = 48 * 2**20
 
 # Split patterns under which no token joins a word to the white space after it.
 WORDWISE_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
+# Options of a BPE model that change how it merges.
+OTHER_MERGE_RULES = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+
 # From strings to all their ids in one array, and the number of ids of each.
-EncodeStrings = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+EncodeStrings = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,12 +84,31 @@ def _space_endings() -> np.ndarray:
     return endings
 
 
+def is_byte_level(settings: dict) -> bool:
+    """Whether the tokens of a text are a plain BPE's, and spell out exactly the text's bytes."""
+    model = settings["model"]
+    return (
+        encodes_wordwise(settings)
+        and settings["normalizer"] is None
+        and (settings["pre_tokenizer"]["type"], model["type"]) == ("ByteLevel", "BPE")
+        and not any(model.get(option) for option in OTHER_MERGE_RULES)
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["single_word"] for token in settings["added_tokens"])
+    )
+
+
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a word ends there ahead of a space or line feed."""
+    spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n")))
+    ends = np.zeros(len(content) + 1, bool)
+    ends[2:][spaces] = ~_space_endings()[content[spaces], content[1:][spaces]]
+    return ends
+
+
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space or line feed follows a word: the parts, and each text's offsets."""
+    """Cut texts into words with their leading space: the parts, and each text's offsets."""
     content, offsets = unpack(texts)
-    spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces] = ~_space_endings()[content[spaces - 2], content[spaces - 1]]
+    is_cut = _word_ends(content)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -96,29 +120,26 @@ class TextEncoder:
     def __init__(self, encode_strings: EncodeStrings, wordwise: bool):
         self._encode_strings = encode_strings
         self._wordwise = wordwise
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = np.empty(0, ID)
-        self._lengths = np.empty(0, np.int32)
-
-    def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """Encode those of these words that are new, and give each word's place in the memory."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word, of which only the new ones are encoded."""
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            # The words that were met first are mostly the frequent ones.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         # Hashing the batch's words is cheaper than hashing the whole memory.
-        met = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        met = pc.index_in(self._words, value_set=distinct)
         places = np.full(len(distinct), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = [(self._ids, self._lengths)]
+        parts = [self._ids]
         for first in range(0, len(new), WORDS_PER_CALL):
-            parts.append(self._encode_strings(new.slice(first, WORDS_PER_CALL).to_pylist()))
-        self._ids, self._lengths = map(np.concatenate, zip(*parts))
-        self._words = pa.concat_arrays([self._words, new])
-        return places
+            ids, lengths = self._encode_strings(new.slice(first, WORDS_PER_CALL))
+            parts.append(pack(ids, offsets_of(lengths)))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(parts)
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's offsets, with `end_id` after each if given."""
@@ -127,9 +148,7 @@ class TextEncoder:
         else:
             words, bounds = texts.cast(pa.string()).fill_null(""), np.arange(len(texts) + 1)
         coded = words.dictionary_encode()
-        places = self._learn(coded.dictionary)
-        ids_of_words = pack(self._ids, offsets_of(self._lengths)).take(places)
-        ids, word_offsets = unpack(ids_of_words.take(coded.indices), ID)
+        ids, word_offsets = unpack(self._ids_of(coded.dictionary).take(coded.indices), ID)
         offsets = word_offsets[bounds]
         if end_id is None:
             return ids, offsets
@@ -144,19 +163,36 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, dict]:
     return tokenizer, json.loads(tokenizer.to_str())
 
 
-def _library_ids(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+def _library_ids(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(np.asarray(strings).tolist(), add_special_tokens=False)
     ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
     return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
 
+def _byte_level_ids(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode many words as one string, which is cheaper, and tell them apart by their bytes."""
+    content, offsets = unpack(words)
+    apart = ~_word_ends(content)[offsets]
+    apart[::WORDS_PER_STRING] = True
+    ids, _ = _library_ids(tokenizer, pack(content, offsets[apart]).view(pa.string()))
+    return ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> TextEncoder:
     """This worker's encoder for a file of the `tokenizers` library."""
     # Spark gives a task one core, so the library's own threads would only compete.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = load_tokenizer(path)
-    return TextEncoder(partial(_library_ids, tokenizer), encodes_wordwise(settings))
+    if not is_byte_level(settings):
+        return TextEncoder(partial(_library_ids, tokenizer), encodes_wordwise(settings))
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    token_bytes = np.zeros(max(sizes) + 1, np.int64)
+    token_bytes[list(sizes)] = list(sizes.values())
+    return TextEncoder(partial(_byte_level_ids, tokenizer, token_bytes), wordwise=True)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
