@@ -27,7 +27,6 @@ from clickledger.llm.batches import (
     map_batches,
     map_partitions,
     pack,
-    task_count,
     text_bytes,
     unpack,
 )
@@ -210,7 +209,9 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _repeated_ranges(texts: DataFrame, originals: DataFrame, size: int, window: int) -> DataFrame:
     """(`digest`, `start`, `end`) of all repeated windows of the originals, in stretches."""
-    lanes = task_count(texts.sparkSession, size, WINDOWS_PER_LANE)
+    # Lanes are hashed to shuffle partitions, and fill these evenly only if they outnumber them.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(size // WINDOWS_PER_LANE, 2 * partitions)
 
     def sign(batches: Batches) -> Iterator[Signatures]:
         for batch, content, offsets, _ in _sections(batches, window):
