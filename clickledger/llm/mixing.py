@@ -168,7 +168,7 @@ def mix_sources(
         .agg(F.sum("row_tokens").alias("n_tokens"))
         .withColumn("ticket", F.xxhash64(F.lit(seed), *key))
     )
-    draws = _draws(sizes, source_weights(sizes, target), block_docs, seed)
+    draws = _draws(sizes, source_weights(sizes, target).where("quota > 0"), block_docs, seed)
     added = ["weight", "epoch", "position"]
     mixed = join_lookup(rows, draws.select(*key, *added), key, "inner", nulls_match=True)
     carried = docs.drop("n_tokens", *added).columns

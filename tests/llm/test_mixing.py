@@ -86,6 +86,10 @@ def test_no_rows(spark):
     assert rows(mix_sources(corpus(spark, []))) == []
 
 
+def test_a_quota_of_nothing_draws_nothing(spark):
+    assert rows(mix_sources(corpus(spark, [(1, "word")]), MixTarget(budget_share=0.1))) == []
+
+
 def test_an_impossible_budget_is_refused():
     with pytest.raises(ValueError):
         MixTarget(max_epochs=2, budget_share=3)
