@@ -42,6 +42,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each policy keeps of the documents, and would keep with each rule toggled."""
+    return quality.ablations(_stored_ledger(spark, data_dir))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 1024 tokens."""
     return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
