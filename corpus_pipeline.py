@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to their places in training sequences: `python corpus_pipeline.py --help`.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read back, so the loss of executors never costs more than the stage in progress.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from clickledger.llm.mixing import MixTarget, mix_sources
 from clickledger.llm.quality import passing_documents
 from clickledger.llm.queries import documents, packing_plan
 from clickledger.llm.words import has_word
-from clickledger.session import new_folder
+from clickledger.session import build_session, new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = spark.read.parquet(f"{output}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
