@@ -44,6 +44,17 @@ def _number(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])
 
 
+def _numbers_above(number: int) -> str:
+    """A glob pattern for greater numbers, which saves fetching the names of all folded batches."""
+    digits = str(number) if number >= 0 else ""
+    as_long = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * len(digits[place + 1 :])}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([*as_long, "?" * len(digits) + "?*"]) + "}"
+
+
 class FactLog(BatchLog):
     """A `BatchLog` of fact rows, with folded dates under `_folded/generation=N/dates=D`.
 
@@ -76,7 +87,8 @@ class FactLog(BatchLog):
             rows = fact_rows(totals, jobs, STREAM_SOURCE).withColumn("id", row_id)
             return self.append(rows, run_id, batch_id)
 
-        if not (self.location / f"run_id={run_id}").names():
+        has_batches = (self.location / f"run_id={run_id}").count("batch_id=*")
+        if not has_batches and str(run_id) not in self._folded().last_batches:
             return append(tallies)
         with cached(tallies):
             hours = tallies.select("dates", "hours").distinct().collect()
@@ -150,12 +162,12 @@ class FactLog(BatchLog):
 
     def _unfolded(self, folded: Folded) -> list[tuple[int, int]]:
         """The run and number of each batch since the last fold, in order."""
-        return sorted(
-            (_number(run), batch_id)
-            for run in self.location.names()
-            for batch_id in map(_number, (self.location / run).names())
-            if batch_id > folded.last_batches.get(str(_number(run)), -1)
-        )
+        batches = []
+        for run in self.location.names():
+            later = f"batch_id={_numbers_above(folded.last_batches.get(str(_number(run)), -1))}"
+            names = (self.location / run).names(later)
+            batches += [(_number(run), _number(name)) for name in names]
+        return sorted(batches)
 
     def _read(self, base: Location, folders: list[Location]) -> DataFrame:
         if not folders:

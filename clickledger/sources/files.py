@@ -60,12 +60,10 @@ class Location:
         found = self._files.globStatus((self / pattern)._handle) or ()
         return self / found[len(found) - 1].getPath().getName() if len(found) else None
 
-    def names(self) -> list[str]:
-        """What the folder holds, in order, less the hidden names that Spark's readers skip."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, pattern: str = "[^_.]*") -> list[str]:
+        """The names in the folder that match, in order: by default, those that Spark would read."""
+        found = self._files.globStatus((self / pattern)._handle) or ()
+        return sorted(entry.getPath().getName() for entry in found)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)

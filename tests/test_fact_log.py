@@ -8,6 +8,7 @@ import pytest
 from clickledger.operators.gates import GateError
 from clickledger.plans import audits, dashboard, fact_upkeep
 from clickledger.plans.catalog import PLANS
+from clickledger.sinks.fact_log import FactLog
 from clickledger.sources.files import Draft
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming.hourly_facts import HourlyFactConsumer, ValidatedFactConsumer
@@ -59,6 +60,16 @@ def test_totals_stay_true_through_filling_compacting_and_resuming(
     assert all("generation=" in f or "batch_id=2" in f for f in consumer.log.read().inputFiles())
 
 
+def test_exactly_the_batches_after_a_compaction_are_read_beside_it(spark, frame, output):
+    log = FactLog(spark, output)
+    row = frame("fact_log", [{"id": 1}]).selectExpr("*", "1L AS messages")
+    for batch_id in (2, 9, 18, 19, 20, 100):
+        log.append(row, 1, batch_id)
+        if batch_id == 18:
+            log.compact()
+    assert rows(log.read(), "batch_id") == [(18,), (19,), (20,), (100,)]
+
+
 def test_a_stopped_compaction_changes_nothing(spark, no_jobs, feed, monkeypatch):
     def stop(_):
         raise ConnectionError("stopped")
