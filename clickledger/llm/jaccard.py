@@ -194,8 +194,8 @@ def _similarity(texts: DataFrame, profiles: DataFrame, resemblance: Resemblance)
         )
 
     def describe(nodes: DataFrame) -> DataFrame:
-        holders = profiles.join(nodes, "node").groupBy("node").agg(F.min("row_key").alias("wanted"))
-        wanted = materialize(holders.select("wanted"))
+        holders = profiles.groupBy("node").agg(F.min("row_key").alias("wanted"))
+        wanted = materialize(holders.join(nodes, "node").select("wanted"))
         is_wanted = F.xxhash64("doc_id", "text") == F.col("wanted")
         chosen = texts.join(broadcast_if_few(wanted, wanted.count()), is_wanted, "left_semi")
         return map_batches(chosen, sketch, "node long, size long, sketch binary, content binary")
