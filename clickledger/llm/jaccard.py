@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickledger.llm.batches import Batches, bounded, map_batches, pack
-from clickledger.llm.linking import Similarity, linked_roots, with_root
+from clickledger.llm.linking import Similarity, linked_roots, settle, with_root
 from clickledger.llm.ragged import (
     combine,
     offsets_of,
@@ -166,7 +166,7 @@ def _profiles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _rarest_blocks(blocks: DataFrame) -> DataFrame:
     """Each set's shared blocks, less as many of the most frequent as it can spare."""
-    blocks = materialize(blocks.distinct())
+    blocks = settle(blocks.distinct())
     holders = blocks.groupBy("key").agg(F.count("*").alias("holders"))
     most_frequent = Window.partitionBy("owner", "band").orderBy(F.desc("holders"), "key")
     return (

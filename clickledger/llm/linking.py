@@ -23,13 +23,15 @@ from clickledger.llm.batches import Batches, map_batches, map_partitions, unpack
 from clickledger.llm.ragged import ranges, run_heads, runs
 from clickledger.operators.clusters import component_roots
 from clickledger.operators.keyed import join_lookup
-from clickledger.session import materialize
+from clickledger.session import materialize, session_settings
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 2**20
 NEAREST_PARTNERS = 4
 WORDS_PER_STEP = 2**20
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,6 +47,13 @@ class Similarity:
     verify: Callable[[bytes, bytes], bool]
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and have Spark release the shuffle files that led to them at once."""
+    with session_settings(rows.sparkSession, {RELEASE_SHUFFLES: "true"}):
+        # A DataFrame takes this setting when it is made.
+        return materialize(rows.select("*"))
+
+
 def _followers(members: DataFrame) -> DataFrame:
     """Each `leader` with each other `node` of its buckets, once however many they share."""
     leaders = members.where("leads").groupBy("bucket").agg(F.min("node").alias("leader"))
@@ -62,7 +71,7 @@ def _verified(pairs: DataFrame, items: DataFrame, verify: Callable) -> DataFrame
         verdicts = map(verify, batch["high_content"].to_pylist(), batch["low_content"].to_pylist())
         return batch.select(["high", "low"]).filter(pa.array(verdicts, pa.bool_()))
 
-    return map_batches(pairs, keep_similar, "high long, low long", "high_content")
+    return settle(map_batches(pairs, keep_similar, "high long, low long", "high_content"))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -74,7 +83,7 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
     """One row for each pair of blocks of a leader's followers, unless both lie in its component."""
     leader_roots = roots.toDF("leader", "leader_root")
-    followers = materialize(
+    followers = settle(
         with_root(following, roots)
         .join(items.select("node", F.length("sketch").alias("bytes")), "node")
         .join(leader_roots, "leader", "left")
@@ -175,16 +184,16 @@ def linked_roots(members: DataFrame, similarity: Similarity) -> DataFrame:
     `members` has distinct rows of `bucket` and `node`. Two similar nodes must share a bucket in
     which at least one member `leads`.
     """
-    following = materialize(_followers(materialize(members)))
+    following = settle(_followers(settle(members)))
     nodes = following.select(F.explode(F.array("leader", "node")).alias("node"))
-    items = materialize(similarity.describe(nodes.distinct()))
+    items = settle(similarity.describe(nodes.distinct()))
     stars = following.select(
         F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
     )
     roots = component_roots(_verified(stars.distinct(), items, similarity.verify))
     for nearest in (NEAREST_PARTNERS, None):
         tiles = _tiles(following, items, roots)
-        pairs = materialize(_screened(tiles, similarity.allowance, nearest))
+        pairs = settle(_screened(tiles, similarity.allowance, nearest))
         count, held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
         if count:
             roots = component_roots(roots.union(_verified(pairs, items, similarity.verify)))
