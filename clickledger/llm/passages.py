@@ -150,7 +150,9 @@ def _sort_shard(shard: Shard, window: int) -> Batches:
     lane_starts, lane_sizes = runs(run_heads(lanes))
     numbers[by_place] = ranges(0, lane_sizes)
     numbers, window_bounds = numbers[by_suffix], offsets_of(lane_sizes)
-    stretches, firsts = _stretches_of(shard.stretches, by_place, lanes)
+    # Successive windows from two sections of a text do not lie side by side in the shard.
+    shifts = places[by_place] - np.arange(len(by_place))
+    stretches, firsts = _stretches_of(shard.stretches, by_place, lanes, shifts)
     bounds, sizes = np.searchsorted(firsts, window_bounds), stretches["windows"] + window - 1
     content = shard.content[ranges(places[by_place[firsts]], sizes)]
     columns = [

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickledger.llm import queries
-from clickledger.llm.passages import remove_repeated_passages
+from clickledger.llm.passages import SECTION_BYTES, remove_repeated_passages
 from clickledger.llm.ragged import offsets_of
 from clickledger.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
+from clickledger.session import session_settings
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, records, rows
 
@@ -57,6 +58,13 @@ def cut(given_rows, window):
         seen |= own
 
 
+@pytest.fixture
+def many_shards(spark):
+    """Keeps small partitions apart, so that repeats have to be found across shards."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def test_the_sample(spark, sample_dir, sample_rows):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
@@ -85,5 +93,13 @@ def test_quotations_around_the_window_length_and_odd_rows(spark, odd_rows, windo
     assert_same_rows(found, list(cut(given_rows, window)))
 
 
+def test_quotations_from_where_two_sections_meet(spark, many_shards):
+    text = prose(random.Random(2), 45_000).replace("é", "e")
+    starts = range(SECTION_BYTES - 30, SECTION_BYTES + 30)
+    docs = corpus(spark, enumerate([text, *(text[start : start + 50] for start in starts)]))
+    kept = rows(remove_repeated_passages(docs).where("length(kept) > 0"), "doc_id")
+    assert kept == [(0,)]
+
+
 def test_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
