@@ -34,18 +34,28 @@ class MixTarget:
 
     The exponent is the greatest whose weights reach `entropy_bits`. The mix holds `budget_share`
     times the corpus's tokens. If that would use a source more than `max_epochs` times, the limit
-    wins and the exponent is raised until it holds. With no `budget_share`, the entropy stands and
-    the mix is as large as the limit allows.
+    wins and the exponent is raised until it holds. With no `budget_share`, the mix shrinks to what
+    the limit allows instead, down to `least_share` of the corpus; only then is the exponent raised.
+    Without that floor, one tiny source can shrink the mix to almost nothing.
     """
 
     entropy_bits: float | None = None
     max_epochs: float = 4.0
     budget_share: float | None = 1.0
+    least_share: float = 0.0
 
     def __post_init__(self) -> None:
         share = self.max_epochs if self.budget_share is None else self.budget_share
         if not 0 < share <= self.max_epochs:
             raise ValueError("budget_share must be positive and at most max_epochs")
+        if not 0 <= self.least_share <= share:
+            raise ValueError("least_share must be from 0 to the greatest share of the mix")
+
+    @property
+    def most_boost(self) -> float:
+        """How many times its share of the corpus a source's weight may be."""
+        share = self.budget_share or self.least_share
+        return self.max_epochs / share if share else math.inf
 
 
 def _profiles(shares: DataFrame, exponents: list[float]) -> list[Row]:
@@ -95,7 +105,7 @@ def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
         if entropy is None:
             natural = _profiles(shares, [1.0])[0].entropy
             entropy = natural + DEFAULT_ENTROPY_GAIN * (math.log2(count) - natural)
-        most_boost = target.max_epochs / target.budget_share if target.budget_share else math.inf
+        most_boost = target.most_boost
         found = _bisect(shares, lambda trial: trial.entropy > entropy or trial.boost > most_boost)
         exponent, scale = found.exponent, found.scale
         budget = tokens * (target.budget_share or target.max_epochs / found.boost)

@@ -49,6 +49,12 @@ def test_without_a_budget_the_mix_shrinks_instead(spark):
     assert [row["quota"] for row in found.values()] == [5_000] * 4
 
 
+def test_the_mix_shrinks_no_further_than_its_least_share(spark):
+    found = weights(spark, MixTarget(5, max_epochs=1, budget_share=None, least_share=0.5))
+    assert sum(row["quota"] for row in found.values()) == pytest.approx(500_000, abs=4)
+    assert most_epochs(found) == 1
+
+
 def test_draws_fill_the_quotas_in_whole_epochs(spark):
     chance = random.Random(1)
     sources = ["hot"] * 900 + ["mid"] * 80 + [None] * 20
@@ -93,3 +99,5 @@ def test_a_quota_of_nothing_draws_nothing(spark):
 def test_an_impossible_budget_is_refused():
     with pytest.raises(ValueError):
         MixTarget(max_epochs=2, budget_share=3)
+    with pytest.raises(ValueError):
+        MixTarget(max_epochs=1, budget_share=None, least_share=2)
