@@ -20,7 +20,8 @@ from clickledger.session import build_session, new_folder
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # The corpus has just been rid of repeats, so large sources are thinned and none is used twice.
-MIX = MixTarget(max_epochs=1.0, budget_share=None)
+# At least half of its words stay, however small the smallest source is.
+MIX = MixTarget(max_epochs=1.0, budget_share=None, least_share=0.5)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
