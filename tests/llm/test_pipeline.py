@@ -38,6 +38,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [doc_id for (doc_id,) in rows(packed, "doc_id")] == list(mixed)
 
 
+def test_a_stray_source_does_not_shrink_the_mix(spark):
+    # Made up: two large sources, and one short document without a source.
+    given_rows = [(n, "word " * 100, "web" if n % 4 else "books") for n in range(1000)]
+    docs = corpus(spark, [*given_rows, (1000, "word " * 20, None)])
+    mixed = corpus_pipeline.balance_sources(spark, docs, "unused")
+    sources = Counter(source for (source,) in rows(mixed, "source"))
+    assert sources.total() >= 499 and sources[None] == 1
+    assert sources["web"] < 3 * sources["books"]
+
+
 def test_no_rows(spark, tmp_path):
     assert all(stage.isEmpty() for stage in run(spark, [], tmp_path))
 
