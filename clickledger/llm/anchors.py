@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clickledger.llm.ragged import combine, run_heads, runs, scramble
+from clickledger.llm.ragged import combine, owners_of, ranges, run_heads, runs, scramble
 
 SEED = 8
 
@@ -21,7 +21,9 @@ class Anchors(NamedTuple):
     windows: np.ndarray
     texts: np.ndarray
     hashes: np.ndarray
-    minimizers: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Anchors":
+        return Anchors(*(column[rows] for column in self))
 
 
 def anchor_density(window: int) -> float:
@@ -38,9 +40,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _seeds(content: np.ndarray) -> np.ndarray:
+    """The 8-byte substring at each position, as an integer."""
+    return np.ndarray(len(content) - SEED + 1, "<u8", content, strides=1)
+
+
+def _substring_hashes(seeds: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = scramble(seeds[starts + length - SEED])
+    for shift in range(0, length - SEED, SEED):
+        hashes = combine(hashes, seeds[starts + shift])
+    return hashes
+
+
 def find_anchors(content: np.ndarray, offsets: np.ndarray, window: int) -> Anchors:
     """The anchors of all windows that lie inside a text. No text may be shorter than a window."""
-    seeds = np.ndarray(len(content) - SEED + 1, "<u8", content, strides=1).copy()
+    seeds = _seeds(content).copy()
     positions = np.arange(len(seeds), dtype=np.uint32)
     # The upper half of each value ranks a substring, and the lower half is its position.
     ranked = seeds * 0x9E3779B97F4A7C15
@@ -57,7 +71,16 @@ def find_anchors(content: np.ndarray, offsets: np.ndarray, window: int) -> Ancho
     starts, windows, texts = starts[inside], windows[inside], texts[inside]
 
     first = least[starts] - leftwards[starts] * reach
-    hashes = scramble(seeds[first + reach])
-    for shift in range(0, reach, SEED):
-        hashes = combine(hashes, seeds[first + shift])
-    return Anchors(starts, windows, texts, hashes, scramble(seeds[least[starts]]))
+    return Anchors(starts, windows, texts, _substring_hashes(seeds, first, SEED + reach))
+
+
+def split_anchors(
+    anchors: Anchors, chosen: np.ndarray, content: np.ndarray, window: int
+) -> Anchors:
+    """Make each window of the chosen runs its own anchor, so that only equal windows share one."""
+    parts = np.where(chosen, anchors.windows, 1)
+    split = anchors.take(owners_of(parts))._replace(starts=ranges(anchors.starts, parts))
+    alone = np.repeat(chosen, parts)
+    split.windows[alone] = 1
+    split.hashes[alone] = _substring_hashes(_seeds(content), split.starts[alone], window)
+    return split

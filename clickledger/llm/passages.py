@@ -4,10 +4,11 @@
 2. The remaining passages are gathered into shards. Each shard gets a suffix array, whose common
    prefixes show the windows that repeat within the shard.
 3. The other windows leave each shard as sorted runs, one for each lane. A lane takes the windows
-   of some minimizers, so equal windows meet, and merges the runs of all shards by binary search.
+   of some anchors, so equal windows meet, and merges the runs of all shards by binary search.
 
-Windows are only ever matched by their bytes. A shard passes a passage on for one document only,
-however many of its documents hold it, so common passages crowd no lane.
+Windows are only ever matched by their bytes. A shard passes a window on for one document only,
+however many of its documents hold it. At the edges of a common passage, though, each document has
+windows of its own under the same anchor, so a crowded anchor's windows are dealt out one by one.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.anchors import SEED, anchor_density, find_anchors
+from clickledger.llm.anchors import SEED, anchor_density, find_anchors, split_anchors
 from clickledger.llm.batches import (
     Batches,
     bounded,
@@ -30,6 +31,7 @@ from clickledger.llm.batches import (
     text_bytes,
     unpack,
 )
+from clickledger.llm.linking import settle
 from clickledger.llm.ragged import (
     offsets_of,
     owners_of,
@@ -39,14 +41,16 @@ from clickledger.llm.ragged import (
     runs,
     stable_order,
 )
-from clickledger.llm.shared_keys import Signatures, shared_keys
+from clickledger.llm.shared_keys import Signatures, keys_of, lane_count, shared_keys
 from clickledger.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from clickledger.llm.words import or_empty
-from clickledger.operators.keyed import first_per_key, join_lookup
+from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
 
 SECTION_BYTES = 2**18
 SHARD_BYTES = 2**19
 WINDOWS_PER_LANE = 2**20
+# An anchor has some twenty windows in each text, so this many texts fill a sixth of a lane.
+TEXTS_PER_ANCHOR = 2**13
 
 ANCHOR = np.dtype([("owner", "i8")])
 # Successive windows of one text. Its bytes are those of the first window and one more for each.
@@ -86,19 +90,25 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[heads], reached[np.roll(heads, -1)] - starts[heads]
 
 
-def _suspect_passages(batches: Batches, window: int, lanes: int) -> Iterator[Shard]:
+def _is_listed(keys: np.ndarray, lists: pa.Array) -> np.ndarray:
+    return np.asarray(pc.is_in(keys, lists.flatten()))
+
+
+def _suspect_passages(batches: Batches, window: int, key_lanes: int, lanes: int) -> Iterator[Shard]:
     for batch, content, offsets, skipped in _sections(batches, window):
         anchors = find_anchors(content, offsets, window)
-        prints = anchors.hashes.astype(np.uint32).astype(np.int64)
-        chosen = np.flatnonzero(pc.is_in(prints, batch["prints"].flatten()))
-        starts, windows, texts, _, minimizers = (column[chosen] for column in anchors)
-        stretches = np.zeros(len(chosen), STRETCH)
+        keys = keys_of(anchors.hashes, key_lanes)
+        shared = np.flatnonzero(_is_listed(keys, batch["shared"]))
+        crowded = _is_listed(keys[shared], batch["crowded"])
+        suspects = split_anchors(anchors.take(shared), crowded, content, window)
+        starts, windows, texts, hashes = suspects
+        stretches = np.zeros(len(starts), STRETCH)
         stretches["doc_id"] = batch["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[texts]
         stretches["digest"] = batch["digest"].to_numpy()[texts]
         stretches["start"], stretches["windows"] = starts - offsets[texts] + skipped, windows
         needed = ranges(*_union(starts, starts + windows + window - 1))
         places = np.searchsorted(needed, starts)
-        yield Shard(content[needed], stretches, places, (minimizers % lanes).astype(np.int64))
+        yield Shard(content[needed], stretches, places, (hashes % lanes).astype(np.int64))
 
 
 def _joined(parts: list[Shard]) -> Shard:
@@ -209,30 +219,48 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _repeated_ranges(texts: DataFrame, originals: DataFrame, size: int, window: int) -> DataFrame:
-    """(`digest`, `start`, `end`) of all repeated windows of the originals, in stretches."""
-    # Lanes are hashed to shuffle partitions, and fill these evenly only if they outnumber them.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = max(size // WINDOWS_PER_LANE, 2 * partitions)
+def _suspects(texts: DataFrame, anchor_count: float, window: int, crowd: int) -> DataFrame:
+    """For each `digest` the keys of its `shared` anchors, and of the `crowded` among them."""
 
     def sign(batches: Batches) -> Iterator[Signatures]:
         for batch, content, offsets, _ in _sections(batches, window):
             anchors = find_anchors(content, offsets, window)
             yield anchors.hashes, batch["digest"].to_numpy()[anchors.texts].view(ANCHOR)
 
+    suspects = settle(
+        shared_keys(texts.select("digest", "text"), sign, ANCHOR, anchor_count)
+        .groupBy(F.col("owner").alias("digest"))
+        .agg(F.collect_set("key").alias("shared"))
+    )
+    held = suspects.select("digest", F.explode("shared").alias("key"))
+    common = settle(held.groupBy("key").count().where(F.col("count") > crowd).select("key"))
+    crowded = (
+        held.join(broadcast_if_few(common, common.count()), "key", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_list("key").alias("crowded"))
+    )
+    return suspects.join(crowded, "digest", "left")
+
+
+def _repeated_ranges(
+    texts: DataFrame, originals: DataFrame, size: int, window: int, crowd: int
+) -> DataFrame:
+    """(`digest`, `start`, `end`) of all repeated windows of the originals, in stretches."""
+    # Lanes are hashed to shuffle partitions, and fill these evenly only if they outnumber them.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(size // WINDOWS_PER_LANE, 2 * partitions)
+    anchor_count = size * anchor_density(window)
+    key_lanes = lane_count(texts.sparkSession, anchor_count)
+
     def sort_shards(batches: Batches) -> Batches:
-        passages = _suspect_passages(batches, window, lanes)
+        passages = _suspect_passages(batches, window, key_lanes, lanes)
         for parts in gathered(passages, lambda part: len(part.content), SHARD_BYTES):
             yield from _sort_shard(_joined(parts), window)
 
     def merge(lane: pa.Table) -> pa.Table:
         return _merge_lane(lane, window)
 
-    suspects = (
-        shared_keys(texts.select("digest", "text"), sign, ANCHOR, size * anchor_density(window))
-        .groupBy(F.col("owner").alias("digest"))
-        .agg(F.collect_set(F.col("key").bitwiseAND(2**32 - 1)).alias("prints"))
-    )
+    suspects = _suspects(texts, anchor_count, window, crowd)
     # A task that runs again must form the same shards.
     in_order = originals.join(suspects, "digest").sortWithinPartitions("digest")
     layout = "lane long, stretches binary, content binary, low binary, high binary"
@@ -240,12 +268,15 @@ def _repeated_ranges(texts: DataFrame, originals: DataFrame, size: int, window:
     return sorted_runs.groupBy("lane").applyInArrow(merge, "digest long, start long, end long")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, crowd: int = TEXTS_PER_ANCHOR
+) -> DataFrame:
     """For each document its `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
     A byte of the UTF-8 text goes if it lies in `window` successive bytes that a document with a
     lesser id has too. A span may end inside a character, so `kept` is binary. Repeats within one
-    document stay, and so do those between rows with the same id.
+    document stay, and so do those between rows with the same id. An anchor in more than `crowd`
+    texts is crowded, which changes where its windows are merged but never the result.
 
     A null text is empty, and a long one is worked on in overlapping sections. A null id counts as
     the greatest. Rows that are equal in id and text are one document; no rows give no rows.
@@ -258,7 +289,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     originals = first_per_key(texts, ["digest"], [F.asc_nulls_last("doc_id")])
     repeats = (
-        _repeated_ranges(texts, originals, text_bytes(docs), window)
+        _repeated_ranges(texts, originals, text_bytes(docs), window, crowd)
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickledger.llm.batches import Batches, gathered, map_partitions, pack, task_count, unpack
@@ -26,6 +26,20 @@ UNDECIDED, WITNESS, SHARED = range(3)
 Signatures = tuple[np.ndarray, np.ndarray]
 
 
+def lane_count(spark: SparkSession, expected_records: float) -> int:
+    return task_count(spark, expected_records, RECORDS_PER_LANE)
+
+
+def _homes_and_prints(hashes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes >> 32).astype(np.uint32) % lanes, hashes.astype(np.uint32)
+
+
+def keys_of(hashes: np.ndarray, lanes: int) -> np.ndarray:
+    """The keys under which `shared_keys` reports these hashes, given its `lane_count`."""
+    homes, prints = _homes_and_prints(hashes, lanes)
+    return homes.astype(np.int64) << 32 | prints
+
+
 def _of_several_owners(heads: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which rows belong to a run in which the owner changes."""
     starts, lengths = runs(heads)
@@ -40,7 +54,7 @@ def _repeated(prints: np.ndarray) -> np.ndarray:
 
 
 def _deal(keys: np.ndarray, records: np.ndarray, lanes: int) -> Batches:
-    homes, prints = (keys >> 32).astype(np.uint32) % lanes, keys.astype(np.uint32)
+    homes, prints = _homes_and_prints(keys, lanes)
     rows = _repeated(prints)
     heads, repeated = run_heads(keys[rows]), records.take(rows)
     is_shared = _of_several_owners(heads, repeated["owner"])
@@ -95,7 +109,7 @@ def shared_keys(
     A key keeps the lower 32 bits of its hash. Different hashes get the same key now and then, which
     adds records but never loses one.
     """
-    lanes = task_count(rows.sparkSession, expected_records, RECORDS_PER_LANE)
+    lanes = lane_count(rows.sparkSession, expected_records)
 
     def deal(batches: Batches) -> Batches:
         for group in gathered(sign(batches), lambda part: len(part[0]), RECORDS_PER_DEAL):

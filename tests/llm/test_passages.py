@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickledger.llm import queries
-from clickledger.llm.passages import SECTION_BYTES, remove_repeated_passages
+from clickledger.llm.anchors import find_anchors, split_anchors
+from clickledger.llm.passages import SECTION_BYTES, TEXTS_PER_ANCHOR, remove_repeated_passages
 from clickledger.llm.ragged import offsets_of
 from clickledger.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from clickledger.session import session_settings
@@ -40,6 +41,19 @@ def test_merged_runs_are_sorted(runs):
     assert [keys[number] for number in order] == sorted(keys)
 
 
+def test_only_equal_windows_share_a_split_anchor():
+    chance = random.Random(3)
+    common = prose(chance, 15)
+    texts = [f"{prose(chance, 5)} {common} {prose(chance, 5)}".encode() for _ in range(50)]
+    joined = b"".join(texts)
+    content = np.frombuffer(joined, np.uint8)
+    anchors = find_anchors(content, offsets_of([len(text) for text in texts]), 50)
+    split = split_anchors(anchors, np.ones(len(anchors.starts), bool), content, 50)
+    windows = [joined[start : start + 50] for start in split.starts]
+    assert windows == [text[at : at + 50] for text in texts for at in range(len(text) - 49)]
+    assert len(set(zip(windows, split.hashes))) == len(set(windows)) == len(set(split.hashes))
+
+
 def cut(given_rows, window):
     """(doc_id, n_bytes, spans, kept) of each distinct row."""
     seen = set()
@@ -74,7 +88,10 @@ def test_the_sample(spark, sample_dir, sample_rows):
 
 
 @pytest.mark.parametrize("window", [50, 13])
-def test_quotations_around_the_window_length_and_odd_rows(spark, odd_rows, window):
+@pytest.mark.parametrize("crowd", [TEXTS_PER_ANCHOR, 10])
+def test_quotations_around_the_window_length_and_odd_rows(
+    spark, many_shards, odd_rows, window, crowd
+):
     chance, very_long = random.Random(1), dict(odd_rows)[20]
     source, common = prose(chance, 300), prose(chance, 20)
 
@@ -88,7 +105,7 @@ def test_quotations_around_the_window_length_and_odd_rows(spark, odd_rows, windo
     given_rows = odd_rows + list(enumerate(texts, 100))
     found = [
         (row["doc_id"], row["n_bytes"], [tuple(s.values()) for s in row["spans"]], row["kept"])
-        for row in records(remove_repeated_passages(corpus(spark, given_rows), window))
+        for row in records(remove_repeated_passages(corpus(spark, given_rows), window, crowd))
     ]
     assert_same_rows(found, list(cut(given_rows, window)))
 
