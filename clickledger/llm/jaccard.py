@@ -198,7 +198,9 @@ def _similarity(texts: DataFrame, profiles: DataFrame, resemblance: Resemblance)
         wanted = materialize(holders.join(nodes, "node").select("wanted"))
         is_wanted = F.xxhash64("doc_id", "text") == F.col("wanted")
         chosen = texts.join(broadcast_if_few(wanted, wanted.count()), is_wanted, "left_semi")
-        return map_batches(chosen, sketch, "node long, size long, sketch binary, content binary")
+        # Every copy of a repeated row is chosen, and would multiply in the joins that follow.
+        distinct = chosen.select("text").distinct()
+        return map_batches(distinct, sketch, "node long, size long, sketch binary, content binary")
 
     return Similarity(describe, resemblance.allowance, resemblance.verify)
 

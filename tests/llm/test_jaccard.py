@@ -71,3 +71,17 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_no_rows(spark):
     assert rows(near_copy_classes(corpus(spark, []))) == []
+
+
+def test_a_repeated_row_is_verified_only_once(spark):
+    verified = spark.sparkContext.accumulator(0)
+
+    class Counted(Resemblance):
+        def verify(self, shingles, others):
+            verified.add(1)
+            return super().verify(shingles, others)
+
+    text = prose(random.Random(4), 100)
+    docs = corpus(spark, [(1, text), (None, f"{text} more")] * 200)
+    assert rows(near_copy_classes(docs, Counted()), "component_id") == [(1,)] * 400
+    assert verified.value == 1
