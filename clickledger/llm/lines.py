@@ -48,7 +48,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines of at least `min_chars` characters are linked if `max_edits` edits make them equal."""
+    """Lines of at least `min_chars` characters are linked if `max_edits` edits make them equal.
+
+    A few edits turn a shorter line into an unrelated one, so it is linked only to its exact copies.
+    """
 
     max_edits: int = 2
     min_chars: int = 20
@@ -140,10 +143,11 @@ def _removals(rows: DataFrame, match: LineMatch) -> DataFrame:
     """For each `row_key` that loses lines, the list of them."""
     lines = (
         rows.select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-        .where((F.length("line") >= match.min_chars) & has_word("line"))
+        .where(has_word("line"))
         .withColumn("node", F.xxhash64("line"))
     )
-    roots = _line_roots(lines.select("node", "line"), lines.count(), match)
+    long_lines = lines.where(F.length("line") >= match.min_chars).select("node", "line")
+    roots = _line_roots(long_lines, long_lines.count(), match)
     uses = materialize(with_root(lines.drop("line"), roots))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "no", "node")
     firsts = (
@@ -170,7 +174,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
     Linked lines form classes, of which only the first line by `doc_id` and line number stays. Each
     entry of the list has a `line` number from 0, where the first of its class is, and whether that
-    is an `exact` copy. Lines of any length are compared whole; short and blank ones always stay.
+    is an `exact` copy. Lines of any length are compared whole; blank ones always stay.
 
     A null text stays null, and a text that loses all its lines becomes empty. Null ids come last.
     Rows that are equal in id and text are one document and get the same result; other ties go by a

@@ -39,8 +39,8 @@ def misspelled(chance, line, edits):
 
 def without_repeats(given_rows, match):
     distinct = sorted({line for _, text in given_rows for line in text.split("\n")})
-    lines = [line for line in distinct if len(line) >= match.min_chars and words_in(line)]
-    pairs = combinations(range(len(lines)), 2)
+    lines = [line for line in distinct if words_in(line)]
+    pairs = combinations([at for at, line in enumerate(lines) if len(line) >= match.min_chars], 2)
     links = [(a, b) for a, b in pairs if within_edits(lines[a], lines[b], match.max_edits)]
     class_of, seen = dict(zip(lines, components(len(lines), links))), set()
     for doc_id, text in sorted(given_rows):
@@ -65,6 +65,20 @@ def test_misspelled_lines(spark, match):
     assert found == list(without_repeats(given_rows, match))
 
 
+@pytest.mark.parametrize("words", [2, 8], ids=["short lines only", "long lines too"])
+def test_a_short_footer_stays_only_in_its_first_document(spark, words):
+    chance = random.Random(1)
+    bodies = [f"{prose(chance, words)}\n\n " for _ in range(50)]
+    # Made up: a shared footer, and different short lines that are within two edits of it.
+    others = (50, "Shore.\nSpare.")
+    given_rows = [*((n, f"{body}\nShare.") for n, body in enumerate(bodies)), others, (51, "x\nx")]
+    found = {row["doc_id"]: row for row in records(dedup_lines(corpus(spark, given_rows)))}
+    expected = dict([*enumerate(bodies), given_rows[0], others, (51, "x")])
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
+    removal = {"line": 3, "first_doc_id": 0, "first_line": 3, "exact": True}
+    assert all(found[doc_id]["removed_lines"] == [removal] for doc_id in range(1, 50))
+
+
 def test_every_removal_in_the_sample_points_at_an_earlier_line(spark, sample_dir, sample_rows):
     lines = {doc_id: text.split("\n") for doc_id, text in sample_rows}
     result = records(queries.deduplicated_lines(spark, sample_dir))
@@ -76,7 +90,7 @@ def test_every_removal_in_the_sample_points_at_an_earlier_line(spark, sample_dir
             assert (first_id, first_at) < (row["doc_id"], at)
             assert exact == (own[at] == lines[first_id][first_at])
             assert within_edits(own[at], lines[first_id][first_at], 6)
-    left = [line for row in result for line in row["text"].split("\n") if len(line) >= 20]
+    left = [line for row in result for line in row["text"].split("\n") if words_in(line)]
     assert len(left) == len(set(left))
 
 
