@@ -1,8 +1,9 @@
 """Finding credentials in texts: a wide search for candidates, and a random forest to sift them.
 
 The forest sees a candidate's length and character transitions, how much of it dictionary words
-cover, the path that it was found under, and the words around it. It is trained from findings that
-have been labelled as real or false.
+cover, how usual its spelling is, the path that it was found under, and the words around it. It is
+trained from findings that have been labelled as real or false. Ordinary long words are candidates
+too, so the false findings should include some.
 """
 
 import math
@@ -32,7 +33,6 @@ ASSIGNED_VALUE = r"""[=:][ \t]*["']?(?!//)([^\s"'=,;]{6,}=*)"""
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 LONG_RUN = rf"""(?<!{KEY_CHARACTER})({KEY_CHARACTER}{{16,}}+(?:=+(?![^\s"',;]))?)"""
 CANDIDATE = re.compile(f"{ASSIGNED_VALUE}|{LONG_RUN}")
-PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CONTEXT_CHARS = 48
 NEIGHBOURS = 3
 SHORTEST_WORD = 4
@@ -62,14 +62,12 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         for row in batch.to_pylist():
             text = row.pop("text")
             for match in CANDIDATE.finditer(text):
-                assigned, run = match.groups()
-                if assigned or not PLAIN_WORD.fullmatch(run):
-                    start, end = match.span(match.lastindex)
-                    around = {
-                        "before": text[max(start - CONTEXT_CHARS, 0) : start],
-                        "after": text[end : end + CONTEXT_CHARS],
-                    }
-                    found.append(row | around | {"start": start, "value": assigned or run})
+                start, end = match.span(match.lastindex)
+                around = {
+                    "before": text[max(start - CONTEXT_CHARS, 0) : start],
+                    "after": text[end : end + CONTEXT_CHARS],
+                }
+                found.append(row | around | {"start": start, "value": text[start:end]})
         return pa.RecordBatch.from_pylist(found, FINDINGS)
 
     texts = docs.select(
@@ -94,8 +92,15 @@ def _word_finder(dictionary: Iterable[str]) -> ahocorasick.Automaton:
     return finder
 
 
-def _shape(value: str, finder: ahocorasick.Automaton) -> list[float]:
-    """Length, entropy, dictionary coverage, and the shares of each kind of transition."""
+def _letter_pairs(dictionary: Iterable[str]) -> Counter:
+    return Counter(pair for word in dictionary for pair in pairwise(word.lower()))
+
+
+def _shape(value: str, finder: ahocorasick.Automaton, pairs: Counter) -> list[float]:
+    """Length, entropy, dictionary coverage, spelling, and the shares of each kind of transition.
+
+    A word that the dictionary lacks is still spelled with its common letter pairs, unlike a key.
+    """
     size = max(len(value), 1)
     words = finder.iter(value.lower()) if len(finder) else ()
     covered = {end - back for end, length in words for back in range(length)}
@@ -104,6 +109,7 @@ def _shape(value: str, finder: ahocorasick.Automaton) -> list[float]:
         len(value),
         sum(count / size * math.log2(size / count) for count in Counter(value).values()),
         len(covered) / size,
+        sum(math.log1p(pairs[pair]) for pair in pairwise(value.lower())) / size,
         sum(0 <= ord(second) - ord(first) <= 1 for first, second in pairwise(value)) / size,
         *(transitions[pair] / size for pair in product(CHARACTER_KINDS, repeat=2)),
     ]
@@ -130,10 +136,11 @@ def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     """The rows as the struct `finding`, beside their `shape` and `context`."""
 
     def measure(batches: Batches) -> Batches:
-        finder = None
+        finder = pairs = None
         for batch in bounded(batches, "value"):
             finder = finder or _word_finder(dictionary)
-            shapes = [_shape(value, finder) for value in batch["value"].to_pylist()]
+            pairs = pairs or _letter_pairs(dictionary)
+            shapes = [_shape(value, finder, pairs) for value in batch["value"].to_pylist()]
             yield batch.append_column("shape", pa.array(shapes, pa.list_(pa.float64())))
 
     rows = findings.select(
@@ -179,7 +186,7 @@ class SecretFilter:
             CountVectorizer(
                 inputCol="context", outputCol="words", vocabSize=context_words, binary=True
             ),
-            VectorSizeHint(inputCol="shape", size=len(_shape("", _word_finder(())))),
+            VectorSizeHint(inputCol="shape", size=len(_shape("", _word_finder(()), Counter()))),
             VectorAssembler(inputCols=["shape", "words"], outputCol="features"),
             RandomForestClassifier(
                 numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=0
