@@ -33,6 +33,7 @@ HEADER = struct.Struct("<8sQQ")
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
 TOKENS_PER_TASK = 16_000_000
+OPENING_CHARS = 32
 
 
 def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
@@ -75,7 +76,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Write each row's ids, then `end_id`, in ascending order of `doc_id`, into a new folder.
 
     A null text is empty, and a text of any length lies in one shard. Every row is written: null
-    ids come first, and rows with the same id are ordered by text. No rows make an empty store.
+    ids come first, and rows with the same id are ordered by their text's first 32 characters, then
+    by its hash, so that many tasks can share them. No rows make an empty store.
     Executors reach the folder through `pyarrow.fs`, so it may be mounted, on HDFS or in a store.
     """
     spark = docs.sparkSession
@@ -105,11 +107,15 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             )
 
     tasks = task_count(spark, uses.sum(), TOKENS_PER_TASK)
+    # Slice bounds come from a collected sample, so whole texts stay out of the key. Equal rows are
+    # split by the task that read them, which a repeated task reproduces in any order of its rows.
+    ties = {"opening": F.substring("text", 1, OPENING_CHARS), "digest": F.xxhash64("text")}
     ordered = (
         docs.selectExpr("bigint(doc_id)", "text")
-        .repartitionByRange(tasks, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("slice", F.spark_partition_id())
+        .withColumns(ties | {"reader": F.spark_partition_id()})
+        .repartitionByRange(tasks, "doc_id", *ties, "reader")
+        .sortWithinPartitions("doc_id", *ties)
+        .select("doc_id", "text", F.spark_partition_id().alias("slice"))
     )
     manifest = map_partitions(ordered, write, "slice long, number long, name string, n_tokens long")
     manifest.write.parquet((store / "manifest.parquet").path)

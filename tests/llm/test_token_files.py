@@ -1,5 +1,6 @@
 """Exact round trips through the variable-length code and through a token store."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -13,7 +14,7 @@ from clickledger.llm import queries, varbyte
 from clickledger.llm.queries import BYTE_TOKENIZER
 from clickledger.llm.token_files import read_token_store, write_token_store
 from clickledger.llm.tokenizing import ID, tokenizer_file
-from tests.llm.support import corpus, library_ids
+from tests.llm.support import corpus, library_ids, prose
 from tests.support import assert_same_rows, rows
 
 
@@ -60,6 +61,30 @@ def test_odd_rows_read_back_in_frequency_ranks(spark, odd_rows, tmp_path):
         write_token_store(corpus(spark, []), str(folder), tokenizer)
 
 
+@pytest.mark.parametrize("crowded_id, own_words", [(None, 3), (300, 3), (300, 0)])
+def test_a_crowded_id_is_spread_over_tasks(spark, tmp_path, monkeypatch, crowded_id, own_words):
+    monkeypatch.setattr("clickledger.llm.token_files.task_count", lambda *_: 12)
+    chance = random.Random(1)
+    # Made up: half of the rows share an id, and a long opening or their whole text.
+    opening = prose(chance, 20)
+    given_rows = [(n, prose(chance, 20)) for n in range(600)]
+    given_rows += [(crowded_id, opening + prose(chance, own_words)) for _ in range(600)]
+    stores = []
+    for readers in (12, 7):
+        folder, docs = tmp_path / str(readers), corpus(spark, given_rows).repartition(readers)
+        write_token_store(docs, str(folder), tokenizer_file(BYTE_TOKENIZER))
+        manifest = spark.read.parquet(str(folder / "manifest.parquet"))
+        loads = [tokens for _, tokens in rows(manifest.groupBy("slice").sum("n_tokens"))]
+        assert max(loads) < sum(loads) / 4
+        stores.append(sorted(rows(read_token_store(spark, str(folder))), key=lambda row: row[1]))
+
+    found, expected = stores[0], stored(given_rows)
+    assert found == stores[1]
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    assert [row[1] for row in found] == [0, *accumulate(row[2] for row in found[:-1])]
+    assert Counter(row[::3] for row in found) == Counter(row[::3] for row in expected)
+
+
 def test_no_rows_make_an_empty_store(spark, tmp_path):
     write_token_store(corpus(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER))
     assert rows(read_token_store(spark, str(tmp_path))) == []
