@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickledger.llm.batches import Batches, bounded, map_batches, pack
-from clickledger.llm.linking import Similarity, linked_roots, settle, with_root
+from clickledger.llm.linking import Similarity, linked_roots, with_root
 from clickledger.llm.ragged import (
     combine,
     offsets_of,
@@ -35,6 +35,7 @@ from clickledger.llm.ragged import (
 )
 from clickledger.llm.shared_keys import Signatures, shared_keys
 from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
+from clickledger.operators.steps import compact, compact_lookup
 from clickledger.session import materialize
 
 # A block's set, its band, how many blocks the set can do without, and whether the band is its own.
@@ -166,11 +167,11 @@ def _profiles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _rarest_blocks(blocks: DataFrame) -> DataFrame:
     """Each set's shared blocks, less as many of the most frequent as it can spare."""
-    blocks = settle(blocks.distinct())
+    blocks = compact(blocks.distinct())
     holders = blocks.groupBy("key").agg(F.count("*").alias("holders"))
     most_frequent = Window.partitionBy("owner", "band").orderBy(F.desc("holders"), "key")
     return (
-        join_lookup(blocks, holders, ["key"], "inner")
+        blocks.join(compact_lookup(holders), "key")
         .withColumn("place", F.row_number().over(most_frequent))
         .where("place > spare")
         .groupBy(F.col("key").alias("bucket"), F.col("owner").alias("node"))
@@ -195,7 +196,7 @@ def _similarity(texts: DataFrame, profiles: DataFrame, resemblance: Resemblance)
 
     def describe(nodes: DataFrame) -> DataFrame:
         holders = profiles.groupBy("node").agg(F.min("row_key").alias("wanted"))
-        wanted = materialize(holders.join(nodes, "node").select("wanted"))
+        wanted = compact(holders.join(nodes, "node").select("wanted"))
         is_wanted = F.xxhash64("doc_id", "text") == F.col("wanted")
         chosen = texts.join(broadcast_if_few(wanted, wanted.count()), is_wanted, "left_semi")
         # Every copy of a repeated row is chosen, and would multiply in the joins that follow.

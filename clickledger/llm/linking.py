@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 from clickledger.llm.batches import Batches, map_batches, map_partitions, unpack
 from clickledger.llm.ragged import ranges, run_heads, runs
 from clickledger.operators.clusters import component_roots
-from clickledger.operators.keyed import join_lookup
-from clickledger.session import materialize, session_settings
+from clickledger.operators.steps import compact, compact_lookup
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 2**20
 NEAREST_PARTNERS = 4
 WORDS_PER_STEP = 2**20
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,17 +44,10 @@ class Similarity:
     verify: Callable[[bytes, bytes], bool]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Materialize rows, and have Spark release the shuffle files that led to them at once."""
-    with session_settings(rows.sparkSession, {RELEASE_SHUFFLES: "true"}):
-        # A DataFrame takes this setting when it is made.
-        return materialize(rows.select("*"))
-
-
 def _followers(members: DataFrame) -> DataFrame:
     """Each `leader` with each other `node` of its buckets, once however many they share."""
     leaders = members.where("leads").groupBy("bucket").agg(F.min("node").alias("leader"))
-    following = join_lookup(members, leaders, ["bucket"], "inner").where("node != leader")
+    following = members.join(compact_lookup(leaders), "bucket").where("node != leader")
     return following.select("leader", "node").distinct()
 
 
@@ -71,7 +61,7 @@ def _verified(pairs: DataFrame, items: DataFrame, verify: Callable) -> DataFrame
         verdicts = map(verify, batch["high_content"].to_pylist(), batch["low_content"].to_pylist())
         return batch.select(["high", "low"]).filter(pa.array(verdicts, pa.bool_()))
 
-    return settle(map_batches(pairs, keep_similar, "high long, low long", "high_content"))
+    return compact(map_batches(pairs, keep_similar, "high long, low long", "high_content"))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -82,10 +72,11 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
     """One row for each pair of blocks of a leader's followers, unless both lie in its component."""
+    roots = compact_lookup(roots)
     leader_roots = roots.toDF("leader", "leader_root")
-    followers = settle(
+    followers = compact(
         with_root(following, roots)
-        .join(items.select("node", F.length("sketch").alias("bytes")), "node")
+        .join(compact_lookup(items.select("node", F.length("sketch").alias("bytes"))), "node")
         .join(leader_roots, "leader", "left")
         .withColumn("outside", F.col("root") != F.coalesce("leader_root", "leader"))
         .select("leader", "node", "root", "outside", "bytes")
@@ -105,7 +96,7 @@ def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFram
     block = F.when(outside, F.pmod("node", outer)).otherwise(outer + F.pmod("node", inner))
     facing = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        join_lookup(followers, unsettled, ["leader"], "inner")
+        followers.join(compact_lookup(unsettled), "leader")
         .join(items.select("node", "size", "sketch"), "node")
         .withColumns({"block": block, "facing": F.explode(facing)})
         .groupBy("leader", F.least("block", "facing"), F.greatest("block", "facing"))
@@ -184,19 +175,19 @@ def linked_roots(members: DataFrame, similarity: Similarity) -> DataFrame:
     `members` has distinct rows of `bucket` and `node`. Two similar nodes must share a bucket in
     which at least one member `leads`.
     """
-    following = settle(_followers(settle(members)))
+    following = compact(_followers(compact(members)))
     nodes = following.select(F.explode(F.array("leader", "node")).alias("node"))
-    items = settle(similarity.describe(nodes.distinct()))
+    items = compact(similarity.describe(nodes.distinct()))
     stars = following.select(
         F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
     )
     roots = component_roots(_verified(stars.distinct(), items, similarity.verify))
     for nearest in (NEAREST_PARTNERS, None):
         tiles = _tiles(following, items, roots)
-        pairs = settle(_screened(tiles, similarity.allowance, nearest))
+        pairs = compact(_screened(tiles, similarity.allowance, nearest))
         count, held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
         if count:
             roots = component_roots(roots.union(_verified(pairs, items, similarity.verify)))
         if not held_back:
             break
-    return roots
+    return compact_lookup(roots)

@@ -31,7 +31,6 @@ from clickledger.llm.batches import (
     text_bytes,
     unpack,
 )
-from clickledger.llm.linking import settle
 from clickledger.llm.ragged import (
     offsets_of,
     owners_of,
@@ -45,6 +44,7 @@ from clickledger.llm.shared_keys import Signatures, keys_of, lane_count, shared_
 from clickledger.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from clickledger.llm.words import or_empty
 from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
+from clickledger.operators.steps import settle
 
 SECTION_BYTES = 2**18
 SHARD_BYTES = 2**19

@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 from clickledger.functions.columns import all_present
 from clickledger.functions.measures import total
 from clickledger.operators.keyed import join_lookup
+from clickledger.operators.steps import compact, compact_lookup
 from clickledger.session import materialize
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return compact_lookup(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own least neighbour."""
-    moved = join_lookup(edges, _least_neighbours(edges, "low"), ["low"])
+    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    linked = join_lookup(edges, _least_neighbours(edges, "high"), ["high"])
+    linked = edges.join(_least_neighbours(edges, "high"), "high", "left")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return linked.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
@@ -40,9 +41,9 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From edges (`high` > `low`) to one edge from each node to the least of its component."""
-    edges = materialize(edges.distinct())
+    edges = compact(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = compact(_small_star(compact(_large_star(edges))))
     return edges
 
 
