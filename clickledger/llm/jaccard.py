@@ -35,7 +35,7 @@ from clickledger.llm.ragged import (
 )
 from clickledger.llm.shared_keys import Signatures, shared_keys
 from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
-from clickledger.operators.steps import compact, compact_lookup
+from clickledger.operators.steps import store
 from clickledger.session import materialize
 
 # A block's set, its band, how many blocks the set can do without, and whether the band is its own.
@@ -167,16 +167,17 @@ def _profiles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _rarest_blocks(blocks: DataFrame) -> DataFrame:
     """Each set's shared blocks, less as many of the most frequent as it can spare."""
-    blocks = compact(blocks.distinct())
-    holders = blocks.groupBy("key").agg(F.count("*").alias("holders"))
+    shared = store(blocks.distinct())
+    holders = shared.rows.groupBy("key").agg(F.count("*").alias("holders"))
     most_frequent = Window.partitionBy("owner", "band").orderBy(F.desc("holders"), "key")
-    return (
-        blocks.join(compact_lookup(holders), "key")
+    rarest = (
+        shared.sized(shared.rows.join(shared.lookup(holders), "key"))
         .withColumn("place", F.row_number().over(most_frequent))
         .where("place > spare")
-        .groupBy(F.col("key").alias("bucket"), F.col("owner").alias("node"))
-        .agg(F.bool_or("leads").alias("leads"))
+        .select(F.col("key").alias("bucket"), F.col("owner").alias("node"), "leads")
     )
+    members = shared.sized(rarest).groupBy("bucket", "node").agg(F.bool_or("leads").alias("leads"))
+    return shared.sized(members)
 
 
 def _similarity(texts: DataFrame, profiles: DataFrame, resemblance: Resemblance) -> Similarity:
@@ -196,9 +197,9 @@ def _similarity(texts: DataFrame, profiles: DataFrame, resemblance: Resemblance)
 
     def describe(nodes: DataFrame) -> DataFrame:
         holders = profiles.groupBy("node").agg(F.min("row_key").alias("wanted"))
-        wanted = compact(holders.join(nodes, "node").select("wanted"))
+        wanted = store(holders.join(nodes, "node").select("wanted"))
         is_wanted = F.xxhash64("doc_id", "text") == F.col("wanted")
-        chosen = texts.join(broadcast_if_few(wanted, wanted.count()), is_wanted, "left_semi")
+        chosen = texts.join(broadcast_if_few(wanted.rows, wanted.count), is_wanted, "left_semi")
         # Every copy of a repeated row is chosen, and would multiply in the joins that follow.
         distinct = chosen.select("text").distinct()
         return map_batches(distinct, sketch, "node long, size long, sketch binary, content binary")

@@ -21,7 +21,7 @@ from clickledger.llm.ragged import combine, offsets_of, parity_sketches
 from clickledger.llm.shared_keys import Signatures, shared_keys
 from clickledger.llm.words import has_word, let
 from clickledger.operators.keyed import broadcast_if_few, first_per_key, join_lookup
-from clickledger.operators.steps import compact
+from clickledger.operators.steps import store
 from clickledger.session import materialize
 
 # A substring's line, and whether it is one of the line's indexed segments or only a probe.
@@ -126,8 +126,8 @@ def _line_roots(lines: DataFrame, count: int, match: LineMatch) -> DataFrame:
     """From `count` rows of `node` and `line` to an edge from each linked node to its root."""
 
     def describe(nodes: DataFrame) -> DataFrame:
-        wanted = compact(nodes)
-        chosen = lines.join(broadcast_if_few(wanted, wanted.count()), "node", "left_semi")
+        wanted = store(nodes)
+        chosen = lines.join(broadcast_if_few(wanted.rows, wanted.count), "node", "left_semi")
         distinct = first_per_key(chosen, ["node"], ["line"])
         schema = "node long, size long, sketch binary, content binary"
         return map_batches(distinct, _sketch, schema, "line", BATCH_BYTES)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.batches import Batches, map_batches, map_partitions, unpack
 from clickledger.llm.ragged import ranges, run_heads, runs
-from clickledger.operators.clusters import component_roots
-from clickledger.operators.steps import compact, compact_lookup
+from clickledger.operators.clusters import reduce_to_stars
+from clickledger.operators.steps import Step, compact, sized, store
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 2**20
@@ -44,24 +44,26 @@ class Similarity:
     verify: Callable[[bytes, bytes], bool]
 
 
-def _followers(members: DataFrame) -> DataFrame:
+def _followers(members: Step) -> Step:
     """Each `leader` with each other `node` of its buckets, once however many they share."""
-    leaders = members.where("leads").groupBy("bucket").agg(F.min("node").alias("leader"))
-    following = members.join(compact_lookup(leaders), "bucket").where("node != leader")
-    return following.select("leader", "node").distinct()
+    leaders = members.rows.where("leads").groupBy("bucket").agg(F.min("node").alias("leader"))
+    following = members.rows.join(members.lookup(leaders), "bucket").where("node != leader")
+    pairs = members.sized(following.select("leader", "node"))
+    return store(members.sized(pairs.distinct()))
 
 
-def _verified(pairs: DataFrame, items: DataFrame, verify: Callable) -> DataFrame:
-    """The pairs (`high`, `low`) whose contents are similar."""
+def _verified(pairs: DataFrame, count: int, items: Step, verify: Callable) -> DataFrame:
+    """Of at most `count` pairs (`high`, `low`), those whose contents are similar."""
+    size = items.size * (1 + 2 * count / max(items.count, 1))
     for end in ("high", "low"):
-        contents = items.select(F.col("node").alias(end), F.col("content").alias(f"{end}_content"))
-        pairs = pairs.join(contents, end)
+        contents = items.rows.select("node", "content").toDF(end, f"{end}_content")
+        pairs = sized(pairs.join(contents, end), size)
 
     def keep_similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         verdicts = map(verify, batch["high_content"].to_pylist(), batch["low_content"].to_pylist())
         return batch.select(["high", "low"]).filter(pa.array(verdicts, pa.bool_()))
 
-    return compact(map_batches(pairs, keep_similar, "high long, low long", "high_content"))
+    return map_batches(pairs, keep_similar, "high long, low long", "high_content")
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -70,21 +72,20 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFrame:
+def _tiles(following: Step, items: Step, roots: DataFrame) -> DataFrame:
     """One row for each pair of blocks of a leader's followers, unless both lie in its component."""
-    roots = compact_lookup(roots)
-    leader_roots = roots.toDF("leader", "leader_root")
-    followers = compact(
-        with_root(following, roots)
-        .join(compact_lookup(items.select("node", F.length("sketch").alias("bytes"))), "node")
-        .join(leader_roots, "leader", "left")
+    sketch_bytes = items.lookup(items.rows.select("node", F.length("sketch").alias("bytes")))
+    placed = (
+        following.sized(with_root(following.rows, roots).join(sketch_bytes, "node"))
+        .join(roots.toDF("leader", "leader_root"), "leader", "left")
         .withColumn("outside", F.col("root") != F.coalesce("leader_root", "leader"))
         .select("leader", "node", "root", "outside", "bytes")
     )
+    followers = store(following.sized(placed))
     outside = F.col("outside")
     room = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_MEMBERS))
     unsettled = (
-        followers.groupBy("leader")
+        followers.rows.groupBy("leader")
         .agg(
             F.ceil(F.sum(F.when(outside, room)) / BLOCK_BYTES).alias("outer"),
             F.ceil(F.sum(F.when(outside, 0).otherwise(room)) / BLOCK_BYTES).alias("inner"),
@@ -96,8 +97,8 @@ def _tiles(following: DataFrame, items: DataFrame, roots: DataFrame) -> DataFram
     block = F.when(outside, F.pmod("node", outer)).otherwise(outer + F.pmod("node", inner))
     facing = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        followers.join(compact_lookup(unsettled), "leader")
-        .join(items.select("node", "size", "sketch"), "node")
+        followers.rows.join(followers.lookup(unsettled), "leader")
+        .join(items.rows.select("node", "size", "sketch"), "node")
         .withColumns({"block": block, "facing": F.explode(facing)})
         .groupBy("leader", F.least("block", "facing"), F.greatest("block", "facing"))
         .agg(F.collect_list(F.struct("node", "root", "size", "block", "facing", "sketch")))
@@ -175,19 +176,21 @@ def linked_roots(members: DataFrame, similarity: Similarity) -> DataFrame:
     `members` has distinct rows of `bucket` and `node`. Two similar nodes must share a bucket in
     which at least one member `leads`.
     """
-    following = compact(_followers(compact(members)))
-    nodes = following.select(F.explode(F.array("leader", "node")).alias("node"))
-    items = compact(similarity.describe(nodes.distinct()))
-    stars = following.select(
+    following = _followers(store(members))
+    nodes = following.rows.select(F.explode(F.array("leader", "node")).alias("node"))
+    items = store(similarity.describe(nodes.distinct()))
+    stars = following.rows.select(
         F.greatest("node", "leader").alias("high"), F.least("node", "leader").alias("low")
     )
-    roots = component_roots(_verified(stars.distinct(), items, similarity.verify))
+    links = _verified(following.sized(stars.distinct()), following.count, items, similarity.verify)
+    roots = reduce_to_stars(store(links))
     for nearest in (NEAREST_PARTNERS, None):
-        tiles = _tiles(following, items, roots)
+        tiles = _tiles(following, items, roots.as_lookup())
         pairs = compact(_screened(tiles, similarity.allowance, nearest))
         count, held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
         if count:
-            roots = component_roots(roots.union(_verified(pairs, items, similarity.verify)))
+            links = _verified(pairs, count, items, similarity.verify)
+            roots = reduce_to_stars(store(roots.rows.union(links)))
         if not held_back:
             break
-    return compact_lookup(roots)
+    return roots.as_lookup()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.words import words_of
 from clickledger.operators.keyed import join_lookup
-from clickledger.session import materialize
+from clickledger.operators.steps import FIELD_BYTES, compact, sized
 
 # One pass over the sources evaluates all midpoints that the next six halvings can ask for.
 HALVINGS_PER_PASS = 6
@@ -71,7 +71,7 @@ def _profiles(shares: DataFrame, exponents: list[float]) -> list[Row]:
             (F.max(raw / F.col("share")) / scale).alias("boost"),
         )
     )
-    return sorted(profiles.collect())
+    return sorted(sized(profiles, len(exponents) * len(profiles.columns) * FIELD_BYTES).collect())
 
 
 def _bisect(shares: DataFrame, too_flat: Callable[[Row], bool]) -> Row:
@@ -92,7 +92,7 @@ def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
 
     Null is a source like any other. A source without tokens has no weight and no row.
     """
-    sources = materialize(
+    sources = compact(
         sizes.groupBy("source")
         .agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("source_docs"))
         .where("source_tokens > 0")
@@ -173,7 +173,7 @@ def mix_sources(
         F.explode(F.array(size.cast("long"))).alias("row_tokens"),
     ).where("row_tokens > 0")
     key = ["doc_id", "source", "row_tokens"]
-    sizes = materialize(
+    sizes = compact(
         rows.groupBy(*key)
         .agg(F.sum("row_tokens").alias("n_tokens"))
         .withColumn("ticket", F.xxhash64(F.lit(seed), *key))

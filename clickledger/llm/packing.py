@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.tokenizing import ID
 from clickledger.operators.ordering import numbered
+from clickledger.operators.steps import FIELD_BYTES, sized
 from clickledger.session import materialize
 
 # The kinds of rows in a step. Gaps sort ahead of the pieces of the same size.
 GAP, WAITING, PLACED = 0, 1, 2
 
+ROW_BYTES = 7 * FIELD_BYTES
+
 
 def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """Cut each row's `ids` into pieces of `capacity` tokens, of which the last may be shorter.
@@ -81,8 +84,8 @@ def slots_per_gap(pieces: np.ndarray, gaps: np.ndarray) -> np.ndarray:
 def _census(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of waiting pieces and of gaps of each size."""
     counts = np.zeros((2, capacity + 1), np.int64)
-    unplaced = state.where(F.col("kind") != PLACED)
-    for kind, size, count in unplaced.groupBy("kind", "size").count().collect():
+    unplaced = state.where(F.col("kind") != PLACED).groupBy("kind", "size").count()
+    for kind, size, count in sized(unplaced, counts.size * ROW_BYTES).collect():
         counts[kind, size] = count
     return counts[WAITING], counts[GAP]
 
@@ -103,13 +106,13 @@ def _sweep_runs(pieces: np.ndarray, gaps: np.ndarray) -> pa.Table:
     return pa.table(columns).filter(rows > 0)
 
 
-def _match(state: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFrame:
+def _match(state: DataFrame, pieces: np.ndarray, gaps: np.ndarray, step_bytes: int) -> DataFrame:
     """Give each gap, and each piece that gets one, the gap's `sequence_id` and `room`."""
     sweep_runs = F.broadcast(state.sparkSession.createDataFrame(_sweep_runs(pieces, gaps)))
     offers = state.join(sweep_runs, ["kind", "size"]).select(
         "kind", "size", "doc_id", "id", F.explode(F.sequence(F.lit(1), "slots")).alias("slot")
     )
-    ranked = numbered(offers, [F.desc("size"), "kind", "doc_id", "id", "slot"], "rank")
+    ranked = numbered(offers, [F.desc("size"), "kind", "doc_id", "id", "slot"], "rank", step_bytes)
     is_gap, in_run = F.col("kind") == GAP, F.col("rank") - F.col("first_rank")
     level = F.col("depth") + F.when(is_gap, in_run + 1).otherwise(-in_run)
     gap = F.when(is_gap, F.struct(F.col("id").alias("sequence_id"), F.col("size").alias("room")))
@@ -172,7 +175,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         opened += needed
         gaps[capacity] += needed
         offered = state.unionByName(fresh, allowMissingColumns=True)
-        state = materialize(_update(_match(offered, waiting, gaps), capacity))
+        step_bytes = int(waiting.sum() + gaps.sum()) * ROW_BYTES
+        matched = sized(_match(offered, waiting, gaps, step_bytes), step_bytes)
+        state = materialize(sized(_update(matched, capacity), step_bytes))
         places = places.union(state.where(F.col("kind") == PLACED).select(*places.columns))
     return stored.join(places, "id").select("row.*", "sequence_id", F.col("offset").cast("long"))
 

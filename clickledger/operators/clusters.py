@@ -5,48 +5,58 @@ Components in MapReduce and Beyond", 2014). The number of steps grows with the l
 chain's length, the edges never grow in number, and no step gathers a node's neighbours.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import all_present
 from clickledger.functions.measures import total
 from clickledger.operators.keyed import join_lookup
-from clickledger.operators.steps import compact, compact_lookup
+from clickledger.operators.steps import Step, store
 from clickledger.session import materialize
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return compact_lookup(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
+def _with_least_neighbour(edges: Step, end: str) -> DataFrame:
+    least = edges.rows.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return edges.sized(edges.rows.join(edges.lookup(least), end, "left"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: Step) -> Step:
     """Move the low end of each edge on to that node's own least neighbour."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    linked = _with_least_neighbour(edges, "low")
+    moved = linked.select("high", F.coalesce("least", "low").alias("low"))
+    # Few edges are moved without a shuffle, which is cheaper to do twice than to store.
+    return replace(edges, rows=moved) if edges.is_small else store(moved)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: Step) -> Step:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    linked = edges.join(_least_neighbours(edges, "high"), "high", "left")
+    linked = _with_least_neighbour(edges, "high")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(high.alias("high"), F.col("least").alias("low")).distinct()
+    tied = linked.select(high.alias("high"), F.col("least").alias("low"))
+    return store(edges.sized(tied.distinct()))
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(edges: Step) -> bool:
     """Whether each node with a lower neighbour has no other edge."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node").groupBy("node")
+    ends = edges.rows.unpivot([], ["high", "low"], "end", "node").groupBy("node")
     unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
-    return ends.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return edges.sized(ends.agg(unsettled.alias("unsettled")).where("unsettled")).isEmpty()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """From edges (`high` > `low`) to one edge from each node to the least of its component."""
-    edges = compact(edges.distinct())
+def reduce_to_stars(edges: Step) -> Step:
+    """The `component_roots` of edges that are already stored."""
     while not _only_stars(edges):
-        edges = compact(_small_star(compact(_large_star(edges))))
+        edges = _small_star(_large_star(edges))
     return edges
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """From edges (`high` > `low`) to one edge from each node to the least of its component."""
+    return reduce_to_stars(store(edges.distinct())).rows
+
+
 def campaign_clusters(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each linked campaign with its cluster's id and numbers of campaigns and jobs."""
     links = materialize(

@@ -37,6 +37,13 @@ def test_only_a_small_lookup_is_broadcast_and_a_large_one_splits_the_hot_key(spa
     assert len({task for own, task in placed if own == 0}) > 1
 
 
+def test_a_lookup_is_not_broadcast_if_its_hash_table_would_be_large(spark):
+    narrow = spark.range(steps.BROADCAST_BYTES // steps.FIELD_BYTES // 2)
+    with session_settings(spark, NOTHING_IS_SMALL):
+        joined = spark.range(10).join(steps.compact_lookup(narrow), "id")
+        assert "Broadcast" not in physical_plan(joined)
+
+
 def test_components_are_the_same_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(steps, "BROADCAST_BYTES", 0)
     chains = spark.range(16).where("id % 8 > 0").selectExpr("id AS high", "id - 1 AS low")
