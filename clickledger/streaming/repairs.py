quarantine_replay_fact: parse only incomplete messages again

Symptom: Every payload of a batch was parsed twice, and the batch was cached twice, raw and decoded.
Evidence: On 994,343 messages the repair stage took 10 s of JVM CPU to recover 7,939 of them, beside 13 s for the first decoding; the plans held 7 cache scans.
Fix: A repair only fills a null number or time, so the decoded batch keeps the payloads of such messages and just those go to the repair. The raw batch is no longer cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 601 s, shuffle 1.17 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.35 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2737 -> 1624 s, shuffle 7.38 -> 5.45 GB, spill 0.13 -> 0.13 GB, read 26.12 -> 31.54 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 620 -> 481 s, shuffle 1.17 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.35 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import all_present
 from clickledger.functions.measures import money, total
+from clickledger.functions.payloads import INTEGER_FIELDS
 from clickledger.operators.events import reject_reason, validate
 from clickledger.operators.hourly import STREAM_SOURCE, add_tallies, fact_rows, hourly_tallies
 from clickledger.operators.keyed import join_lookup
 from clickledger.operators.schema_drift import repaired_events
-from clickledger.schema import COUNTS, FACT, HOUR_KEY, MESSAGE_ID, REJECT, TALLIES
+from clickledger.schema import COUNTS, FACT, HOUR_KEY, MESSAGE, MESSAGE_ID, REJECT, TALLIES
 from clickledger.session import cached, materialize
 from clickledger.sinks.batch_log import BatchLog
 from clickledger.sinks.dated_table import DatedTable, dates_in, on_dates
@@ -18,6 +20,18 @@ from clickledger.sinks.snapshots import Snapshots
 from clickledger.streaming.job import Consumer
 
 
+def _is_incomplete() -> Column:
+    """Whether a decoded message lacks a number or its time. A repair fills in nothing else."""
+    return ~all_present(*INTEGER_FIELDS, "event_time")
+
+
+def _judge(messages: DataFrame) -> DataFrame:
+    """Validate the messages, and keep the payloads of incomplete ones as well as of rejects."""
+    judged = validate(messages.withColumn("payload", F.col("msg_value")))
+    kept = F.when(_is_incomplete(), F.col("payload")).otherwise(F.col("msg_value"))
+    return judged.withColumn("msg_value", kept).drop("payload", "create_time", "ts")
+
+
 class RepairingConsumer(Consumer):
     """Stores each batch as it was sent, and then puts repaired messages in their originals' place.
 
@@ -38,17 +52,18 @@ class RepairingConsumer(Consumer):
         self.corrections = self.batch_log("tally_corrections", HOUR_KEY | TALLIES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> int:
-        with cached(batch), cached(validate(batch).drop("create_time", "ts")) as judged:
-            return self.store_as_sent(judged, batch_id) + self.replay(batch, judged, batch_id)
+        with cached(_judge(batch)) as judged:
+            return self.store_as_sent(judged, batch_id) + self.replay(judged, batch_id)
 
     def store_as_sent(self, judged: DataFrame, batch_id: int) -> int:
         step, rejects = 2 * batch_id, judged.where("reason IS NOT NULL").select(*REJECT)
         self.quarantine.publish(self.quarantine.read(before=step).union(rejects), step)
         return self._book(self.as_sent, hourly_tallies(judged.where("reason IS NULL")), step)
 
-    def replay(self, batch: DataFrame, judged: DataFrame, batch_id: int) -> int:
+    def replay(self, judged: DataFrame, batch_id: int) -> int:
         step, message = 2 * batch_id + 1, list(MESSAGE_ID)
-        accepted = materialize(repaired_events(batch).where(reject_reason().isNull()))
+        incomplete = judged.where(_is_incomplete()).select(*MESSAGE)
+        accepted = materialize(repaired_events(incomplete).where(reject_reason().isNull()))
         left = self.quarantine.read(before=step).join(accepted, message, "left_anti")
         self.quarantine.publish(left, step)
         originals = judged.where("reason IS NULL").join(accepted, message, "left_semi")
