quarantine_replay_fact: build the first facts from one ledger scan

Symptom: To create the fact table, the replay read its new ledger entries three times, joined them to their own keys and added them up again.
Evidence: On 994,343 messages the query read 3,073,738 rows in 17 Parquet scans; three of them read the same 242,956 entries.
Fix: While there is no fact table and the ledgers hold only this step, its entries are the totals and go straight to the table. Later steps merge as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 601 s, shuffle 1.17 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.35 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2737 -> 1624 s, shuffle 7.38 -> 5.45 GB, spill 0.13 -> 0.13 GB, read 26.12 -> 31.54 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 620 -> 481 s, shuffle 1.17 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.35 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -73,19 +73,31 @@ class RepairingConsumer(Consumer):
 
     def _book(self, ledger: BatchLog, tallies: DataFrame, step: int) -> int:
         count = ledger.append(tallies, self.run_id, step)
-        keys = ledger.read_batch(self.run_id, step).select(*HOUR_KEY)
+        entries = ledger.read_batch(self.run_id, step)
+        if count and not self.facts.location.exists() and self._booked_steps() == 1:
+            # With nothing to add them to, the first entries are the totals.
+            self.facts.create_if_missing(self._fact_rows(entries), self.change_id(step))
+            return count
+        keys = entries.select(*HOUR_KEY)
         dates = dates_in(keys)
 
         def rebuild(stored: DataFrame) -> DataFrame:
             booked = self.as_sent.read().union(self.corrections.read()).where(on_dates(dates))
             totals = add_tallies(join_lookup(booked, keys, HOUR_KEY, "left_semi", nulls_match=True))
-            rows = fact_rows(totals.where("messages > 0"), self.read_jobs(), STREAM_SOURCE)
             untouched = join_lookup(stored, keys, HOUR_KEY, "left_anti", nulls_match=True)
-            return untouched.union(rows.select(*FACT))
+            return untouched.union(self._fact_rows(totals))
 
         self.facts.merge(dates, rebuild, self.change_id(step))
         return count
 
+    def _booked_steps(self) -> int:
+        ledgers = (self.as_sent, self.corrections)
+        return sum(ledger.location.count("run_id=*/batch_id=*") for ledger in ledgers)
+
+    def _fact_rows(self, totals: DataFrame) -> DataFrame:
+        counted = totals.where("messages > 0")
+        return fact_rows(counted, self.read_jobs(), STREAM_SOURCE).select(*FACT)
+
     def result(self) -> DataFrame:
         """Each hour key's messages and spend as they were sent, beside its stored fact row."""
         before = self.as_sent.read().select(*HOUR_KEY, "messages", "bid_sum")

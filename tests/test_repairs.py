@@ -4,13 +4,15 @@ All payloads are made up for the tests, and many are mistyped or corrupted on pu
 """
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickledger.functions.payloads import INTEGER_FIELDS
 from clickledger.operators.schema_drift import repaired_events
 from clickledger.plans.inputs import job_table, retained_topic
 from clickledger.schema import REJECT
+from clickledger.sinks.dated_table import DatedTable
 from clickledger.streaming import repairs
-from tests.support import event, message, rows, write_tables
+from tests.support import event, message, physical_plan, rows, write_tables
 
 
 @pytest.fixture
@@ -59,3 +61,35 @@ def test_copies_and_null_keys_are_repaired_and_rejects_keep_their_bytes(consume)
     assert rows(consumer.result(), *shown) == [(20, 0, 1, 0.0, 0.0), (None, 2, 3, 1.0, 5.0)]
     left = [(*sent.values(), reason) for sent, reason in rejects]
     assert rows(consumer.quarantine.read(), *REJECT) == left
+
+
+def test_the_first_facts_take_one_scan_of_the_ledger(consume, monkeypatch):
+    plans, create = [], DatedTable.create_if_missing
+
+    def note_and_create(table, facts, change_id):
+        plans.append(physical_plan(facts))
+        create(table, facts, change_id)
+
+    monkeypatch.setattr(DatedTable, "create_if_missing", note_and_create)
+    consumer = consume([message(0, event()), message(1, event(bid=2))])
+    assert rows(consumer.facts.read(), "company_id", "clicks", "bid_set") == [(7, 2, 1.5)]
+    assert [plan.count("tallies_as_sent") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("write", ["create_if_missing", "_overwrite"])
+def test_a_stop_between_ledger_and_facts_counts_nothing_twice(consume, monkeypatch, write):
+    def stop(*_):
+        raise RuntimeError("stopped before the facts")
+
+    sent = [message(0, event()), message(1, event(group_id="20"))]
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, write, stop)
+        with pytest.raises(StreamingQueryException, match="stopped before the facts"):
+            consume(sent)
+    assert rows(consume(sent).facts.read(), "group_id", "clicks") == [(20, 2)]
+
+
+def test_repairs_make_the_first_facts_if_nothing_was_accepted_as_sent(consume):
+    consumer = consume([message(0, event(job_id="1"))])
+    assert rows(consumer.result(), "messages_before", "messages_after") == [(0, 1)]
+    assert rows(consumer.quarantine.read()) == []
