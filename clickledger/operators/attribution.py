last_click_attribution: carry only a period's last click forward

Symptom: Attribution shuffled 111 MB for 32 MB of stored events.
Evidence: Every clicked second was copied into the next period, with its time stored twice, so the window's shuffle alone moved 2,784,214 rows and 62 MB for 1,495,710 aggregated ones.
Fix: Clicks are matched within their own period first, as flat rows in whole seconds. Only conversions and each period's last click go on to the step across periods. Copies still fold before the first shuffle, and nothing is broadcast. attribution_window_profile shares the change.
Effect: at 1 GB of input CPU 242 -> 203 s, shuffle 1.19 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 833 -> 649 s, shuffle 7.32 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 284 -> 240 s, shuffle 1.14 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -23,21 +23,15 @@ def last_clicks(events: DataFrame, look_back: int) -> DataFrame:
     Ties between clicks of one second go to the least publisher, then the least bid.
     """
     timed = with_event_time(events)
-    preferred = F.struct(*nulls_last("publisher_id"), *nulls_last("bid"), "event_time")
-    seconds = (
-        timed.where(all_present("job_id", "event_time"))
-        .where(is_track("click") | is_track("conversion"))
-        .groupBy("job_id", "event_time")
-        .agg(
-            F.min(F.when(is_track("click"), preferred)).alias("click"),
-            F.bool_or(is_track("conversion")).alias("converts"),
-        )
-    )
+    seconds = _last_clicks_in_period(timed, look_back)
+    # Of a period's clicks, only the last can earn a conversion of the next.
+    carry = F.col("ends_period") & F.col("click").isNotNull()
     in_order = Window.partitionBy("job_id", "period").orderBy("event_time")
     credited = (
-        _in_own_and_next_period(seconds, look_back, F.col("click").isNotNull())
+        _in_own_and_next_period(seconds, look_back, carry)
+        .where(F.col("converts") | F.col("carried"))
         .withColumn("click", F.last("click", ignorenulls=True).over(in_order))
-        .where(F.col("converts") & ~F.col("carried"))
+        .where(~F.col("carried"))
         .where(F.col("event_time") <= plus_seconds("click.event_time", look_back))
         .select("job_id", "event_time", "click")
     )
@@ -99,6 +93,38 @@ def with_recent_clicks(conversions: DataFrame, clicks: DataFrame, look_back: int
     return join_lookup(conversions, matches, key).fillna(0, subset=["matched_clicks"])
 
 
+def _last_clicks_in_period(timed: DataFrame, length: int) -> DataFrame:
+    """Each second in which a job is clicked or `converts`, with its period's last `click` so far.
+
+    `ends_period` marks a job's last such second in each period.
+    """
+    preferred = F.struct(*nulls_last("publisher_id"), *nulls_last("bid"))
+    event_time = F.timestamp_seconds("second")
+    job_period = ["job_id", period_number(event_time, length)]
+    seconds = (
+        timed.where(all_present("job_id", "event_time"))
+        .where(is_track("click") | is_track("conversion"))
+        .groupBy("job_id", F.unix_seconds("event_time").alias("second"))
+        .agg(
+            F.min(F.when(is_track("click"), preferred)).alias("click"),
+            F.bool_or(is_track("conversion")).alias("converts"),
+        )
+        .withColumn("clicked", F.col("click").isNotNull())
+        .select("job_id", "second", "click.publisher_id", "click.bid", "clicked", "converts")
+        # The window's own shuffle would also move the columns that are derived for it.
+        .repartition(*job_period)
+    )
+    in_order = Window.partitionBy(*job_period).orderBy("second")
+    click = F.struct(event_time.alias("event_time"), "publisher_id", "bid")
+    return seconds.select(
+        "job_id",
+        event_time.alias("event_time"),
+        "converts",
+        F.last(F.when(F.col("clicked"), click), ignorenulls=True).over(in_order).alias("click"),
+        F.lead("second").over(in_order).isNull().alias("ends_period"),
+    )
+
+
 def _in_own_and_next_period(seconds: DataFrame, length: int, carry: Column) -> DataFrame:
     """Give each row its `period`, and repeat the chosen ones as `carried` into the next."""
     copies = F.when(carry, F.lit([False, True])).otherwise(F.lit([False]))
